@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 def parse_sale_date(c: str | Column) -> Column:
     """Parse ``M/d/yyyy`` text to a date; any other text, or an impossible day, gives NULL."""
     col = _col(c)
-    return F.when(col.rlike(SALE_DATE_SHAPE), F.try_to_date(col, F.lit("M/d/yyyy")))
+    return F.when(col.rlike(SALE_DATE_SHAPE), F.try_to_date(col, "M/d/yyyy"))
 
 
 def is_bad_date_text(c: str | Column) -> Column:
