@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import enrich, marts, reads, star as star_plans
+from starmart.plans import analytics, checks, enrich, marts, reads, star as star_plans
+from starmart.session import fresh_path
 from starmart.sources.tables import Star, read_star, read_table
 
 
@@ -184,3 +185,107 @@ def top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reads.top_product_units(_star(spark, tables_dir))
+
+
+# ------------------------------------------------------------ checks
+
+
+def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.raw_row_count(_feed(spark, tables_dir))
+
+
+def star_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.star_row_counts(read_star(spark, tables_dir, cut=False))
+
+
+def feed_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.feed_bad_dates(_feed(spark, tables_dir))
+
+
+def feed_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.feed_column_profile(_feed(spark, tables_dir))
+
+
+def feed_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.feed_duplicate_summary(_feed(spark, tables_dir))
+
+
+def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row problems of the feed; flagged rows go to a quarantine table in the scratch folder."""
+    return checks.feed_row_validation(_feed(spark, tables_dir), fresh_path(spark, "feed_quarantine"))
+
+
+def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.dimension_key_conflicts(_feed(spark, tables_dir))
+
+
+def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.fact_orphan_keys(read_star(spark, tables_dir, cut=False))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return checks.mart_revenue_reconciliation(star, marts.build_marts(star))
+
+
+def mart_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.mart_contract(marts.build_marts(_star(spark, tables_dir)))
+
+
+# ------------------------------------------------------------ further reports
+
+
+def seller_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.seller_sales(_star(spark, tables_dir))
+
+
+def category_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_monthly_sales(_star(spark, tables_dir))
+
+
+def store_country_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_country_category_sales(_star(spark, tables_dir))
+
+
+def pet_type_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pet_type_category_sales(_star(spark, tables_dir))
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(_star(spark, tables_dir))
+
+
+def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_customers_per_country(_star(spark, tables_dir))
+
+
+def yearly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.yearly_top_products(_star(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(_star(spark, tables_dir))
+
+
+def product_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_category_share(_star(spark, tables_dir))
+
+
+def supplier_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.supplier_product_mix(_star(spark, tables_dir))
+
+
+def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_active_customers(_star(spark, tables_dir))
+
+
+def store_monthly_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_monthly_revenue_change(_star(spark, tables_dir))
+
+
+def rating_band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rating_band_sales(_star(spark, tables_dir))
+
+
+def units_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.units_rating_regression(_star(spark, tables_dir))
