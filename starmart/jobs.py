@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, checks, enrich, marts, reads, star as star_plans
+from starmart.plans import analytics, checks, enrich, marts, pipelines, reads, star as star_plans
 from starmart.session import fresh_path
+from starmart.sources import csv_feed
 from starmart.sources.tables import Star, read_star, read_table
 
 
@@ -289,3 +290,67 @@ def rating_band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def units_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.units_rating_regression(_star(spark, tables_dir))
+
+
+# ------------------------------------------------------------ publishing
+
+
+def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star built from the feed to a new folder; rows per written table."""
+    return pipelines.star_build(_feed(spark, tables_dir), fresh_path(spark, "star"))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star built from the feed; feed rows read and rows written per table."""
+    return pipelines.load_audit(_feed(spark, tables_dir), fresh_path(spark, "star"))
+
+
+def report_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the six sorted marts to a new folder; rows per mart."""
+    return pipelines.report_build(_star(spark, tables_dir), fresh_path(spark, "marts"))
+
+
+def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the marts twice to one folder; rows and revenue per mart after the second run."""
+    return pipelines.mart_refresh(_star(spark, tables_dir), fresh_path(spark, "marts"))
+
+
+def mart_sorted_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the marts sorted by their keys and verify the stored order."""
+    return pipelines.mart_sorted_write(_star(spark, tables_dir), fresh_path(spark, "marts"))
+
+
+def fact_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact partitioned by year and month; rows per stored partition."""
+    fact = read_table(spark, tables_dir, "fact_sales")
+    return pipelines.fact_partitioned_write(fact, fresh_path(spark, "fact_by_month"))
+
+
+def dim_customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the customers of the feed into a working copy of the stored customer dimension."""
+    target = fresh_path(spark, "dim_customer")
+    read_table(spark, tables_dir, "dim_customer").write.parquet(target)
+    return pipelines.dim_customer_merge(target, _feed(spark, tables_dir))
+
+
+def mart_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the feed as a batch to a working copy of the stored star and republish the marts."""
+    root = fresh_path(spark, "star")
+    pipelines.copy_star(read_star(spark, tables_dir, cut=False), root)
+    return pipelines.mart_incremental_refresh(root, _feed(spark, tables_dir))
+
+
+# ------------------------------------------------------------ CSV export files
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw rows of the accepted export files."""
+    return csv_feed.csv_ingest(read_table(spark, tables_dir, "feed_files"))
+
+
+def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: records, bad records and status; rejected files go to a quarantine folder."""
+    parsed = csv_feed.parse_files(read_table(spark, tables_dir, "feed_files"))
+    target = fresh_path(spark, "file_quarantine")
+    csv_feed.write_quarantine(parsed, target)
+    return csv_feed.file_validation(parsed)
