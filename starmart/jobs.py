@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, checks, enrich, marts, pipelines, reads, star as star_plans
+from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, reads, star as star_plans
 from starmart.session import fresh_path
 from starmart.sources import csv_feed
 from starmart.streaming import feed as stream_jobs
@@ -412,3 +412,35 @@ def feed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, cp = _stream_dirs(spark, "file_load")
     stream_jobs.incremental_file_load(stream_jobs.table_stream(tables_dir, "feed_files"), root, cp)
     return stream_jobs.read_file_ledger(spark, root)
+
+
+# ------------------------------------------------------------ estimates and models
+
+
+def approx_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_country_customers(_star(spark, tables_dir))
+
+
+def approx_check_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_check_quantiles(_star(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(_star(spark, tables_dir))
+
+
+def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_resolution(_feed(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(_star(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_star(spark, tables_dir))
+
+
+def feed_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files to raw table, star and marts in one restartable run; rows per stored table."""
+    return pipelines.feed_to_marts(read_table(spark, tables_dir, "feed_files"), fresh_path(spark, "flow"))

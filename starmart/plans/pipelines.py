@@ -209,10 +209,8 @@ def batch_fingerprint(feed: DataFrame) -> DataFrame:
 
 def copy_star(star: Star, target: str) -> None:
     """Store a star's tables under ``target`` (the starting point of incremental refreshes)."""
-    spark = star.fact_sales.sparkSession
     for name, df in star.tables().items():
         df.write.mode("overwrite").parquet(table_path(target, name))
-    spark.createDataFrame([], "batch_id string").write.mode("overwrite").parquet(table_path(target, "_batches"))
 
 
 def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None) -> bool:
@@ -223,10 +221,7 @@ def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None) ->
     if batch_id is None:
         batch_id = batch_fingerprint(feed).first()["batch_id"]
     ledger = table_path(root, "_batches")
-    try:
-        seen = spark.read.parquet(ledger).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except AnalysisException:
-        seen = False
+    seen = _append_log(spark, ledger, "batch_id string").where(F.col("batch_id") == batch_id).limit(1).count() > 0
     if seen:
         return False
     shared = feed.select(*STAR_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -259,3 +254,77 @@ def mart_incremental_refresh(root: str, feed: DataFrame, batch_id: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.unionByName(_summary(spark, written, "table_name string, row_count bigint"))
+
+
+FLOW_STAGES = ("raw", "star", "marts")
+
+
+def _append_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An append-only log table at ``path``, created empty when absent."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _done_stages(spark: SparkSession, root: str, run_id: str) -> set[str]:
+    log = _append_log(spark, table_path(root, "_stages"), "stage string, run_id string")
+    return {r.stage for r in log.where(F.col("run_id") == run_id).select("stage").distinct().collect()}
+
+
+def _mark_done(spark: SparkSession, root: str, stage: str, run_id: str) -> None:
+    spark.createDataFrame([(stage, run_id)], "stage string, run_id string").write.mode("append").parquet(
+        table_path(root, "_stages")
+    )
+
+
+def feed_to_marts(files: DataFrame, root: str, stop_after: str | None = None) -> DataFrame:
+    """Export files to ``root/raw_sales``, the star under ``root`` and the marts under ``root/marts``.
+
+    Rejected files go to ``root/quarantine`` with their reasons.  Each stage
+    replaces its tables and then records itself as done for this input (a
+    fingerprint of the files), so a rerun after a stop resumes at the first
+    unfinished stage and a full rerun changes nothing.  ``stop_after`` ends
+    the run after the named stage.  Returns table_name and row_count for the
+    thirteen stored tables.
+    """
+    from starmart.sources import csv_feed
+
+    spark = files.sparkSession
+    run_id = batch_fingerprint(files).first()["batch_id"]
+    raw_path = table_path(root, "raw_sales")
+    done = _done_stages(spark, root, run_id)
+    for stage in FLOW_STAGES:
+        if stage not in done:
+            if stage == "raw":
+                parsed = csv_feed.parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    csv_feed.write_quarantine(parsed, table_path(root, "quarantine"))
+                    rows = csv_feed.accepted_rows(parsed).select(*schemas.RAW_NAMES)
+                    rows.write.mode("overwrite").parquet(raw_path)
+                finally:
+                    parsed.unpersist()
+            elif stage == "star":
+                write_star(spark.read.schema(schemas.RAW_SALES).parquet(raw_path), root)
+            else:
+                write_marts(read_star_from(spark, root, cut=True), table_path(root, "marts"))
+            _mark_done(spark, root, stage, run_id)
+        if stage == stop_after:
+            break
+    return stored_table_counts(spark, root)
+
+
+def stored_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the raw table, the star and the marts stored under ``root`` (those present)."""
+    locations = [("raw_sales", table_path(root, "raw_sales"))]
+    locations += [(n, table_path(root, n)) for n in schemas.STAR_TABLES]
+    locations += [(n, table_path(table_path(root, "marts"), n)) for n in schemas.MARTS]
+    parts = []
+    for name, path in locations:
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException:
+            continue
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
