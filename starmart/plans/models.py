@@ -94,9 +94,13 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3) -> DataFrame:
     monthly = monthly_category_revenue(star).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
     span = monthly.groupBy("category").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
     calendar = span.select("category", F.explode(F.sequence("t0", "t1")).alias("t"))
-    filled = calendar.join(monthly.select("category", "t", "revenue"), ["category", "t"], "left").select(
-        "category", "t", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
-    )
+    # The NULL category (unmatched sales) is a series of its own, so the join is NULL-safe.
+    history = monthly.select(F.col("category").alias("_h_category"), F.col("t").alias("_h_t"), "revenue")
+    filled = calendar.join(
+        history,
+        calendar["category"].eqNullSafe(history["_h_category"]) & (calendar["t"] == history["_h_t"]),
+        "left",
+    ).select("category", "t", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
     fit = filled.groupBy("category").agg(
         F.count(F.lit(1)).alias("history_months"),
         F.max("t").alias("t1"),
