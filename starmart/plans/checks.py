@@ -241,6 +241,12 @@ def fact_orphan_keys(star: Star) -> DataFrame:
     return out
 
 
+def exact_money_sum(col: str) -> F.Column:
+    """Order-independent sum of a double money column: each value is whole cents, so it is
+    summed as decimal(38,2) and cast back to double once."""
+    return F.sum(F.col(col).cast("decimal(38,2)")).cast("double")
+
+
 def mart_revenue_reconciliation(star: Star, built: dict[str, DataFrame]) -> DataFrame:
     """Per mart: its revenue total, the fact's (dated rows for the time mart), and the difference."""
     fact = star.fact_sales
@@ -251,7 +257,7 @@ def mart_revenue_reconciliation(star: Star, built: dict[str, DataFrame]) -> Data
         col = schemas.MART_REVENUE_COLUMN[name]
         fact_rev = dated if name == "report_time" else all_rows
         parts.append(
-            mart.agg(F.sum(col).alias("mart_revenue")).select(
+            mart.agg(exact_money_sum(col).alias("mart_revenue")).select(
                 F.lit(name).alias("table_name"), "mart_revenue", fact_rev.alias("fact_revenue")
             )
         )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
-from starmart.plans import marts, star as star_plans
+from starmart.plans import checks, marts, star as star_plans
 from starmart.session import fresh_path, table_path
 from starmart.sources.sinks import counted, stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
@@ -116,7 +116,7 @@ def mart_refresh(star: Star, target: str, runs: int = 2) -> DataFrame:
     spark = star.fact_sales.sparkSession
     parts = [
         read_mart(spark, target, name).agg(
-            F.count(F.lit(1)).alias("row_count"), F.sum(schemas.MART_REVENUE_COLUMN[name]).alias("revenue_total")
+            F.count(F.lit(1)).alias("row_count"), checks.exact_money_sum(schemas.MART_REVENUE_COLUMN[name]).alias("revenue_total")
         ).select(F.lit(name).alias("table_name"), "row_count", "revenue_total")
         for name in schemas.MARTS
     ]

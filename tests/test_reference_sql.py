@@ -12,7 +12,7 @@ from tests.compare import SQL_DIR, assert_same_rows, duck_rows, reference_sql
 from tests.conftest import tables
 
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
-ORDERED = {"monthly_trend", "top_products", "top_customers", "top_stores", "top_suppliers",
+ORDERED = {"stream_top_products", "monthly_trend", "top_products", "top_customers", "top_stores", "top_suppliers",
            "top_rated_products", "top_product_units"}
 
 
