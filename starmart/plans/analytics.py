@@ -40,7 +40,7 @@ def seller_sales(star: Star) -> DataFrame:
         F.col("rows").cast("long").alias("sales_count"),
         mean_half_up("amount_sum", "amount_n").alias("avg_check"),
     )
-    return global_rank(detail, [desc("total_revenue"), asc("email")], "seller_revenue_rank")
+    return global_rank(detail, [desc("total_revenue"), asc("email")], "seller_revenue_rank", marts.row_bound(star))
 
 
 def category_monthly_sales(star: Star) -> DataFrame:
@@ -247,7 +247,7 @@ def store_monthly_revenue_change(star: Star) -> DataFrame:
 
 def rating_band_sales(star: Star) -> DataFrame:
     """Units, revenue and sale count by whole-star rating band of the matched product."""
-    state = marts.product_key_state(star.fact_sales)
+    state = marts.product_key_state(star)
     state = _with_product(state, star.dim_product, ["rating"])
     g = state.groupBy(F.floor("rating").cast("int").alias("band")).agg(
         F.count("brand").alias("products"),

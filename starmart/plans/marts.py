@@ -27,7 +27,7 @@ from starmart import schemas
 from starmart.functions.dates import period_label
 from starmart.functions.money import as_double, mean_half_up, rollup_state, sum_state
 from starmart.operators.period import difference, pct_change, with_previous
-from starmart.operators.ranking import global_rank, local_rank
+from starmart.operators.ranking import global_rank
 from starmart.operators.stats import pearson
 from starmart.sources.tables import Star
 
@@ -40,6 +40,75 @@ def desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
+# Fact states the reports start from: grouping keys of each.
+STATE_KEYS = {
+    "product": ["product_name", "product_brand"],
+    "customer": ["customer_email"],
+    "store": ["store_email"],
+    "supplier_product": ["supplier_email", "product_name", "product_brand"],
+    "month": ["year", "month"],
+}
+_STATE_COLUMNS = ["product_name", "product_brand", "customer_email", "store_email", "supplier_email", "year", "month"]
+
+
+def _state_gid(name: str) -> int:
+    """grouping_id() of a state: bit set for every state column not grouped (leftmost highest)."""
+    n = len(_STATE_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_STATE_COLUMNS) if c not in STATE_KEYS[name])
+
+
+def _with_calendar(fact: DataFrame) -> DataFrame:
+    d = F.col("sale_date")
+    return fact.withColumn("year", F.year(d)).withColumn("month", F.month(d))
+
+
+def all_fact_states(fact: DataFrame) -> DataFrame:
+    """Every report's starting state in one scan of the fact: ``GROUPING SETS`` over the
+    product key, each email, supplier by product and calendar month, with units and money
+    state, tagged by ``_gid``.  Partial aggregation runs map-side for all sets at once."""
+    sets = [STATE_KEYS[n] for n in STATE_KEYS]
+    return (
+        _with_calendar(fact)
+        .groupingSets(sets, *_STATE_COLUMNS)
+        .agg(F.grouping_id().alias("_gid"), F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price"))
+    )
+
+
+def share_fact_states(star: Star) -> DataFrame:
+    """Compute all fact states once, persisted, for the reports built from ``star``.
+
+    Returns the persisted frame; the caller unpersists it when the run ends.
+    """
+    states = all_fact_states(star.fact_sales).persist()
+    star.memo["fact_states"] = states
+    star.memo["state_rows"] = states.count()
+    return states
+
+
+def fact_state(star: Star, name: str) -> DataFrame:
+    """Units and money state of the fact grouped by ``STATE_KEYS[name]`` (months: dated rows only)."""
+    keys = STATE_KEYS[name]
+    values = ["units", "amount_sum", "rows", "amount_n"]
+    shared = star.memo.get("fact_states")
+    if shared is not None:
+        out = shared.where(F.col("_gid") == _state_gid(name)).select(*keys, *values)
+    else:
+        source = _with_calendar(star.fact_sales) if name == "month" else star.fact_sales
+        out = source.groupBy(*keys).agg(F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price"))
+    if name == "month":
+        out = out.where(F.col("year").isNotNull())
+    return out
+
+
+def row_bound(star: Star) -> int:
+    """An upper bound on the rows of any report over the star: each report row groups at
+    least one fact row (and one row of its fact state).  Counting Parquet rows reads only
+    file footers; shared states are already counted."""
+    if "state_rows" in star.memo:
+        return star.memo["state_rows"]
+    return star.fact_sales.count()
+
+
 def conform(df: DataFrame, mart: str) -> DataFrame:
     """Select a mart's declared columns in declared order, cast to declared types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.MART_CONTRACTS[mart]])
@@ -48,11 +117,9 @@ def conform(df: DataFrame, mart: str) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
-def product_key_state(fact: DataFrame) -> DataFrame:
+def product_key_state(star: Star) -> DataFrame:
     """Fact state per stored product key (product_name, product_brand)."""
-    return fact.groupBy("product_name", "product_brand").agg(
-        F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price")
-    )
+    return fact_state(star, "product")
 
 
 def _with_product(state: DataFrame, dim_product: DataFrame, cols: list[str]) -> DataFrame:
@@ -75,7 +142,7 @@ def _with_product(state: DataFrame, dim_product: DataFrame, cols: list[str]) ->
 
 def product_groups_state(star: Star) -> DataFrame:
     """Additive state per product group (fact name, matched brand, matched category)."""
-    state = _with_product(product_key_state(star.fact_sales), star.dim_product, ["category"])
+    state = _with_product(product_key_state(star), star.dim_product, ["category"])
     return state.groupBy("product_name", "brand", "category").agg(
         F.sum("units").alias("units"), *rollup_state()
     )
@@ -156,6 +223,7 @@ def report_products(star: Star) -> DataFrame:
         detail,
         [desc("total_units_sold"), asc("product_name"), asc("brand"), asc("category")],
         "product_sales_rank",
+        row_bound(star),
     )
     return conform(ranked, "report_products")
 
@@ -166,17 +234,18 @@ def report_quality(star: Star) -> DataFrame:
     corr = rating_sales_correlation(star).scalar()
     detail = rated.withColumn("rating_sales_correlation", corr)
     tie = [asc("product_name"), asc("brand"), asc("category")]
-    detail = global_rank(detail, [desc("avg_rating"), *tie], "rating_rank_desc")
-    detail = global_rank(detail, [F.col("avg_rating").asc_nulls_first(), *tie], "rating_rank_asc")
-    detail = global_rank(detail, [desc("reviews_count"), *tie], "reviews_rank")
+    bound = row_bound(star)
+    detail = global_rank(detail, [desc("avg_rating"), *tie], "rating_rank_desc", bound)
+    detail = global_rank(detail, [F.col("avg_rating").asc_nulls_first(), *tie], "rating_rank_asc", bound)
+    detail = global_rank(detail, [desc("reviews_count"), *tie], "reviews_rank", bound)
     return conform(detail, "report_quality")
 
 
 # ---------------------------------------------------------------- customers
 
 
-def _key_state(fact: DataFrame, key: str) -> DataFrame:
-    return fact.groupBy(key).agg(*sum_state("sale_total_price"))
+def _key_state(star: Star, name: str) -> DataFrame:
+    return fact_state(star, name).drop("units")
 
 
 def _attach(state: DataFrame, key: str, dim: DataFrame, cols: list[str]) -> DataFrame:
@@ -188,7 +257,7 @@ def _attach(state: DataFrame, key: str, dim: DataFrame, cols: list[str]) -> Data
 
 def customer_state(star: Star) -> DataFrame:
     """Per fact customer email: money state and the matched customer's attributes."""
-    state = _key_state(star.fact_sales, "customer_email")
+    state = _key_state(star, "customer")
     return _attach(state, "customer_email", star.dim_customer, ["email", "first_name", "last_name", "country"])
 
 
@@ -232,6 +301,7 @@ def report_customers(star: Star) -> DataFrame:
         detail,
         [desc("total_spent"), asc("email"), asc("first_name"), asc("last_name"), asc("country")],
         "customer_spending_rank",
+        row_bound(star),
     )
     return conform(ranked, "report_customers")
 
@@ -250,19 +320,14 @@ def sales_calendar(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_state(fact: DataFrame) -> DataFrame:
+def monthly_state(star: Star) -> DataFrame:
     """Additive state per calendar (year, month) of dated sales."""
-    d = F.col("sale_date")
-    return (
-        fact.where(d.isNotNull())
-        .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
-        .agg(F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price"))
-    )
+    return fact_state(star, "month")
 
 
 def monthly_sales(star: Star) -> DataFrame:
     """Per month with dated sales: revenue, count, mean, units and ``period_type`` 'month'."""
-    m = monthly_state(star.fact_sales)
+    m = monthly_state(star)
     return m.select(
         "year",
         "month",
@@ -283,7 +348,7 @@ def _yearly_from(monthly: DataFrame) -> DataFrame:
 
 def yearly_sales(star: Star) -> DataFrame:
     """Per year with dated sales: revenue, count and the mean over the year's rows."""
-    return _yearly_from(monthly_state(star.fact_sales))
+    return _yearly_from(monthly_state(star))
 
 
 def report_time(star: Star) -> DataFrame:
@@ -292,7 +357,7 @@ def report_time(star: Star) -> DataFrame:
     One row per calendar month, so the ordered window runs over a table bounded
     by the calendar, not by the data volume.
     """
-    state = monthly_state(star.fact_sales)
+    state = monthly_state(star)
     months = state.select(
         "year",
         "month",
@@ -316,7 +381,7 @@ def report_time(star: Star) -> DataFrame:
 
 
 def store_state(star: Star) -> DataFrame:
-    state = _key_state(star.fact_sales, "store_email")
+    state = _key_state(star, "store")
     return _attach(state, "store_email", star.dim_store, ["email", "store_name", "city", "country"])
 
 
@@ -350,6 +415,7 @@ def report_stores(star: Star) -> DataFrame:
         detail,
         [desc("total_revenue"), asc("email"), asc("store_name"), asc("city"), asc("country")],
         "store_revenue_rank",
+        row_bound(star),
     )
     return conform(ranked, "report_stores")
 
@@ -362,10 +428,7 @@ PRICE_SUM_TYPE = "decimal(38,2)"
 def supplier_state(star: Star) -> DataFrame:
     """Per fact supplier email: money state, plus the sum and count of the matched
     product's price over sale rows (once per row, not weighted by quantity)."""
-    fact = star.fact_sales
-    by_product = fact.groupBy("supplier_email", "product_name", "product_brand").agg(
-        *sum_state("sale_total_price")
-    )
+    by_product = _key_state(star, "supplier_product")
     priced = _with_product(by_product, star.dim_product, ["price"])
     per_supplier = priced.groupBy("supplier_email").agg(
         *rollup_state(),
@@ -406,6 +469,7 @@ def report_suppliers(star: Star) -> DataFrame:
         detail,
         [desc("total_revenue"), asc("email"), asc("supplier_name"), asc("country")],
         "supplier_revenue_rank",
+        row_bound(star),
     )
     return conform(ranked, "report_suppliers")
 

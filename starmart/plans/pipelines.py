@@ -85,17 +85,24 @@ def read_star_from(spark: SparkSession, root: str, cut: bool = True) -> Star:
 def write_marts(star: Star, target: str) -> list[tuple[str, int]]:
     """Build the six marts and store each sorted by its sort key under ``target``.
 
-    The fact is persisted once for all six marts.  Returns (table_name, rows written).
+    The fact is scanned once: every mart's starting state comes from one
+    grouping-sets aggregation, persisted for the run together with the cut
+    dimensions (both much smaller than the fact).  Returns (table_name, rows written).
     """
-    fact = star.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
+    dims = {n: star.table(n).persist() for n in schemas.DIM_KEYS}
+    shared = Star(**{**star.tables(), **dims})
+    states = marts.share_fact_states(shared)
     try:
-        built = marts.build_marts(Star(**{**star.tables(), "fact_sales": fact}))
+        bound = marts.row_bound(shared)
+        built = marts.build_marts(shared)
         return [
-            (name, write_sorted(df, table_path(target, name), schemas.MART_SORT_KEYS[name]))
+            (name, write_sorted(df, table_path(target, name), schemas.MART_SORT_KEYS[name], row_bound=bound))
             for name, df in built.items()
         ]
     finally:
-        fact.unpersist()
+        states.unpersist()
+        for d in dims.values():
+            d.unpersist()
 
 
 def report_build(star: Star, target: str) -> DataFrame:

@@ -6,7 +6,7 @@ changed type upstream fails the read instead of silently changing answers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,8 @@ class Star:
     dim_supplier: DataFrame
     dim_store: DataFrame
     dim_product: DataFrame
+    # Shared intermediate results of one run (for example persisted fact states).
+    memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -50,6 +52,7 @@ class Star:
         order ascending, NULLs last); the fact is unchanged."""
         return replace(
             self,
+            memo={},
             **{n: cut_to_key(self.table(n), schemas.DIM_KEYS[n]) for n in schemas.DIM_KEYS},
         )
 

@@ -62,3 +62,36 @@ def test_previous_and_pct_change(spark):
     out = with_previous(df, "v", ["t"], ["g"], out="p").withColumn("c", pct_change("v", "p"))
     got = {(r.g, r.t): (r.p, r.c) for r in out.collect()}
     assert got == {("x", 1): (None, None), ("x", 2): (10.0, -100.0), ("x", 4): (0.0, None), ("y", 1): (None, None)}
+
+
+def test_staged_and_single_task_ranks_agree(spark, monkeypatch):
+    from starmart.operators import ranking
+    from starmart.plans import marts
+    from starmart.sources.tables import read_star
+    from tests.conftest import tables
+
+    star = read_star(spark, tables("odd"))
+    single = sorted(marts.report_customers(star).collect(), key=lambda r: r.customer_spending_rank)
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    staged = sorted(marts.report_customers(star).collect(), key=lambda r: r.customer_spending_rank)
+    assert single == staged
+    quality_staged = sorted(marts.report_quality(star).collect(), key=lambda r: r.rating_rank_desc)
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10**9)
+    quality_single = sorted(marts.report_quality(star).collect(), key=lambda r: r.rating_rank_desc)
+    assert quality_staged == quality_single
+
+
+def test_large_sorted_write_uses_ranges(spark, monkeypatch, scratch_dir):
+    from starmart.sources import sinks
+
+    df = spark.range(0, 5000).selectExpr("id % 997 AS k", "id").repartition(6)
+    monkeypatch.setattr(sinks, "SINGLE_FILE_ROWS", 0)
+    # Keep the range partitions apart: adaptive execution would merge such small ones.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_sorted(df, f"{scratch_dir}/ranged", ["k", "id"], row_bound=5000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sinks.stored_in_key_order(spark, f"{scratch_dir}/ranged", ["k", "id"]).first().sorted
+    files = spark.read.parquet(f"{scratch_dir}/ranged").select(F.col("_metadata.file_name")).distinct().count()
+    assert files > 1
