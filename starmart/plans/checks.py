@@ -48,38 +48,53 @@ def feed_bad_dates(feed: DataFrame) -> DataFrame:
     )
 
 
+# Values longer than this are compared by their SHA-256 digest in the distinct count.
+DIGEST_OVER_CHARS = 64
+
+
 def feed_column_profile(feed: DataFrame) -> DataFrame:
     """One row per feed column: NULLs, blank and padded text values, distinct values.
 
-    The feed is unpivoted to (column, value) pairs and aggregated twice: first
-    per distinct pair (combined map-side, so a value repeated on many rows
-    travels once per task), then per column.
+    The feed is unpivoted to one cell per (row, column) and aggregated twice:
+    first per distinct (column, value), counting the blank and padded cells
+    on the way (combined map-side, so a repeated value travels once per task),
+    then per column.  Long values such as free-text descriptions travel as a
+    SHA-256 digest, so the shuffle stays small while the count stays exact.
     """
     text = {n for n, t in schemas.RAW_COLUMNS if isinstance(t, T.StringType)}
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("position"),
-                    F.lit(n).alias("column_name"),
-                    F.col(n).cast("string").alias("value"),
-                    F.lit(n in text).alias("is_text"),
-                )
-                for i, n in enumerate(schemas.RAW_NAMES)
-            ]
+    cells = []
+    for i, n in enumerate(schemas.RAW_NAMES):
+        v = F.col(n).cast("string")
+        is_text = n in text
+        key = v
+        if is_text:
+            key = F.when(
+                F.length(v) > DIGEST_OVER_CHARS, F.concat(F.lit("#"), F.sha2(v, 256))
+            ).otherwise(F.concat(F.lit("="), v))
+        cells.append(
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(n).alias("column_name"),
+                key.alias("value"),
+                (is_blank(v) if is_text else F.lit(False)).alias("blank"),
+                (is_padded(v) if is_text else F.lit(False)).alias("padded"),
+            )
         )
-    ).alias("cell")
     pairs = (
-        feed.select(cells)
+        feed.select(F.explode(F.array(*cells)).alias("cell"))
         .select("cell.*")
-        .groupBy("position", "column_name", "is_text", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("position", "column_name", "value")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if("blank").alias("blank_n"),
+            F.count_if("padded").alias("padded_n"),
+        )
     )
     v = F.col("value")
     per_column = pairs.groupBy("position", "column_name").agg(
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.col("is_text") & is_blank(v), F.col("n")).otherwise(0)).alias("blank_count"),
-        F.sum(F.when(F.col("is_text") & is_padded(v), F.col("n")).otherwise(0)).alias("padded_count"),
+        F.sum("blank_n").alias("blank_count"),
+        F.sum("padded_n").alias("padded_count"),
         F.count(v).alias("distinct_count"),
     )
     return per_column.select(
