@@ -444,3 +444,11 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files to raw table, star and marts in one restartable run; rows per stored table."""
     return pipelines.feed_to_marts(read_table(spark, tables_dir, "feed_files"), fresh_path(spark, "flow"))
+
+
+def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(_star(spark, tables_dir))
+
+
+def store_weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_weekday_sales(_star(spark, tables_dir))

@@ -268,3 +268,53 @@ def units_rating_regression(star: Star) -> DataFrame:
     """Least-squares line of units sold on rating across product groups: n, slope, intercept, r2."""
     rated = marts.rated_product_sales(star)
     return rated.agg(*least_squares(F.col("total_units_sold").cast("double"), F.col("avg_rating")))
+
+
+def customer_lifetime_summary(star: Star) -> DataFrame:
+    """Per matched customer with dated sales: first and last sale date, distinct active
+    months, orders, total spent and average check (mean of non-NULL amounts, half up to 6
+    places).  Unmatched and NULL emails form the all-NULL group, like the customer mart."""
+    per_month = _dated(star.fact_sales).groupBy("customer_email", "year", "month").agg(
+        F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"), *sum_state("sale_total_price")
+    )
+    state = _attach(per_month, "customer_email", star.dim_customer, ["email", "first_name", "last_name", "country"])
+    g = state.groupBy("email", "first_name", "last_name", "country").agg(
+        F.min("first_sale").alias("first_sale_date"),
+        F.max("last_sale").alias("last_sale_date"),
+        F.count_distinct(F.struct("customer_email", "year", "month")).alias("active_months"),
+        *rollup_state(),
+    )
+    return g.select(
+        "email",
+        "first_name",
+        "last_name",
+        "country",
+        "first_sale_date",
+        "last_sale_date",
+        F.col("active_months").cast("long"),
+        F.col("rows").cast("long").alias("orders_count"),
+        as_double("amount_sum").alias("total_spent"),
+        mean_half_up("amount_sum", "amount_n").alias("avg_check"),
+    )
+
+
+def store_weekday_sales(star: Star) -> DataFrame:
+    """Revenue, sale count and units by matched store country and ISO weekday (1 = Monday)
+    of the sale date; dated rows only."""
+    d = F.col("sale_date")
+    state = (
+        star.fact_sales.where(d.isNotNull())
+        .groupBy("store_email", ((F.dayofweek(d) + 5) % 7 + 1).alias("weekday"))
+        .agg(F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price"))
+    )
+    state = _attach(state, "store_email", star.dim_store, ["email", "country"])
+    g = state.groupBy(F.col("country").alias("store_country"), "weekday").agg(
+        F.sum("units").alias("units"), *rollup_state()
+    )
+    return g.select(
+        "store_country",
+        F.col("weekday").cast("int"),
+        as_double("amount_sum").alias("total_revenue"),
+        F.col("rows").cast("long").alias("sales_count"),
+        F.col("units").cast("long").alias("total_units_sold"),
+    )
