@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
 from starmart.plans import checks, marts, star as star_plans
-from starmart.session import fresh_path, table_path
+from starmart.session import fresh_path, run_concurrently, table_path
 from starmart.sources.sinks import counted, stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
 
@@ -50,16 +50,22 @@ def write_star(raw: DataFrame, target: str, mode: str = "overwrite") -> list[tup
     the six writes.
     """
     shared = raw.select(*STAR_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    try:
-        for name in schemas.STAR_TABLES:
+
+    def publish(name: str):
+        def run() -> tuple[str, int, int]:
             source, seen = counted(shared, f"read:{name}")
             table = star_plans.sales_fact(source) if name == "fact_sales" else star_plans.build_dimension(source, name)
             written = write_counted(table, table_path(target, name), mode)
-            out.append((name, int(seen.get["rows"]), written))
+            return name, int(seen.get["rows"]), written
+
+        return run
+
+    try:
+        shared.count()
+        done = run_concurrently({name: publish(name) for name in schemas.STAR_TABLES})
     finally:
         shared.unpersist()
-    return out
+    return [done[name] for name in schemas.STAR_TABLES]
 
 
 def star_build(raw: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
@@ -95,10 +101,17 @@ def write_marts(star: Star, target: str) -> list[tuple[str, int]]:
     try:
         bound = marts.row_bound(shared)
         built = marts.build_marts(shared)
-        return [
-            (name, write_sorted(df, table_path(target, name), schemas.MART_SORT_KEYS[name], row_bound=bound))
-            for name, df in built.items()
-        ]
+        written = run_concurrently(
+            {
+                name: (
+                    lambda name=name, df=df: write_sorted(
+                        df, table_path(target, name), schemas.MART_SORT_KEYS[name], row_bound=bound
+                    )
+                )
+                for name, df in built.items()
+            }
+        )
+        return [(name, written[name]) for name in built]
     finally:
         states.unpersist()
         for d in dims.values():

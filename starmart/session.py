@@ -47,3 +47,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a named table under a folder."""
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 6) -> dict:
+    """Run independent Spark actions from driver threads so their jobs overlap.
+
+    ``tasks`` maps a name to a function of no arguments; returns name -> result
+    in the same order.  The first failure is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: fut.result() for name, fut in futures.items()}
