@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, reads, star as star_plans
+from starmart.operators.spread import spread
 from starmart.session import fresh_path
 from starmart.sources import csv_feed
 from starmart.streaming import feed as stream_jobs
@@ -26,6 +27,11 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_feed")
 
 
+def _spread_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed spread over the cluster's cores, for jobs with heavy per-row work."""
+    return spread(_feed(spark, tables_dir))
+
+
 # ------------------------------------------------------------ feed to star
 
 
@@ -205,11 +211,11 @@ def feed_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.feed_column_profile(_feed(spark, tables_dir))
+    return checks.feed_column_profile(_spread_feed(spark, tables_dir))
 
 
 def feed_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.feed_duplicate_summary(_feed(spark, tables_dir))
+    return checks.feed_duplicate_summary(_spread_feed(spark, tables_dir))
 
 
 def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,12 +304,12 @@ def units_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the star built from the feed to a new folder; rows per written table."""
-    return pipelines.star_build(_feed(spark, tables_dir), fresh_path(spark, "star"))
+    return pipelines.star_build(_spread_feed(spark, tables_dir), fresh_path(spark, "star"))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the star built from the feed; feed rows read and rows written per table."""
-    return pipelines.load_audit(_feed(spark, tables_dir), fresh_path(spark, "star"))
+    return pipelines.load_audit(_spread_feed(spark, tables_dir), fresh_path(spark, "star"))
 
 
 def report_build(spark: SparkSession, tables_dir: str) -> DataFrame:

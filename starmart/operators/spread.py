@@ -1,0 +1,29 @@
+"""Spreading a scan that arrives in too few partitions.
+
+Spark splits a Parquet file by row group, so a feed delivered as one file
+with one large row group is read by a single task, and every per-row step
+after it (a 50-way unpivot, a digest per row, the star's cleaning
+expressions) runs on one core while the rest of the cluster idles.
+``spread`` round-robins such an input over the cluster's cores.  An input
+that already has at least that many partitions, as any large multi-file feed
+has, passes through unchanged, so the extra shuffle is only paid where it
+buys parallelism.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``scan`` over ``partitions`` (default: the cluster's cores) if it has fewer.
+
+    Meant for a frame read straight from storage: its partition count comes
+    from the file listing without running a job.  Filters and column
+    selections written after ``spread`` still reach the scan, since Catalyst
+    pushes them through a round-robin repartition.
+    """
+    target = partitions or scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= target:
+        return scan
+    return scan.repartition(target)

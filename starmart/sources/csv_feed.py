@@ -132,10 +132,16 @@ def typed_fields(rec: Column) -> list[Column]:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of accepted files: file_name, record_number (1-based) and the 50 typed columns."""
-    ok = parsed.where(F.col("status") == "loaded").select(
-        "file_name", F.posexplode("records").alias("pos", "rec")
-    )
+    """Rows of accepted files: file_name, record_number (1-based) and the 50 typed columns.
+
+    The parse of a file is one large expression.  A filter on ``status`` before
+    the explode would be pushed below the projection that parses and inline the
+    parse into the filter, parsing every file twice; so the records of a
+    rejected file are blanked instead, and the outer explode's NULL row is
+    dropped by a column the explode itself produces.
+    """
+    kept = F.when(F.col("status") == "loaded", F.col("records"))
+    ok = parsed.select("file_name", F.posexplode_outer(kept).alias("pos", "rec")).where(F.col("pos").isNotNull())
     return ok.select("file_name", (F.col("pos") + 1).cast("long").alias("record_number"), *typed_fields(F.col("rec")))
 
 

@@ -95,3 +95,20 @@ def test_large_sorted_write_uses_ranges(spark, monkeypatch, scratch_dir):
     assert sinks.stored_in_key_order(spark, f"{scratch_dir}/ranged", ["k", "id"]).first().sorted
     files = spark.read.parquet(f"{scratch_dir}/ranged").select(F.col("_metadata.file_name")).distinct().count()
     assert files > 1
+
+
+def test_spread_widens_a_narrow_frame_and_keeps_rows(spark):
+    from starmart.operators.spread import spread
+
+    data = [(i, None if i % 7 == 0 else f"v{i % 5}") for i in range(200)] + [(1, "v1"), (1, "v1")]
+    narrow = spark.createDataFrame(data, "i int, s string").coalesce(1)
+    wide = spread(narrow, 6)
+    assert wide.rdd.getNumPartitions() == 6
+    assert sorted(wide.collect()) == sorted(narrow.collect())
+
+
+def test_spread_leaves_a_wide_frame_alone(spark):
+    from starmart.operators.spread import spread
+
+    wide = spark.range(100).repartition(9)
+    assert spread(wide, 4) is wide
