@@ -1,21 +1,60 @@
 """Connected components of a bipartite graph between nodes and link keys.
 
-Nodes sharing a link key are connected; components are found by min-label
-propagation: every node starts with its own label, each round a key takes the
-smallest label of its nodes and each node the smallest label of its keys.  A
-key shared by many nodes is a single aggregate, never a list of node pairs.
-Each round's labels are written to the shared scratch folder, which cuts the
+Nodes sharing a link key are connected.  Each key first becomes a star: an
+edge from each of its nodes to its smallest node (one aggregate per key,
+never a list of node pairs).  The node graph is then contracted by the
+alternating large-star / small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", SoCC 2014), with edges stored as
+(u, v), u > v:
+
+* large-star: every node links its larger neighbours to the smallest node of
+  its neighbourhood (itself included);
+* small-star: every node links itself and its smaller neighbours to the
+  smallest of those.
+
+Both keep the components and never grow the edge count.  They end with each
+component a star around its smallest node, in O(log^2 n) rounds even on a long
+chain, where label propagation needs as many rounds as the chain is long.
+Each step is a min aggregate (combined map-side, so a node with a third of
+all edges leaves each map task as one row) and a join back to the edges.
+
+Each round's edges are written to the shared scratch folder, which cuts the
 lineage and lets a lost executor recompute one round, not all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.session import fresh_path
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each undirected edge (u, v) as the neighbour pairs (a, b) and (b, a)."""
+    return edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
+        edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
+    )
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its closed neighbourhood."""
+    pairs = _both_ways(edges)
+    smallest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return pairs.where(F.col("b") > F.col("a")).join(smallest, "a").select(
+        F.col("b").alias("u"), F.col("m").alias("v")
+    ).distinct()
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("b") < F.col("a"))
+    smallest = lower.groupBy("a").agg(F.min("b").alias("m"))
+    leaves = lower.join(smallest, "a").select(F.col("b").alias("u"), F.col("m").alias("v"))
+    centres = smallest.select(F.col("a").alias("u"), F.col("m").alias("v"))
+    return leaves.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node of its component.
 
@@ -23,27 +62,34 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     ``key`` (a node may have several keys).  Returns ``node`` and ``component``.
     """
     spark = nodes.sparkSession
-    edges = links.select("node", "key").distinct()
     path = fresh_path(spark, "components")
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    labels.write.parquet(f"{path}/round=0")
-    labels = spark.read.parquet(f"{path}/round=0")
-    edges.write.parquet(f"{path}/edges")
-    edges = spark.read.parquet(f"{path}/edges")
+    memberships = links.select("node", "key").distinct()
+    key_min = memberships.groupBy("key").agg(F.min("node").alias("v"))
+    edges = memberships.join(key_min, "key").where(F.col("node") != F.col("v")).select(
+        F.col("node").alias("u"), "v"
+    ).distinct()
+    seeded = Observation("components round 0")
+    edges.observe(seeded, F.count(F.lit(1)).alias("edges")).write.parquet(f"{path}/round=0")
+    edges = spark.read.parquet(f"{path}/round=0")
+    count = seeded.get["edges"]
     for r in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated.write.parquet(f"{path}/round={r}")
-        stored = spark.read.parquet(f"{path}/round={r}")
-        changed = stored.where("changed").limit(1).count()
-        labels = stored.select("node", "label")
-        if changed == 0:
+        stepped = small_star(large_star(edges))
+        # The graph is all stars once a round keeps exactly the edges it was given.
+        step = Observation(f"components round {r}")
+        marked = stepped.join(edges.withColumn("old", F.lit(True)), ["u", "v"], "left")
+        marked.observe(
+            step, F.count_if(F.col("old").isNull()).alias("new_edges"), F.count(F.lit(1)).alias("edges")
+        ).select("u", "v").write.parquet(f"{path}/round={r}")
+        edges = spark.read.parquet(f"{path}/round={r}")
+        unchanged = step.get["new_edges"] == 0 and step.get["edges"] == count
+        count = step.get["edges"]
+        if unchanged:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(edges.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component"))
+    )

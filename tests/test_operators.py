@@ -112,3 +112,50 @@ def test_spread_leaves_a_wide_frame_alone(spark):
 
     wide = spark.range(100).repartition(9)
     assert spread(wide, 4) is wide
+
+
+def test_components_settle_a_long_chain_in_few_rounds(spark):
+    from starmart.operators.components import connected_components
+
+    rnd = random.Random(11)
+    names = [f"n{v:04d}" for v in rnd.sample(range(10000), 400)]
+    # One path of 400 nodes (neighbours share a key), plus a separate pair and a lone node.
+    links = [(names[i], f"k{i}") for i in range(399)] + [(names[i + 1], f"k{i}") for i in range(399)]
+    links += [("p1", "kp"), ("p0", "kp")]
+    nodes = spark.createDataFrame([(n,) for n in names + ["p0", "p1", "z"]], "node string")
+    edges = spark.createDataFrame(links, "node string, key string")
+    # Label propagation alone would need about 400 rounds for this chain.
+    got = {r.node: r.component for r in connected_components(nodes, edges, max_rounds=20).collect()}
+    want = {n: min(names) for n in names}
+    want.update({"p0": "p0", "p1": "p0", "z": "z"})
+    assert got == want
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    from starmart.operators.components import connected_components
+
+    rnd = random.Random(5)
+    names = [f"e{i:03d}" for i in range(120)]
+    # Sparse random memberships, one hub key shared by a fifth of the nodes, and unlinked nodes.
+    links = [(rnd.choice(names), f"k{rnd.randrange(90)}") for _ in range(110)]
+    links += [(n, "hub") for n in names[::5]]
+    parent = {n: n for n in names}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, k in links:
+        a, b = find(n), find(first.setdefault(k, n))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in names:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: min(g) for g in groups.values() for n in g}
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    edges = spark.createDataFrame(links, "node string, key string")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == want
