@@ -27,6 +27,8 @@ NAMES = [
     "top_products", "top_customers", "sales_with_supplier", "customer_country_sales", "category_monthly_sales",
     "customer_cohorts", "feed_column_profile", "feed_duplicate_summary", "fact_orphan_keys", "csv_ingest",
     "dimension_key_conflicts", "pet_type_category_sales", "supplier_product_mix", "approx_check_quantiles",
+    "customer_lifetime_summary", "store_weekday_sales", "top_customers_per_country", "top_products_per_category",
+    "product_category_share", "store_monthly_revenue_change",
 ]
 
 
@@ -37,7 +39,13 @@ def test_no_python_and_no_cartesian(spark, name):
         assert node not in text, f"{name} plans {node}"
 
 
-@pytest.mark.parametrize("name", ["customer_sales", "store_sales", "product_sales", "supplier_sales"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_sales", "store_sales", "product_sales", "supplier_sales", "customer_lifetime_summary",
+        "top_customers_per_country", "top_products_per_category", "product_category_share",
+    ],
+)
 def test_entity_aggregates_avoid_single_partition(spark, name):
     assert "SinglePartition" not in plan(getattr(jobs, name)(spark, tables("sf0.01")))
 
