@@ -458,3 +458,7 @@ def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def store_weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.store_weekday_sales(_star(spark, tables_dir))
+
+
+def sourcing_country_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sourcing_country_flows(_star(spark, tables_dir))

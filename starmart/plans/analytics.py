@@ -318,3 +318,30 @@ def store_weekday_sales(star: Star) -> DataFrame:
         F.col("rows").cast("long").alias("sales_count"),
         F.col("units").cast("long").alias("total_units_sold"),
     )
+
+
+def sourcing_country_flows(star: Star) -> DataFrame:
+    """Revenue, sale count and units by matched supplier country and matched store country.
+
+    Shows where the goods sold in each store country are sourced from.  The fact
+    is combined per (supplier email, store email) pair before either dimension is
+    joined, so each join sees one row per pair and a hot store or supplier is
+    summed map-side; an unmatched email gives a NULL country.
+    """
+    state = star.fact_sales.groupBy("supplier_email", "store_email").agg(
+        F.sum("sale_quantity").alias("units"), *sum_state("sale_total_price")
+    )
+    state = _attach(state, "supplier_email", star.dim_supplier, ["email", "country"]).select(
+        F.col("country").alias("supplier_country"), "store_email", "units", "amount_sum", "rows", "amount_n"
+    )
+    state = _attach(state, "store_email", star.dim_store, ["email", "country"])
+    g = state.groupBy("supplier_country", F.col("country").alias("store_country")).agg(
+        F.sum("units").alias("units"), *rollup_state()
+    )
+    return g.select(
+        "supplier_country",
+        "store_country",
+        as_double("amount_sum").alias("total_revenue"),
+        F.col("rows").cast("long").alias("sales_count"),
+        F.col("units").cast("long").alias("total_units_sold"),
+    )

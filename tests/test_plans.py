@@ -28,7 +28,7 @@ NAMES = [
     "customer_cohorts", "feed_column_profile", "feed_duplicate_summary", "fact_orphan_keys", "csv_ingest",
     "dimension_key_conflicts", "pet_type_category_sales", "supplier_product_mix", "approx_check_quantiles",
     "customer_lifetime_summary", "store_weekday_sales", "top_customers_per_country", "top_products_per_category",
-    "product_category_share", "store_monthly_revenue_change",
+    "product_category_share", "store_monthly_revenue_change", "sourcing_country_flows",
 ]
 
 
