@@ -462,3 +462,7 @@ def store_weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sourcing_country_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sourcing_country_flows(_star(spark, tables_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_repeat_rate(_star(spark, tables_dir))

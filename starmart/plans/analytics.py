@@ -320,6 +320,38 @@ def store_weekday_sales(star: Star) -> DataFrame:
     )
 
 
+def customer_repeat_rate(star: Star) -> DataFrame:
+    """Per matched customer country: customers with sales, repeat customers (two or more
+    sales), the repeat share, and the sales made by all and by repeat customers.
+
+    A customer is a non-NULL fact customer email.  Sales are first counted per email
+    (combined map-side, so a hot email leaves each task as one row), then the one
+    row per email meets the customer dimension; an unmatched email counts under a
+    NULL country.
+    """
+    per = (
+        star.fact_sales.where(F.col("customer_email").isNotNull())
+        .groupBy("customer_email")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per = _attach(per, "customer_email", star.dim_customer, ["email", "country"])
+    repeat = F.col("n") >= 2
+    g = per.groupBy(F.col("country").alias("customer_country")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(repeat).alias("repeat_customers"),
+        F.sum("n").alias("sales_count"),
+        F.sum(F.when(repeat, F.col("n")).otherwise(0)).alias("repeat_sales_count"),
+    )
+    return g.select(
+        "customer_country",
+        F.col("customers").cast("long"),
+        F.col("repeat_customers").cast("long"),
+        (F.col("repeat_customers").cast("double") / F.col("customers")).alias("repeat_customer_share"),
+        F.col("sales_count").cast("long"),
+        F.col("repeat_sales_count").cast("long"),
+    )
+
+
 def sourcing_country_flows(star: Star) -> DataFrame:
     """Revenue, sale count and units by matched supplier country and matched store country.
 

@@ -29,6 +29,7 @@ NAMES = [
     "dimension_key_conflicts", "pet_type_category_sales", "supplier_product_mix", "approx_check_quantiles",
     "customer_lifetime_summary", "store_weekday_sales", "top_customers_per_country", "top_products_per_category",
     "product_category_share", "store_monthly_revenue_change", "sourcing_country_flows",
+    "customer_repeat_rate",
 ]
 
 
