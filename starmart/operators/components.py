@@ -30,66 +30,57 @@ from pyspark.sql import functions as F
 from starmart.session import fresh_path
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each undirected edge (u, v) as the neighbour pairs (a, b) and (b, a)."""
-    return edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
-        edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
-    )
-
-
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its closed neighbourhood."""
-    pairs = _both_ways(edges)
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return pairs.where(F.col("b") > F.col("a")).join(smallest, "a").select(
-        F.col("b").alias("u"), F.col("m").alias("v")
-    ).distinct()
+    larger = edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
+    smaller = edges.groupBy(F.col("u").alias("a")).agg(F.min("v").alias("m"))
+    # A node without smaller neighbours is the smallest of its neighbourhood itself.
+    return larger.join(smaller, "a", "left").select(F.col("b").alias("u"), F.coalesce("m", "a").alias("v"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    lower = _both_ways(edges).where(F.col("b") < F.col("a"))
-    smallest = lower.groupBy("a").agg(F.min("b").alias("m"))
-    leaves = lower.join(smallest, "a").select(F.col("b").alias("u"), F.col("m").alias("v"))
-    centres = smallest.select(F.col("a").alias("u"), F.col("m").alias("v"))
-    return leaves.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    leaves = edges.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return leaves.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def stars(edges: DataFrame) -> DataFrame:
+    """Contract the graph to one edge (u, v) from each node to the smallest node of its component.
+
+    ``edges`` has columns ``u`` and ``v`` with u > v.  The smallest node itself and
+    nodes without edges have no row in the result.
+    """
+    spark = edges.sparkSession
+    path = fresh_path(spark, "components")
+    before, r = None, 0
+    while True:
+        seen = Observation(f"components round {r}")
+        marks = F.xxhash64("u", "v").cast("decimal(38,0)")
+        edges.observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(marks).alias("marks")).write.parquet(f"{path}/round={r}")
+        edges = spark.read.schema(edges.schema).parquet(f"{path}/round={r}")
+        # A round that keeps exactly the edges it was given has found nothing left to contract.
+        if seen.get == before or seen.get["edges"] == 0:
+            return edges
+        before, r = seen.get, r + 1
+        edges = small_star(large_star(edges))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``links`` has columns ``node`` and
     ``key`` (a node may have several keys).  Returns ``node`` and ``component``.
     """
-    spark = nodes.sparkSession
-    path = fresh_path(spark, "components")
     memberships = links.select("node", "key").distinct()
     key_min = memberships.groupBy("key").agg(F.min("node").alias("v"))
     edges = memberships.join(key_min, "key").where(F.col("node") != F.col("v")).select(
         F.col("node").alias("u"), "v"
     ).distinct()
-    seeded = Observation("components round 0")
-    edges.observe(seeded, F.count(F.lit(1)).alias("edges")).write.parquet(f"{path}/round=0")
-    edges = spark.read.parquet(f"{path}/round=0")
-    count = seeded.get["edges"]
-    for r in range(1, max_rounds + 1):
-        stepped = small_star(large_star(edges))
-        # The graph is all stars once a round keeps exactly the edges it was given.
-        step = Observation(f"components round {r}")
-        marked = stepped.join(edges.withColumn("old", F.lit(True)), ["u", "v"], "left")
-        marked.observe(
-            step, F.count_if(F.col("old").isNull()).alias("new_edges"), F.count(F.lit(1)).alias("edges")
-        ).select("u", "v").write.parquet(f"{path}/round={r}")
-        edges = spark.read.parquet(f"{path}/round={r}")
-        unchanged = step.get["new_edges"] == 0 and step.get["edges"] == count
-        count = step.get["edges"]
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    found = stars(edges).select(F.col("u").alias("node"), F.col("v").alias("root"))
     return (
         nodes.select("node")
         .distinct()
-        .join(edges.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left")
+        .join(found, "node", "left")
         .select("node", F.coalesce("root", "node").alias("component"))
     )
