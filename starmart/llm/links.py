@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.components import connected_components
+from starmart.operators.components import stars
 from starmart.session import fresh_path
 
 
@@ -30,10 +30,13 @@ def local_components(linked: np.ndarray) -> np.ndarray:
         label = lowest
 
 
-def components_of(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest reachable node) for edges ``node`` - ``key``.
+def components_of(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for links ``node`` - ``key``.
 
-    Both columns hold node ids; nodes without an edge are absent."""
-    ends = edges.where(F.col("node") != F.col("key"))
-    links = staged(ends.unionByName(ends.select(F.col("key").alias("node"), "key")).distinct(), "links")
-    return connected_components(links.select("node"), links)
+    Both columns hold node ids; nodes without a link to another are absent."""
+    edges = links.where(F.col("node") != F.col("key")).select(
+        F.greatest("node", "key").alias("u"), F.least("node", "key").alias("v")
+    )
+    found = stars(edges.distinct())
+    roots = found.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return found.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
