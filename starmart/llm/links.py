@@ -8,15 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import stars
-from starmart.session import fresh_path
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back, so that later steps neither
-    recompute it nor depend on the executors that made it."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_components(linked: np.ndarray) -> np.ndarray:

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.links import components_of, local_components, staged
+from starmart.llm.links import components_of, local_components
 from starmart.llm.words import NOT_SPACE, Words, hash_words, mix, runs_of, text_slices
+from starmart.session import staged
 
 VALUES = 128  # MinHash values in a signature
 TREES = 16  # sorted orders; each starts VALUES / TREES values after the one before

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.links import components_of, local_components, staged
+from starmart.llm.links import components_of, local_components
+from starmart.session import staged
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted to, at most
 CELL_VECTORS = 256  # vectors per cell aimed at; sets the size of the codebooks

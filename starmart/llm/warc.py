@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.links import staged
+from starmart.session import staged
 
 FILE_RECORDS = 20_000  # records in one archive file, at most
 BATCH_BYTES = 8 << 20  # payload bytes handed on at once while reading
