@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, reads, star as star_plans
-from starmart.operators.spread import spread
-from starmart.session import fresh_path
+from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, products, reads, star as star_plans
+from starmart.session import fresh_path, staged
 from starmart.sources import csv_feed
 from starmart.streaming import feed as stream_jobs
 from starmart.sources.tables import Star, read_star, read_table
@@ -27,11 +26,6 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_feed")
 
 
-def _spread_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed spread over the cluster's cores, for jobs with heavy per-row work."""
-    return spread(_feed(spark, tables_dir))
-
-
 # ------------------------------------------------------------ feed to star
 
 
@@ -140,28 +134,35 @@ def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.rating_sales_correlation(_star(spark, tables_dir))
 
 
+def _stored_mart(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    """Store a mart sorted by its key in a new folder and return the stored table."""
+    target = fresh_path(spark, "mart")
+    pipelines.publish_mart(mart, name, target)
+    return pipelines.read_mart(spark, target, name)
+
+
 def report_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_products(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_products(_star(spark, tables_dir)), "report_products")
 
 
 def report_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_customers(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_customers(_star(spark, tables_dir)), "report_customers")
 
 
 def report_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_time(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_time(_star(spark, tables_dir)), "report_time")
 
 
 def report_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_stores(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_stores(_star(spark, tables_dir)), "report_stores")
 
 
 def report_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_suppliers(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_suppliers(_star(spark, tables_dir)), "report_suppliers")
 
 
 def report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.report_quality(_star(spark, tables_dir))
+    return _stored_mart(spark, marts.report_quality(_star(spark, tables_dir)), "report_quality")
 
 
 # ------------------------------------------------------------ reads
@@ -211,11 +212,11 @@ def feed_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.feed_column_profile(_spread_feed(spark, tables_dir))
+    return checks.feed_column_profile(_feed(spark, tables_dir))
 
 
 def feed_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.feed_duplicate_summary(_spread_feed(spark, tables_dir))
+    return checks.feed_duplicate_summary(_feed(spark, tables_dir))
 
 
 def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,12 +233,12 @@ def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = _star(spark, tables_dir)
+    star = pipelines.share_scans(_star(spark, tables_dir))
     return checks.mart_revenue_reconciliation(star, marts.build_marts(star))
 
 
 def mart_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.mart_contract(marts.build_marts(_star(spark, tables_dir)))
+    return checks.mart_contract(marts.build_marts(pipelines.share_scans(_star(spark, tables_dir))))
 
 
 # ------------------------------------------------------------ further reports
@@ -304,12 +305,12 @@ def units_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the star built from the feed to a new folder; rows per written table."""
-    return pipelines.star_build(_spread_feed(spark, tables_dir), fresh_path(spark, "star"))
+    return pipelines.star_build(_feed(spark, tables_dir), fresh_path(spark, "star"))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the star built from the feed; feed rows read and rows written per table."""
-    return pipelines.load_audit(_spread_feed(spark, tables_dir), fresh_path(spark, "star"))
+    return pipelines.load_audit(_feed(spark, tables_dir), fresh_path(spark, "star"))
 
 
 def report_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +358,7 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: records, bad records and status; rejected files go to a quarantine folder."""
-    parsed = csv_feed.parse_files(read_table(spark, tables_dir, "feed_files"))
+    parsed = staged(csv_feed.parse_files(read_table(spark, tables_dir, "feed_files")), "parsed-files")
     target = fresh_path(spark, "file_quarantine")
     csv_feed.write_quarantine(parsed, target)
     return csv_feed.file_validation(parsed)
@@ -466,3 +467,13 @@ def sourcing_country_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.customer_repeat_rate(_star(spark, tables_dir))
+
+
+def product_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of every product in the feed, with the dates on which each was valid."""
+    return products.product_dimension_history(_feed(spark, tables_dir))
+
+
+def product_stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days each product's stock lasts at its recent rate of sale."""
+    return products.product_stock_cover(_feed(spark, tables_dir))

@@ -22,29 +22,13 @@ from starmart.session import fresh_path
 
 _POSITION_BITS = 33  # low bits of monotonically_increasing_id: row index within a partition
 
-# Largest row count ranked inside one task; above it the two-phase ranking runs.
-SINGLE_TASK_ROWS = 1_000_000
 
-
-def global_rank(
-    df: DataFrame, order: Sequence[Column], rank_col: str, row_bound: int | None = None
-) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Add ``rank_col`` (bigint): the row's 1-based position in ``order`` over the whole frame.
 
     ``order`` must be a total order (end it with the row's key) so that the
-    numbering is deterministic.  ``row_bound`` is a proven upper bound on the
-    frame's rows (for a grouped report, the rows of its input); when it is at
-    most ``SINGLE_TASK_ROWS`` the rows are numbered by one window in one task.
-    Otherwise, or without a bound, the staged two-phase ranking runs; its
-    staged sort is written eagerly.
+    numbering is deterministic.  The sorted rows are staged eagerly.
     """
-    if row_bound is not None and row_bound <= SINGLE_TASK_ROWS:
-        return local_rank(df, order, rank_col)
-    return staged_rank(df, order, rank_col)
-
-
-def staged_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
-    """Two-phase global numbering through a range-sorted copy staged in the scratch folder."""
     spark = df.sparkSession
     cols = df.columns
     staged = (
@@ -68,12 +52,6 @@ def staged_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFr
     )
 
 
-def local_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
-    """Global 1..n numbering with one unpartitioned window, for inputs with a proven
-    small bound (such as one row per calendar month)."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, returned in that order.
 

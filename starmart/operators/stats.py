@@ -14,10 +14,17 @@ def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def _varies(c: Column, other: Column) -> Column:
+    """Whether ``c`` takes more than one value over the complete pairs; exact, unlike a variance."""
+    c = F.when(other.isNotNull(), c)
+    return F.min(c) < F.max(c)
+
+
 def pearson(y, x) -> Column:
     """Pearson correlation of x and y over complete pairs."""
     y, x = _c(y), _c(x)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(_varies(x, y) & _varies(y, x), r)
 
 
 def least_squares(y, x) -> list[Column]:
@@ -26,10 +33,10 @@ def least_squares(y, x) -> list[Column]:
     sxx = F.regr_sxx(y, x)
     sxy = F.regr_sxy(y, x)
     syy = F.regr_syy(y, x)
-    slope = F.when(sxx > 0, F.try_divide(sxy, sxx))
+    slope = F.when(_varies(x, y), F.try_divide(sxy, sxx))
     return [
         F.regr_count(y, x).alias("n"),
         slope.alias("slope"),
         (F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)).alias("intercept"),
-        F.when((sxx > 0) & (syy > 0), F.try_divide(sxy * sxy, sxx * syy)).alias("r2"),
+        F.when(_varies(x, y) & _varies(y, x), F.try_divide(sxy * sxy, sxx * syy)).alias("r2"),
     ]

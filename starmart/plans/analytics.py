@@ -40,7 +40,7 @@ def seller_sales(star: Star) -> DataFrame:
         F.col("rows").cast("long").alias("sales_count"),
         mean_half_up("amount_sum", "amount_n").alias("avg_check"),
     )
-    return global_rank(detail, [desc("total_revenue"), asc("email")], "seller_revenue_rank", marts.row_bound(star))
+    return global_rank(detail, [desc("total_revenue"), asc("email")], "seller_revenue_rank")
 
 
 def category_monthly_sales(star: Star) -> DataFrame:
@@ -281,7 +281,7 @@ def customer_lifetime_summary(star: Star) -> DataFrame:
     g = state.groupBy("email", "first_name", "last_name", "country").agg(
         F.min("first_sale").alias("first_sale_date"),
         F.max("last_sale").alias("last_sale_date"),
-        F.count_distinct(F.struct("customer_email", "year", "month")).alias("active_months"),
+        F.count_distinct(F.struct("year", "month")).alias("active_months"),
         *rollup_state(),
     )
     return g.select(

@@ -1,9 +1,8 @@
 """Cheap estimates: distinct buyers per country, amount quantiles per store country, and
 heavy-hitter products.
 
-The estimates are mergeable sketches that Spark builds map-side (HyperLogLog++
-for distinct counts, Greenwald-Khanna summaries for quantiles), so the shuffle
-carries one small sketch per group and task instead of the rows.
+Quantiles come from mergeable summaries that Spark builds map-side, so the shuffle
+carries one small summary per group and task instead of the rows.
 """
 
 from __future__ import annotations
@@ -11,20 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.enrich import sales_with_customer, sales_with_store
+from starmart.plans.enrich import sales_with_store
 from starmart.sources.tables import Star
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps a 5% bound with margin.
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_country_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL fact customer emails per matched customer country."""
-    sales = sales_with_customer(star)
-    return sales.groupBy("country").agg(
-        F.approx_count_distinct("customer_email", rsd).cast("double").alias("approx_unique_customers")
+def approx_country_customers(star: Star) -> DataFrame:
+    """Distinct non-NULL fact customer emails per matched customer country.
+
+    Finding an email's country takes a join, and the sales are combined to one row per
+    email before it.  So a plain count is exact and costs no more than a sketch."""
+    buyers = star.fact_sales.where(F.col("customer_email").isNotNull()).select("customer_email").distinct()
+    customers = star.dim_customer.select("email", "country")
+    return (
+        buyers.join(customers, buyers["customer_email"] == customers["email"], "left")
+        .groupBy("country")
+        .agg(F.count("customer_email").cast("double").alias("approx_unique_customers"))
     )
 
 

@@ -20,7 +20,7 @@ aggregates' decimal sums, never from rounded doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -29,6 +29,7 @@ from starmart.functions.money import as_double, mean_half_up, rollup_state, sum_
 from starmart.operators.period import difference, pct_change, with_previous
 from starmart.operators.ranking import global_rank
 from starmart.operators.stats import pearson
+from starmart.session import staged
 from starmart.sources.tables import Star
 
 
@@ -75,14 +76,9 @@ def all_fact_states(fact: DataFrame) -> DataFrame:
 
 
 def share_fact_states(star: Star) -> DataFrame:
-    """Compute all fact states once, persisted, for the reports built from ``star``.
-
-    Returns the persisted frame; the caller unpersists it when the run ends.
-    """
-    states = all_fact_states(star.fact_sales).persist()
-    star.memo["fact_states"] = states
-    star.memo["state_rows"] = states.count()
-    return states
+    """Compute all fact states once, staged in the scratch folder, for the reports built from ``star``."""
+    star.memo["fact_states"] = staged(all_fact_states(star.fact_sales), "fact-states")
+    return star.memo["fact_states"]
 
 
 def fact_state(star: Star, name: str) -> DataFrame:
@@ -100,15 +96,6 @@ def fact_state(star: Star, name: str) -> DataFrame:
     return out
 
 
-def row_bound(star: Star) -> int:
-    """An upper bound on the rows of any report over the star: each report row groups at
-    least one fact row (and one row of its fact state).  Counting Parquet rows reads only
-    file footers; shared states are already counted."""
-    if "state_rows" in star.memo:
-        return star.memo["state_rows"]
-    return star.fact_sales.count()
-
-
 def conform(df: DataFrame, mart: str) -> DataFrame:
     """Select a mart's declared columns in declared order, cast to declared types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.MART_CONTRACTS[mart]])
@@ -223,21 +210,37 @@ def report_products(star: Star) -> DataFrame:
         detail,
         [desc("total_units_sold"), asc("product_name"), asc("brand"), asc("category")],
         "product_sales_rank",
-        row_bound(star),
     )
     return conform(ranked, "report_products")
 
 
+def _rank_from_lowest(ranked: DataFrame) -> DataFrame:
+    """Add ``rating_rank_asc`` (NULL ratings first) without another sort.
+
+    Products of one rating stand in the same order in both ranks, so the ranks differ
+    by how many products are rated higher and lower.  Ratings have one decimal,
+    so there are few distinct ones."""
+    ratings = ranked.groupBy("avg_rating").agg(F.count(F.lit(1)).alias("n"))
+    earlier = (Window.unboundedPreceding, -1)
+    higher = F.sum("n").over(Window.orderBy(desc("avg_rating")).rowsBetween(*earlier))
+    lower = F.sum("n").over(Window.orderBy(F.col("avg_rating").asc_nulls_first()).rowsBetween(*earlier))
+    shift = ratings.select(F.col("avg_rating").alias("_r"), (F.coalesce(lower, F.lit(0)) - F.coalesce(higher, F.lit(0))).alias("_shift"))
+    return (
+        ranked.join(F.broadcast(shift), ranked["avg_rating"].eqNullSafe(shift["_r"]))
+        .withColumn("rating_rank_asc", F.col("rating_rank_desc") + F.col("_shift"))
+        .drop("_r", "_shift")
+    )
+
+
 def report_quality(star: Star) -> DataFrame:
     """The quality mart: sales, rating, the global correlation and three ranks."""
     rated = rated_product_sales(star)
     corr = rating_sales_correlation(star).scalar()
     detail = rated.withColumn("rating_sales_correlation", corr)
     tie = [asc("product_name"), asc("brand"), asc("category")]
-    bound = row_bound(star)
-    detail = global_rank(detail, [desc("avg_rating"), *tie], "rating_rank_desc", bound)
-    detail = global_rank(detail, [F.col("avg_rating").asc_nulls_first(), *tie], "rating_rank_asc", bound)
-    detail = global_rank(detail, [desc("reviews_count"), *tie], "reviews_rank", bound)
+    detail = global_rank(detail, [desc("avg_rating"), *tie], "rating_rank_desc")
+    detail = _rank_from_lowest(detail)
+    detail = global_rank(detail, [desc("reviews_count"), *tie], "reviews_rank")
     return conform(detail, "report_quality")
 
 
@@ -301,7 +304,6 @@ def report_customers(star: Star) -> DataFrame:
         detail,
         [desc("total_spent"), asc("email"), asc("first_name"), asc("last_name"), asc("country")],
         "customer_spending_rank",
-        row_bound(star),
     )
     return conform(ranked, "report_customers")
 
@@ -415,7 +417,6 @@ def report_stores(star: Star) -> DataFrame:
         detail,
         [desc("total_revenue"), asc("email"), asc("store_name"), asc("city"), asc("country")],
         "store_revenue_rank",
-        row_bound(star),
     )
     return conform(ranked, "report_stores")
 
@@ -469,7 +470,6 @@ def report_suppliers(star: Star) -> DataFrame:
         detail,
         [desc("total_revenue"), asc("email"), asc("supplier_name"), asc("country")],
         "supplier_revenue_rank",
-        row_bound(star),
     )
     return conform(ranked, "report_suppliers")
 

@@ -37,7 +37,7 @@ def rfm_features(star: Star) -> DataFrame:
     )
 
 
-def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Cluster customers on standardised recency, frequency and monetary value with k-means.
 
     Segments are numbered 0..k-1 by their centre's monetary value, highest
@@ -52,6 +52,8 @@ def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(
         scaled
     )
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the segment centres did not settle in {max_iter} iterations")
     centres = model.clusterCenters()
     # Order segments by the monetary coordinate of their centre (the third feature).
     order = sorted(range(len(centres)), key=lambda c: -float(centres[c][2]))

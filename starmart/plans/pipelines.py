@@ -2,42 +2,22 @@
 
 Targets are folders of Parquet tables, one sub-folder per table.  Every
 publish replaces its targets, so a rerun leaves exactly what one run leaves;
-``append`` is available where a caller asks for it.  Each pipeline reads its
-input once for all of its outputs (the input is persisted for the run and
-released afterwards) and counts rows during the writes.
+``append`` is available where a caller asks for it.  Rows are counted during
+the writes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
 from starmart.plans import checks, marts, star as star_plans
-from starmart.session import fresh_path, run_concurrently, table_path
+from starmart.session import fresh_path, path_exists, run_concurrently, staged, table_path
 from starmart.sources.sinks import counted, stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
 
-# Feed columns the star needs; the free-text description and unused ids stay behind.
-STAR_INPUT_COLUMNS = [
-    c
-    for c in schemas.RAW_NAMES
-    if c
-    not in {
-        "product_quantity",
-        "sale_customer_id",
-        "sale_seller_id",
-        "sale_product_id",
-        "product_description",
-        "product_release_date",
-        "product_expiry_date",
-    }
-]
-
-
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -45,26 +25,24 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def write_star(raw: DataFrame, target: str, mode: str = "overwrite") -> list[tuple[str, int, int]]:
     """Build the star from a raw feed frame and write its six tables under ``target``.
 
-    Returns (table_name, rows_read, rows_written) per table, both counted by
-    observations during the writes.  The projected feed is persisted once for
-    the six writes.
+    The tables use nearly separate columns of the feed, so each is built from its own
+    pruned scan.  Returns (table_name, rows_read, rows_written) per table, both
+    counted by observations during the writes.
     """
-    shared = raw.select(*STAR_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
     def publish(name: str):
         def run() -> tuple[str, int, int]:
-            source, seen = counted(shared, f"read:{name}")
-            table = star_plans.sales_fact(source) if name == "fact_sales" else star_plans.build_dimension(source, name)
+            fact = name == "fact_sales"
+            # Both give one row per feed row, so counting them counts the rows read.
+            rows = star_plans.sales_fact(raw) if fact else star_plans.cleaned_dimension_rows(raw, name)
+            rows, seen = counted(rows, f"read:{name}")
+            table = rows if fact else star_plans.survivors(rows, name)
             written = write_counted(table, table_path(target, name), mode)
             return name, int(seen.get["rows"]), written
 
         return run
 
-    try:
-        shared.count()
-        done = run_concurrently({name: publish(name) for name in schemas.STAR_TABLES})
-    finally:
-        shared.unpersist()
+    done = run_concurrently({name: publish(name) for name in schemas.STAR_TABLES})
     return [done[name] for name in schemas.STAR_TABLES]
 
 
@@ -81,10 +59,15 @@ def load_audit(raw: DataFrame, target: str) -> DataFrame:
 
 
 def read_star_from(spark: SparkSession, root: str, cut: bool = True) -> Star:
-    """Read a star written by ``write_star``."""
-    star = Star(
-        **{n: spark.read.schema(schemas.STAR_SCHEMAS[n]).parquet(table_path(root, n)) for n in schemas.STAR_TABLES}
-    )
+    """Read a star written by ``write_star``, with the feed batches applied to it since."""
+    batches = applied_batches(spark, root)
+    newest = _batch_path(root, batches[-1]) if batches else root
+
+    def read(name: str) -> DataFrame:
+        paths = [root, *(_batch_path(root, b) for b in batches)] if name == "fact_sales" else [newest]
+        return spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(*(table_path(p, name) for p in paths))
+
+    star = Star(**{n: read(n) for n in schemas.STAR_TABLES})
     return star.cut() if cut else star
 
 
@@ -92,30 +75,26 @@ def write_marts(star: Star, target: str) -> list[tuple[str, int]]:
     """Build the six marts and store each sorted by its sort key under ``target``.
 
     The fact is scanned once: every mart's starting state comes from one
-    grouping-sets aggregation, persisted for the run together with the cut
+    grouping-sets aggregation, staged for the run together with the cut
     dimensions (both much smaller than the fact).  Returns (table_name, rows written).
     """
-    dims = {n: star.table(n).persist() for n in schemas.DIM_KEYS}
-    shared = Star(**{**star.tables(), **dims})
-    states = marts.share_fact_states(shared)
-    try:
-        bound = marts.row_bound(shared)
-        built = marts.build_marts(shared)
-        written = run_concurrently(
-            {
-                name: (
-                    lambda name=name, df=df: write_sorted(
-                        df, table_path(target, name), schemas.MART_SORT_KEYS[name], row_bound=bound
-                    )
-                )
-                for name, df in built.items()
-            }
-        )
-        return [(name, written[name]) for name in built]
-    finally:
-        states.unpersist()
-        for d in dims.values():
-            d.unpersist()
+    shared = share_scans(star)
+    written = run_concurrently(
+        {name: (lambda name=name, df=df: publish_mart(df, name, target)) for name, df in marts.build_marts(shared).items()}
+    )
+    return [(name, written[name]) for name in schemas.MARTS]
+
+
+def share_scans(star: Star) -> Star:
+    """The star with its cut dimensions and fact states staged, for several reports at once."""
+    shared = Star(fact_sales=star.fact_sales, **{n: staged(star.table(n), n) for n in schemas.DIM_KEYS})
+    marts.share_fact_states(shared)
+    return shared
+
+
+def publish_mart(mart: DataFrame, name: str, target: str) -> int:
+    """Store one mart under ``target``, sorted by its sort key; returns the rows written."""
+    return write_sorted(mart, table_path(target, name), schemas.MART_SORT_KEYS[name])
 
 
 def report_build(star: Star, target: str) -> DataFrame:
@@ -219,12 +198,14 @@ def dim_customer_merge(target: str, feed: DataFrame) -> DataFrame:
     return replace_table(merge_dimension(existing, batch, ["email"]), target)
 
 
-def batch_fingerprint(feed: DataFrame) -> DataFrame:
-    """An order-independent identity of a batch's rows: row count and the sum of row hashes."""
-    h = F.xxhash64(*[F.col(c) for c in feed.columns])
-    return feed.agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("hash_sum")).select(
-        F.concat_ws(":", F.col("rows").cast("string"), F.col("hash_sum").cast("string")).alias("batch_id")
-    )
+def batch_fingerprint(feed: DataFrame) -> str:
+    """An order-independent identity of a batch's rows: their count and the sum of their hashes.
+
+    A row's digest tells a NULL from its neighbours' values, so moving a value to another
+    column gives another batch."""
+    h = F.xxhash64(checks.row_digest(feed)).cast("decimal(38,0)")
+    seen = feed.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).alias("hashes")).first()
+    return f"{seen['rows']}_{int(seen['hashes']) % 2**64:016x}"
 
 
 def copy_star(star: Star, target: str) -> None:
@@ -233,27 +214,45 @@ def copy_star(star: Star, target: str) -> None:
         df.write.mode("overwrite").parquet(table_path(target, name))
 
 
+def _batch_path(root: str, batch_id: str) -> str:
+    return table_path(table_path(root, "batches"), batch_id)
+
+
+def applied_batches(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the feed batches applied to the star under ``root``, in order."""
+    ledger = table_path(root, "_batches")
+    if not path_exists(spark, ledger):
+        return []
+    rows = spark.read.schema("batch_id string, number int").parquet(ledger).collect()
+    return [r.batch_id for r in sorted(rows, key=lambda r: r.number)]
+
+
 def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None) -> bool:
-    """Apply a raw feed batch to the star stored under ``root``: append its facts, upsert the
-    five dimensions by key.  Applied batch ids are recorded under ``root/_batches``, so
-    applying the same batch again does nothing; returns whether the batch was applied."""
+    """Apply a raw feed batch to the star stored under ``root``: add its facts, upsert the
+    five dimensions by key.  Returns whether the batch was applied.
+
+    The batch's facts and the merged dimensions go to a folder of their own.  The star
+    takes them up when the batch is recorded under ``root/_batches``, in one small
+    write at the end: a run that stops before it leaves the star as it was, and its
+    rerun replaces the folder.  A recorded batch is not applied again.
+    """
     spark = feed.sparkSession
-    if batch_id is None:
-        batch_id = batch_fingerprint(feed).first()["batch_id"]
-    ledger = table_path(root, "_batches")
-    seen = _append_log(spark, ledger, "batch_id string").where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    if seen:
+    batch_id = batch_id or batch_fingerprint(feed)
+    applied = applied_batches(spark, root)
+    if batch_id in applied:
         return False
-    shared = feed.select(*STAR_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in schemas.DIM_KEYS:
-            existing = spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(table_path(root, name))
-            batch_dim = star_plans.build_dimension(shared, name)
-            replace_table(merge_dimension(existing, batch_dim, schemas.DIM_KEYS[name]), table_path(root, name))
-        star_plans.sales_fact(shared).write.mode("append").parquet(table_path(root, "fact_sales"))
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(ledger)
-    finally:
-        shared.unpersist()
+    star, target = read_star_from(spark, root, cut=False), _batch_path(root, batch_id)
+
+    def upsert(name: str) -> None:
+        merged = merge_dimension(star.table(name), star_plans.build_dimension(feed, name), schemas.DIM_KEYS[name])
+        merged.write.mode("overwrite").parquet(table_path(target, name))
+
+    writes = {name: (lambda name=name: upsert(name)) for name in schemas.DIM_KEYS}
+    facts = table_path(target, "fact_sales")
+    writes["fact_sales"] = lambda: star_plans.sales_fact(feed).write.mode("overwrite").parquet(facts)
+    run_concurrently(writes)
+    record = spark.createDataFrame([(batch_id, len(applied))], "batch_id string, number int")
+    record.coalesce(1).write.mode("append").parquet(table_path(root, "_batches"))
     return True
 
 
@@ -279,21 +278,20 @@ def mart_incremental_refresh(root: str, feed: DataFrame, batch_id: str | None =
 FLOW_STAGES = ("raw", "star", "marts")
 
 
-def _append_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An append-only log table at ``path``, created empty when absent."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def _done_stages(spark: SparkSession, root: str, run_id: str) -> set[str]:
-    log = _append_log(spark, table_path(root, "_stages"), "stage string, run_id string")
-    return {r.stage for r in log.where(F.col("run_id") == run_id).select("stage").distinct().collect()}
+    """The stages finished for this input.  Marks of another input are dropped first: once this
+    run writes a table, they no longer say what is stored."""
+    path, schema = table_path(root, "_stages"), "stage string, run_id string"
+    marks = spark.read.schema(schema).parquet(path).collect() if path_exists(spark, path) else []
+    if any(m.run_id != run_id for m in marks):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        return set()
+    return {m.stage for m in marks}
 
 
 def _mark_done(spark: SparkSession, root: str, stage: str, run_id: str) -> None:
-    spark.createDataFrame([(stage, run_id)], "stage string, run_id string").write.mode("append").parquet(
-        table_path(root, "_stages")
-    )
+    mark = spark.createDataFrame([(stage, run_id)], "stage string, run_id string")
+    mark.coalesce(1).write.mode("append").parquet(table_path(root, "_stages"))
 
 
 def feed_to_marts(files: DataFrame, root: str, stop_after: str | None = None) -> DataFrame:
@@ -309,19 +307,16 @@ def feed_to_marts(files: DataFrame, root: str, stop_after: str | None = None) ->
     from starmart.sources import csv_feed
 
     spark = files.sparkSession
-    run_id = batch_fingerprint(files).first()["batch_id"]
+    run_id = batch_fingerprint(files)
     raw_path = table_path(root, "raw_sales")
     done = _done_stages(spark, root, run_id)
     for stage in FLOW_STAGES:
         if stage not in done:
             if stage == "raw":
-                parsed = csv_feed.parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    csv_feed.write_quarantine(parsed, table_path(root, "quarantine"))
-                    rows = csv_feed.accepted_rows(parsed).select(*schemas.RAW_NAMES)
-                    rows.write.mode("overwrite").parquet(raw_path)
-                finally:
-                    parsed.unpersist()
+                parsed = staged(csv_feed.parse_files(files), "parsed-files")
+                csv_feed.write_quarantine(parsed, table_path(root, "quarantine"))
+                rows = csv_feed.accepted_rows(parsed).select(*schemas.RAW_NAMES)
+                rows.write.mode("overwrite").parquet(raw_path)
             elif stage == "star":
                 write_star(spark.read.schema(schemas.RAW_SALES).parquet(raw_path), root)
             else:
@@ -339,11 +334,9 @@ def stored_table_counts(spark: SparkSession, root: str) -> DataFrame:
     locations += [(n, table_path(table_path(root, "marts"), n)) for n in schemas.MARTS]
     parts = []
     for name, path in locations:
-        try:
-            df = spark.read.parquet(path)
-        except AnalysisException:
+        if not path_exists(spark, path):
             continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

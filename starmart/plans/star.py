@@ -103,8 +103,12 @@ def cleaned_dimension_rows(raw: DataFrame, name: str) -> DataFrame:
 
 def build_dimension(raw: DataFrame, name: str) -> DataFrame:
     """One cleaned row per natural key, the survivor chosen by lowest id, then cleaned columns."""
+    return survivors(cleaned_dimension_rows(raw, name), name)
+
+
+def survivors(rows: DataFrame, name: str) -> DataFrame:
+    """The surviving row of each natural key among a dimension's cleaned rows."""
     cols = list(DIMENSIONS[name])
-    rows = cleaned_dimension_rows(raw, name)
     return keep_smallest(rows, schemas.DIM_KEYS[name], ["_id", *cols], cols)
 
 

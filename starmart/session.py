@@ -1,42 +1,39 @@
-"""Session helpers: the shared scratch folder and fresh output locations.
+"""Session helpers: the shared scratch folder, staged tables and fresh output locations.
 
 Intermediate tables that cut lineage (for example the staged sort of a global
 ranking) are written under the folder the cluster names in
-``spark.checkpoint.dir``.  That setting belongs to the caller; only a local-mode
-session without it gets a private temporary folder.
+``spark.checkpoint.dir``, or under the session's warehouse folder where that is
+not set.  Both are shared by the driver and all executors.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared scratch folder of this session (``spark.checkpoint.dir``).
+    """The shared scratch folder of this session."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    return root.rstrip("/")
 
-    A local-mode session without the setting gets a new temporary folder, which
-    is then recorded in the session so that every job of the run shares it.  On
-    a cluster the setting is required, because a machine-local folder is not
-    visible to the executors.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors (for example on HDFS or S3)"
-        )
-    root = tempfile.mkdtemp(prefix="starmart-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the scratch folder and read it back, so that later steps neither
+    recompute it nor depend on the executors that made it."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can open."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -21,7 +21,7 @@ delivered with two different bodies.  Identical repeated deliveries count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,12 @@ QUOTED_CHUNK = r'"[^"]*+"'
 TEXT_SCHEMA = ", ".join(f"`{n}` string" for n in schemas.RAW_NAMES)
 CSV_OPTIONS = {"escape": '"', "nullValue": "\u0001", "mode": "PERMISSIVE"}
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def decimal_pattern(precision: int, scale: int) -> str:
     """Valid text of a decimal(precision, scale): sign, up to p-s digits, optional point and up to s digits."""
-    return rf"^[+-]?[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}})?$"
+    return rf"^[+-]?[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}})?\z"
 
 
 def _field_ok(value: Column, dtype: T.DataType) -> Column:
@@ -72,26 +72,15 @@ def record_problem(rec: Column) -> Column:
 
 
 def deliveries(files: DataFrame) -> DataFrame:
-    """One row per file name: its body, the number of deliveries, and ``bodies`` (1 when all
-    deliveries agree, 2 when they differ).  A name with differing bodies keeps the body with
-    the smallest SHA-256 digest, so its record counts are deterministic.
-    """
-    digest = F.sha2(F.col("body"), 256)
-    return files.groupBy("file_name").agg(
-        F.min(digest).alias("_d_min"),
-        F.max(digest).alias("_d_max"),
-        F.min_by("body", digest).alias("body"),
-        F.count(F.lit(1)).alias("deliveries"),
-    ).select(
-        "file_name",
-        "body",
-        "deliveries",
-        F.when(F.col("_d_min") == F.col("_d_max"), F.lit(1)).otherwise(F.lit(2)).alias("bodies"),
-    )
+    """One row per file name and distinct body, with ``bodies``, the name's number of distinct bodies."""
+    distinct = files.groupBy("file_name", F.sha2("body", 256).alias("_digest")).agg(F.any_value("body").alias("body"))
+    names = files.select("file_name", F.sha2("body", 256).alias("_digest")).distinct()
+    names = names.groupBy("file_name").agg(F.count(F.lit(1)).alias("bodies"))
+    return distinct.join(names, "file_name").select("file_name", "body", "bodies")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Per distinct file name: the parsed records and the file's status.
+    """Per file name and distinct body: the parsed records and the file's status.
 
     Columns: file_name, bodies, records (array of structs: text, n, f, problem),
     n_records, bad_records, status ('loaded' or 'rejected') and reason.
@@ -151,12 +140,11 @@ def csv_ingest(files: DataFrame) -> DataFrame:
 
 
 def file_validation(parsed: DataFrame) -> DataFrame:
-    """One row per file name: records, bad records and status."""
-    return parsed.select(
-        "file_name",
-        F.col("n_records").cast("long").alias("records"),
-        F.col("bad_records").cast("long").alias("bad_records"),
-        "status",
+    """One row per file name: records and bad records over its distinct bodies, and status."""
+    return parsed.groupBy("file_name").agg(
+        F.sum("n_records").cast("long").alias("records"),
+        F.sum("bad_records").cast("long").alias("bad_records"),
+        F.any_value("status").alias("status"),  # several bodies are all rejected
     )
 
 
@@ -174,21 +162,16 @@ def write_quarantine(parsed: DataFrame, target: str) -> None:
     rejected.write.mode("overwrite").parquet(target)
 
 
-def read_csv_files(spark, paths: list[str], multiline: bool = True) -> DataFrame:
-    """Read export files straight from storage with Spark's CSV reader and the declared schema.
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a storage folder as rows of file_name and body, ready for ``parse_files``.
 
-    ``FAILFAST`` stops the load on a malformed value.  Multi-line files cannot
-    be split, so parallelism comes from the number of files; pass
-    ``multiline=False`` for exports without quoted line breaks.
-    """
-    return (
-        spark.read.schema(schemas.RAW_SALES)
-        .option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("nullValue", "\u0001")
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
+    Each file is read whole, because a record may span lines and one bad record
+    rejects its file; the number of files gives the parallelism."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("body"))
+
+
+def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw rows of all accepted export files in a storage folder: file_name, record_number
+    and the 50 columns."""
+    return csv_ingest(read_export_files(spark, folder))

@@ -26,31 +26,24 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str =
     return int(obs.get["rows"])
 
 
-# Largest row count written as one sorted file; larger tables are range-partitioned.
-SINGLE_FILE_ROWS = 1_000_000
-
-
-def write_sorted(
-    df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite", row_bound: int | None = None
-) -> int:
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> int:
     """Store ``df`` range-partitioned and sorted by ``keys``: file i holds the i-th key range,
     rows in key order, so min/max statistics let range and top-k reads skip files.
 
-    With a proven ``row_bound`` of at most ``SINGLE_FILE_ROWS`` the table is
-    written as one sorted file, which skips the range sampling pass.  The count
-    observation is attached after the shuffle, whose sampling pass would
-    otherwise be counted too.
+    The count observation is attached after the shuffle, whose sampling pass
+    would otherwise be counted too.
     """
-    if row_bound is not None and row_bound <= SINGLE_FILE_ROWS:
-        ordered = df.repartition(1).sortWithinPartitions(*keys)
-    else:
-        ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return write_counted(ordered, path, mode)
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> int:
-    """Write ``df`` partitioned by ``columns``, replacing only the partitions it writes."""
-    observed, obs = counted(df, f"partitioned:{path}")
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it writes.
+
+    Rows are gathered by partition first, and large partitions are split, so the
+    number of files follows the data and not the number of tasks.
+    """
+    observed, obs = counted(df.hint("rebalance", *columns), f"partitioned:{path}")
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -38,7 +38,7 @@ class Star:
     dim_supplier: DataFrame
     dim_store: DataFrame
     dim_product: DataFrame
-    # Shared intermediate results of one run (for example persisted fact states).
+    # Shared intermediate results of one run (for example staged fact states).
     memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:

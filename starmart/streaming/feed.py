@@ -26,7 +26,7 @@ from starmart import schemas
 from starmart.functions.money import SUM_TYPE
 from starmart.operators.dedup import keep_smallest
 from starmart.plans import star as star_plans
-from starmart.session import table_path
+from starmart.session import staged, table_path
 from starmart.sources import csv_feed
 
 
@@ -63,7 +63,10 @@ def _run(writer, until_idle: bool = True) -> None:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only these two mean that nothing has been written yet; anything else must not pass for an empty table.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -285,25 +288,21 @@ def incremental_file_load(
             seen = seen.where(F.col("batch") < batch_id).select("file_name")
         else:
             seen = seen.select("file_name")
-        order = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        order = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
         first = (
             batch.select("file_name", "body", order.alias("_pos"))
             .groupBy("file_name")
             .agg(F.min_by("body", "_pos").alias("body"))
             .join(seen, "file_name", "left_anti")
         )
-        parsed = csv_feed.parse_files(first)
-        parsed = parsed.persist()
-        try:
-            csv_feed.accepted_rows(parsed).write.mode("overwrite").parquet(f"{raw}/batch={batch_id}")
-            csv_feed.write_quarantine(parsed, f"{quarantine}/batch={batch_id}")
-            parsed.select(
-                "file_name",
-                "status",
-                F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0).cast("long").alias("rows_loaded"),
-            ).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        parsed = staged(csv_feed.parse_files(first), "parsed-files")
+        csv_feed.accepted_rows(parsed).write.mode("overwrite").parquet(f"{raw}/batch={batch_id}")
+        csv_feed.write_quarantine(parsed, f"{quarantine}/batch={batch_id}")
+        parsed.select(
+            "file_name",
+            "status",
+            F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0).cast("long").alias("rows_loaded"),
+        ).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
 
     stream = source.read(spark, files_per_batch).select("file_name", "body", "_metadata")
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))

@@ -109,6 +109,7 @@ def crafted(spark):
         ("bad_width.csv", bad_width),
         ("quoted_empty.csv", quoted_empty_number),
         ("digits.csv", too_many_digits),
+        ("newline.csv", "\n".join([header(), record(id='"12\n"')])),
         ("twice.csv", "\n".join([header(), record(id="1")])),
         ("twice.csv", "\n".join([header(), record(id="2")])),
     ]
@@ -123,7 +124,8 @@ def test_crafted_files_status(crafted):
     assert status["bad_width.csv"] == (2, 1, "rejected")
     assert status["quoted_empty.csv"] == (1, 1, "rejected")
     assert status["digits.csv"] == (1, 1, "rejected")
-    assert status["twice.csv"][2] == "rejected"
+    assert status["newline.csv"] == (1, 1, "rejected")
+    assert status["twice.csv"] == (2, 0, "rejected")
 
 
 def test_crafted_values(crafted):
@@ -149,5 +151,12 @@ def test_quarantine_holds_rejected_files(spark, crafted, scratch_dir):
     target = f"{scratch_dir}/quarantine"
     csv_feed.write_quarantine(parsed, target)
     stored = {r.file_name: r.reason for r in spark.read.parquet(target).collect()}
-    assert set(stored) == {"bad_amount.csv", "bad_width.csv", "quoted_empty.csv", "digits.csv", "twice.csv"}
+    assert set(stored) == {"bad_amount.csv", "bad_width.csv", "quoted_empty.csv", "digits.csv", "newline.csv", "twice.csv"}
     assert stored["twice.csv"] == "name delivered with different bodies"
+
+
+def test_folder_of_files_loads_like_the_same_bodies(spark, crafted, tmp_path):
+    for i, r in enumerate(crafted.where("file_name != 'twice.csv'").distinct().collect()):
+        (tmp_path / f"export ({i}) {r.file_name}").write_bytes(r.body.encode())
+    loaded = csv_feed.csv_folder_load(spark, str(tmp_path)).drop("file_name").orderBy("record_number").collect()
+    assert loaded == csv_feed.csv_ingest(crafted).drop("file_name").orderBy("record_number").collect()

@@ -64,32 +64,26 @@ def test_previous_and_pct_change(spark):
     assert got == {("x", 1): (None, None), ("x", 2): (10.0, -100.0), ("x", 4): (0.0, None), ("y", 1): (None, None)}
 
 
-def test_staged_and_single_task_ranks_agree(spark, monkeypatch):
-    from starmart.operators import ranking
-    from starmart.plans import marts
-    from starmart.sources.tables import read_star
-    from tests.conftest import tables
-
-    star = read_star(spark, tables("odd"))
-    single = sorted(marts.report_customers(star).collect(), key=lambda r: r.customer_spending_rank)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-    staged = sorted(marts.report_customers(star).collect(), key=lambda r: r.customer_spending_rank)
-    assert single == staged
-    quality_staged = sorted(marts.report_quality(star).collect(), key=lambda r: r.rating_rank_desc)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10**9)
-    quality_single = sorted(marts.report_quality(star).collect(), key=lambda r: r.rating_rank_desc)
-    assert quality_staged == quality_single
-
-
-def test_large_sorted_write_uses_ranges(spark, monkeypatch, scratch_dir):
+def test_constant_ratings_have_no_correlation_or_slope(spark):
+    from starmart.operators.stats import least_squares, pearson
+
+    # 3.3 has no exact binary form, so sums over three partitions leave a tiny variance.
+    df = spark.range(0, 300, 1, 3).selectExpr("cast(3.3 as double) AS rating", "cast(id % 7 as double) AS units")
+    row = df.agg(pearson("units", "rating").alias("r"), *least_squares("units", "rating")).first()
+    assert row.n == 300
+    assert [row.r, row.slope, row.intercept, row.r2] == [None] * 4
+    turned = df.agg(pearson("rating", "units").alias("r"), *least_squares("rating", "units")).first()
+    assert turned.r is None and turned.r2 is None and turned.slope is not None
+
+
+def test_sorted_write_uses_ranges(spark, scratch_dir):
     from starmart.sources import sinks
 
     df = spark.range(0, 5000).selectExpr("id % 997 AS k", "id").repartition(6)
-    monkeypatch.setattr(sinks, "SINGLE_FILE_ROWS", 0)
     # Keep the range partitions apart: adaptive execution would merge such small ones.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sinks.write_sorted(df, f"{scratch_dir}/ranged", ["k", "id"], row_bound=5000)
+        sinks.write_sorted(df, f"{scratch_dir}/ranged", ["k", "id"])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sinks.stored_in_key_order(spark, f"{scratch_dir}/ranged", ["k", "id"]).first().sorted
@@ -97,23 +91,6 @@ def test_large_sorted_write_uses_ranges(spark, monkeypatch, scratch_dir):
     assert files > 1
 
 
-def test_spread_widens_a_narrow_frame_and_keeps_rows(spark):
-    from starmart.operators.spread import spread
-
-    data = [(i, None if i % 7 == 0 else f"v{i % 5}") for i in range(200)] + [(1, "v1"), (1, "v1")]
-    narrow = spark.createDataFrame(data, "i int, s string").coalesce(1)
-    wide = spread(narrow, 6)
-    assert wide.rdd.getNumPartitions() == 6
-    assert sorted(wide.collect()) == sorted(narrow.collect())
-
-
-def test_spread_leaves_a_wide_frame_alone(spark):
-    from starmart.operators.spread import spread
-
-    wide = spark.range(100).repartition(9)
-    assert spread(wide, 4) is wide
-
-
 def test_components_settle_a_long_chain_in_few_rounds(spark):
     from starmart.operators.components import connected_components
 

@@ -130,3 +130,42 @@ def test_reconciliation_and_contract(star):
 def test_table_path_joins(scratch_dir):
     assert table_path("s3://bucket/root/", "x") == "s3://bucket/root/x"
     assert table_path(scratch_dir, "x") == os.path.join(scratch_dir, "x")
+
+
+def test_batches_that_differ_in_where_a_null_stands_are_different(spark):
+    schema = "a string, b string"
+    one = pipelines.batch_fingerprint(spark.createDataFrame([("x", None)], schema))
+    assert one != pipelines.batch_fingerprint(spark.createDataFrame([(None, "x")], schema))
+    assert one == pipelines.batch_fingerprint(spark.createDataFrame([("x", None)], schema))
+
+
+def test_batch_stopped_before_its_record_is_applied_once(spark, scratch_dir, monkeypatch):
+    star = read_star(spark, tables("sf0.001"), cut=False)
+    feed = read_table(spark, tables("sf0.001"), "sales_feed")
+    pipelines.copy_star(star, scratch_dir)
+    before = star.fact_sales.count()
+    append = pipelines.table_path
+    with monkeypatch.context() as m:
+        # The run stops when it is about to record the batch.
+        def stop(root, name):
+            if name == "_batches" and pipelines.path_exists(spark, append(append(root, "batches"), "b1")):
+                raise InterruptedError
+            return append(root, name)
+
+        m.setattr(pipelines, "table_path", stop)
+        with pytest.raises(InterruptedError):
+            pipelines.apply_feed_batch(scratch_dir, feed, "b1")
+    assert pipelines.read_star_from(spark, scratch_dir, cut=False).fact_sales.count() == before
+    assert pipelines.apply_feed_batch(scratch_dir, feed, "b1")
+    assert not pipelines.apply_feed_batch(scratch_dir, feed, "b1")
+    assert pipelines.read_star_from(spark, scratch_dir, cut=False).fact_sales.count() == before + feed.count()
+
+
+def test_flow_over_one_root_follows_its_latest_input(spark, scratch_dir):
+    files = read_table(spark, tables("sf0.001"), "feed_files")
+    first, second = files.orderBy("file_name").limit(1), files.orderBy(F.desc("file_name")).limit(2)
+    counts = [
+        {r.table_name: r.row_count for r in pipelines.feed_to_marts(batch, scratch_dir).collect()}
+        for batch in (first, second, first)
+    ]
+    assert counts[0] == counts[2] != counts[1]

@@ -77,13 +77,3 @@ def test_csv_parse_runs_once_per_file(spark):
     assert text.count("Generate") >= 1
     node_lines = [line for line in text.splitlines() if line.startswith("Condition") and "regexp_extract_all" in line]
     assert node_lines == []
-
-
-def test_spread_feed_keeps_scan_pruning(spark):
-    from starmart.sources.tables import read_table
-
-    text = plan(jobs.feed_duplicate_summary(spark, tables("sf0.01")))
-    narrow = read_table(spark, tables("sf0.01"), "sales_feed").rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert ("RoundRobinPartitioning" in text) == narrow
-    scan = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert len(scan) == 1
