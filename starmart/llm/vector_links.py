@@ -7,7 +7,7 @@ into another codeword's cell, a neighbour must cross the plane midway between
 the two codewords, so the distance to that plane tells how likely the cell is to
 hold neighbours.  The cells are visited by growing sum of the squared distances
 of both halves (the multi-sequence order), until the displacement of a vector at
-the wanted cosine would cross with a chance of less than about 1 in 10,000.
+the wanted cosine would cross with a chance of about 1 in 1,000.
 
 Each cell is compared in blocks of bounded size, as matrix products in double
 precision.  A task returns one row per vector, never the pairs.
@@ -26,8 +26,8 @@ from starmart.llm.links import components_of, local_components
 from starmart.session import staged
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted to, at most
-CELL_VECTORS = 256  # vectors per cell aimed at; sets the size of the codebooks
-CROSSING = 3.7  # standard deviations of a neighbour's displacement that visits cover
+CELL_VECTORS = 1024  # vectors per cell aimed at; sets the size of the codebooks
+CROSSING = 3.0  # standard deviations of a neighbour's displacement that visits cover
 BLOCK = 2048  # vectors of a cell compared at once
 
 
