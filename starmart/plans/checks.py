@@ -9,6 +9,8 @@ none collects rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,9 @@ def feed_bad_dates(feed: DataFrame) -> DataFrame:
     )
 
 
+# Columns unpivoted by one scan; each scan reads only its own columns.
+PROFILED_TOGETHER = 5
+
 # Values longer than this are compared by their SHA-256 digest in the distinct count.
 DIGEST_OVER_CHARS = 64
 
@@ -55,7 +60,8 @@ DIGEST_OVER_CHARS = 64
 def feed_column_profile(feed: DataFrame) -> DataFrame:
     """One row per feed column: NULLs, blank and padded text values, distinct values.
 
-    The feed is unpivoted to one cell per (row, column) and aggregated twice:
+    The feed is unpivoted to one cell per (row, column), a few columns at a time, so that
+    the work spreads over tasks without a shuffle of the feed.  It is aggregated twice:
     first per distinct (column, value), counting the blank and padded cells
     on the way (combined map-side, so a repeated value travels once per task),
     then per column.  Long values such as free-text descriptions travel as a
@@ -80,8 +86,12 @@ def feed_column_profile(feed: DataFrame) -> DataFrame:
                 (is_padded(v) if is_text else F.lit(False)).alias("padded"),
             )
         )
+    scans = [
+        feed.select(F.explode(F.array(*cells[i : i + PROFILED_TOGETHER])).alias("cell"))
+        for i in range(0, len(cells), PROFILED_TOGETHER)
+    ]
     pairs = (
-        feed.select(F.explode(F.array(*cells)).alias("cell"))
+        reduce(DataFrame.unionAll, scans)
         .select("cell.*")
         .groupBy("position", "column_name", "value")
         .agg(

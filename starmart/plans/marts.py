@@ -29,7 +29,7 @@ from starmart.functions.money import as_double, mean_half_up, rollup_state, sum_
 from starmart.operators.period import difference, pct_change, with_previous
 from starmart.operators.ranking import global_rank
 from starmart.operators.stats import pearson
-from starmart.session import staged
+from starmart.session import run_concurrently, staged
 from starmart.sources.tables import Star
 
 
@@ -485,8 +485,10 @@ MART_BUILDERS = {
 
 
 def build_marts(star: Star) -> dict[str, DataFrame]:
-    """All six marts from a star whose dimensions are cut to their keys."""
-    return {name: build(star) for name, build in MART_BUILDERS.items()}
+    """All six marts from a star whose dimensions are cut to their keys.
+
+    Ranks are staged while a mart is built, so the marts are built side by side."""
+    return run_concurrently({name: (lambda build=build: build(star)) for name, build in MART_BUILDERS.items()})
 
 
 def revenue_column(mart: str) -> str:

@@ -8,6 +8,8 @@ the writes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,17 +81,20 @@ def write_marts(star: Star, target: str) -> list[tuple[str, int]]:
     dimensions (both much smaller than the fact).  Returns (table_name, rows written).
     """
     shared = share_scans(star)
+    builders = marts.MART_BUILDERS.items()
     written = run_concurrently(
-        {name: (lambda name=name, df=df: publish_mart(df, name, target)) for name, df in marts.build_marts(shared).items()}
+        {name: (lambda name=name, build=build: publish_mart(build(shared), name, target)) for name, build in builders}
     )
     return [(name, written[name]) for name in schemas.MARTS]
 
 
 def share_scans(star: Star) -> Star:
     """The star with its cut dimensions and fact states staged, for several reports at once."""
-    shared = Star(fact_sales=star.fact_sales, **{n: staged(star.table(n), n) for n in schemas.DIM_KEYS})
-    marts.share_fact_states(shared)
-    return shared
+    memo: dict = {}
+    writes = {n: (lambda n=n: staged(star.table(n), n)) for n in schemas.DIM_KEYS}
+    writes["states"] = lambda: marts.share_fact_states(replace(star, memo=memo))
+    done = run_concurrently(writes)
+    return replace(star, memo=memo, **{n: done[n] for n in schemas.DIM_KEYS})
 
 
 def publish_mart(mart: DataFrame, name: str, target: str) -> int:
