@@ -4,7 +4,9 @@ These joins keep one row per fact row.  The dimension side is cut to one row
 per key, so a left join never multiplies sales; a NULL key never matches.  The
 join strategy is left to Spark: a dimension small enough by its statistics is
 broadcast, a large one is joined by shuffle, and adaptive execution splits a
-hot key (such as the web shop's email) on the fact side.
+hot key (such as the web shop's email) on the fact side.  It only does so when
+both sides come straight from a shuffle for the join, so the cut dimension is
+staged first instead of being joined right after the aggregation that cut it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import staged
 from starmart.sources.tables import Star
 
 FACT_COLUMNS = [
@@ -28,7 +31,7 @@ FACT_COLUMNS = [
 
 
 def _join_email(fact: DataFrame, key: str, dim: DataFrame, cols: list[str], tag: str) -> DataFrame:
-    d = dim.select(*[F.col(c).alias(f"_{tag}_{c}") for c in cols])
+    d = staged(dim.select(*[F.col(c).alias(f"_{tag}_{c}") for c in cols]), "dimension")
     j = fact.join(d, fact[key] == d[f"_{tag}_email"], "left")
     return j.select(*fact.columns, *[F.col(f"_{tag}_{c}").alias(c) for c in cols])
 
@@ -39,6 +42,7 @@ def _join_product(fact: DataFrame, dim: DataFrame, cols: list[str]) -> DataFrame
         F.col("brand").alias("_p_key_brand"),
         *[F.col(c).alias(f"_p_{c}") for c in cols],
     )
+    d = staged(d, "dimension")
     j = fact.join(
         d,
         (fact["product_name"] == d["_p_product_name"]) & (fact["product_brand"] == d["_p_key_brand"]),

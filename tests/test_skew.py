@@ -41,6 +41,8 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "4KB",
+    "spark.sql.files.openCostInBytes": "0",
 }
 
 
@@ -61,7 +63,8 @@ def hot_tables(tmp_path_factory):
         email = _smallest_email(os.path.join(src, f"{dim}.parquet"))
         i = fact.schema.get_field_index(col)
         fact = fact.set_column(i, col, pc.if_else(hot, pa.scalar(email, fact.schema.field(col).type), fact[col]))
-    pq.write_table(fact, os.path.join(out, "fact_sales.parquet"))
+    # Small row groups, so that several tasks read the fact and a hot key can be split between them.
+    pq.write_table(fact, os.path.join(out, "fact_sales.parquet"), row_group_size=100)
     return out
 
 
@@ -86,6 +89,14 @@ def test_hot_keys_keep_reports_exact(skew_session, hot_tables, name):
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED, columns=cols)
 
 
+@pytest.mark.parametrize("name", ["sales_with_customer", "sales_with_store"])
+def test_sale_level_joins_split_the_hot_key(skew_session, hot_tables, name):
+    df = getattr(jobs, name)(skew_session, hot_tables)
+    cols, expected = duck_rows(hot_tables, reference_sql(name))
+    assert_same_rows(df.collect(), expected, ordered=False, columns=cols)
+    assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_customer_holds_a_third(hot_tables):
     fact = pq.read_table(os.path.join(hot_tables, "fact_sales.parquet"), columns=["customer_email"])
     counts = pc.value_counts(fact["customer_email"]).to_pylist()
