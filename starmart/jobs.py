@@ -337,7 +337,7 @@ def fact_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the customers of the feed into a working copy of the stored customer dimension."""
     target = fresh_path(spark, "dim_customer")
-    read_table(spark, tables_dir, "dim_customer").write.parquet(target)
+    write_version(read_table(spark, tables_dir, "dim_customer"), target, 0)
     return pipelines.dim_customer_merge(target, _feed(spark, tables_dir))
 
 
@@ -375,49 +375,42 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw feed into a raw table exactly once; the raw table after the stream."""
     out, cp = _stream_dirs(spark, "raw_stream")
-    stream_jobs.ingest_feed(stream_jobs.table_stream(tables_dir, "sales_feed"), out, cp)
+    stream_jobs.ingest_feed(stream_jobs.table_stream(spark, tables_dir, "sales_feed"), out, cp)
     return stream_jobs.read_raw(spark, out)
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, count and units kept up to date over the sales stream."""
     out, cp = _stream_dirs(spark, "monthly_stream")
-    stream_jobs.stream_monthly_sales(stream_jobs.table_stream(tables_dir, "fact_sales"), out, cp)
+    stream_jobs.stream_monthly_sales(stream_jobs.table_stream(spark, tables_dir, "fact_sales"), out, cp)
     return stream_jobs.read_monthly_sales(spark, out)
 
 
 def stream_daily_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue and count per store kept up to date over the sales stream."""
     out, cp = _stream_dirs(spark, "daily_store_stream")
-    stream_jobs.stream_daily_store_revenue(stream_jobs.table_stream(tables_dir, "fact_sales"), out, cp)
+    stream_jobs.stream_daily_store_revenue(stream_jobs.table_stream(spark, tables_dir, "fact_sales"), out, cp)
     return stream_jobs.read_daily_store_revenue(spark, out)
 
 
-def stream_late_sales_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finalised daily store revenue under a 30-day event-time watermark."""
-    out, cp = _stream_dirs(spark, "watermark_stream")
-    stream_jobs.stream_late_sales_watermark(stream_jobs.table_stream(tables_dir, "fact_sales"), out, cp)
-    return spark.read.parquet(out)
-
-
 def stream_dim_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension maintained from the streaming feed."""
     out, cp = _stream_dirs(spark, "dim_customer_stream")
-    stream_jobs.stream_dim_customer_upsert(stream_jobs.table_stream(tables_dir, "sales_feed"), out, cp)
+    stream_jobs.stream_dim_customer_upsert(stream_jobs.table_stream(spark, tables_dir, "sales_feed"), out, cp)
     return stream_jobs.read_dim_customer(spark, out)
 
 
 def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live top ten products by units after the whole sales stream."""
     out, cp = _stream_dirs(spark, "top_products_stream")
-    stream_jobs.stream_top_products(stream_jobs.table_stream(tables_dir, "fact_sales"), out, cp)
+    stream_jobs.stream_top_products(stream_jobs.table_stream(spark, tables_dir, "fact_sales"), out, cp)
     return stream_jobs.read_top_products(spark, out)
 
 
 def feed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the export files incrementally, once per file name; status and rows per name."""
     root, cp = _stream_dirs(spark, "file_load")
-    stream_jobs.incremental_file_load(stream_jobs.table_stream(tables_dir, "feed_files"), root, cp)
+    stream_jobs.incremental_file_load(stream_jobs.table_stream(spark, tables_dir, "feed_files"), root, cp)
     return stream_jobs.read_file_ledger(spark, root)
 
 

@@ -181,26 +181,18 @@ def merge_dimension(existing: DataFrame, batch: DataFrame, keys: list[str]) -> D
     return kept.unionByName(new).select(*existing.columns)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
-
-    The new contents are first materialised in the scratch folder, so the
-    overwrite never reads the files it is deleting.
-    """
-    spark = df.sparkSession
-    staged = fresh_path(spark, "staged")
-    df.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def dim_customer_merge(target: str, feed: DataFrame) -> DataFrame:
-    """Merge the customer dimension built from a feed batch into the dimension stored at
-    ``target``, in place; merging the same batch again changes nothing."""
+    """Merge the customer dimension built from a feed batch into the versioned table at
+    ``target``; merging the same batch again changes nothing.
+
+    The merged table becomes the next version once it is complete, so a stopped run
+    leaves the dimension as it was."""
     spark = feed.sparkSession
-    existing = spark.read.schema(schemas.DIM_CUSTOMER).parquet(target)
-    batch = star_plans.customer_dimension(feed)
-    return replace_table(merge_dimension(existing, batch, ["email"]), target)
+    current = complete_versions(spark, target)[-1]
+    existing = spark.read.schema(schemas.DIM_CUSTOMER).parquet(version_path(target, current))
+    merged = merge_dimension(existing, star_plans.customer_dimension(feed), ["email"])
+    write_version(merged, target, current + 1)
+    return newest_version(spark, target)
 
 
 def batch_fingerprint(feed: DataFrame) -> str:

@@ -7,7 +7,7 @@ any point from its checkpoint.  Exactly-once results come from two patterns:
 * Spark's file sink, whose commit log makes appended rows visible once;
 * ``foreachBatch`` writers that store each micro-batch under its batch id with
   overwrite, so a batch replayed after a failure replaces its own output
-  instead of adding to it.  Readers take the latest row per key.
+  instead of adding to it.  ``KeyedLog`` reduces these to one row per key.
 
 Aggregates keep exact decimal state and are cast to double when read.
 """
@@ -28,30 +28,32 @@ from starmart.operators.dedup import keep_smallest
 from starmart.plans import star as star_plans
 from starmart.session import staged, table_path
 from starmart.sources import csv_feed
+from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
 
 
 @dataclass(frozen=True)
 class StreamTable:
     """A folder whose Parquet files matching ``pattern`` arrive over time, with their schema."""
 
+    spark: SparkSession
     folder: str
     pattern: str
     schema: T.StructType
 
-    def read(self, spark: SparkSession, files_per_batch: int = 1) -> DataFrame:
+    def read(self, files_per_batch: int = 1) -> DataFrame:
         return (
-            spark.readStream.schema(self.schema)
+            self.spark.readStream.schema(self.schema)
             .option("pathGlobFilter", self.pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(self.folder)
         )
 
 
-def table_stream(folder: str, name: str) -> StreamTable:
+def table_stream(spark: SparkSession, folder: str, name: str) -> StreamTable:
     """The stream of a named table in a folder of tables: ``<folder>/<name>.parquet`` and,
     as more data arrives, ``<folder>/<name>*.parquet``."""
     declared = {"sales_feed": schemas.RAW_SALES, "feed_files": schemas.FEED_FILES, **schemas.STAR_SCHEMAS}
-    return StreamTable(folder, f"{name}*.parquet", declared[name])
+    return StreamTable(spark, folder, f"{name}*.parquet", declared[name])
 
 
 def _run(writer, until_idle: bool = True) -> None:
@@ -75,8 +77,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def ingest_feed(source: StreamTable, raw_table: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Append every arriving feed row, unchanged and typed, to ``raw_table`` exactly once."""
-    spark = SparkSession.getActiveSession()
-    stream = source.read(spark, files_per_batch)
+    stream = source.read(files_per_batch)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", raw_table))
 
 
@@ -88,24 +89,57 @@ def read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
 # ------------------------------------------------------------ running aggregates
 
 
-def _batch_log_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: store the batch's rows under ``batch=<id>``, replacing a replay."""
+MERGE_EVERY = 20  # micro-batches after which a log is reduced to one row per key
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return write
+@dataclass(frozen=True)
+class KeyedLog:
+    """Keyed rows that micro-batches change.
+
+    A batch stores only the rows that it changed, under ``target/changes``.  Every
+    ``MERGE_EVERY`` batches all rows so far are reduced to one per key and stored under
+    ``target/merged``.  Reading takes the newest merged table and the changes after it,
+    so neither a batch nor a read grows with the number of batches.  ``reduce`` picks a
+    key's row and must not depend on how often or in what order rows are reduced.
+    """
+
+    target: str
+    schema: str
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, f"{self.target}/changes", batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            write_version(self.read(batch.sparkSession, batch_id), f"{self.target}/merged", batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """One row per key, from merged tables older than batch ``before`` if it is given."""
+        merged = [n for n in complete_versions(spark, f"{self.target}/merged") if before is None or n < before][-1:]
+        changes = complete_versions(spark, f"{self.target}/changes", *merged)
+        paths = [version_path(f"{self.target}/merged", n) for n in merged]
+        paths += [version_path(f"{self.target}/changes", n) for n in changes]
+        return self.reduce(spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema))
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest version of each key in a batch log (largest batch id wins)."""
+    """The newest version of each key in a log of aggregates (largest batch id wins)."""
     values = [c for c in log.columns if c not in keys and c != "batch"]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v")).select(*keys, *[f"_v.{c}" for c in values], "_v.batch")
+
+
+def aggregate_log(target: str, keys: dict[str, str], with_units: bool) -> KeyedLog:
+    """The log of running aggregates per key; ``keys`` maps key columns to their types."""
+    values = "amount_sum decimal(20,2), sales_count bigint" + (", units bigint" if with_units else "")
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in keys.items()), values, "batch bigint"])
+    return KeyedLog(target, schema, lambda log: latest_per_key(log, list(keys)))
+
+
+MONTH_KEYS = {"year": "int", "month": "int"}
+STORE_DAY_KEYS = {"store_email": "string", "sale_date": "date"}
 
 
 def run_keyed_aggregate(
-    stream: DataFrame, keys: list[Column | str], target: str, checkpoint: str, with_units: bool
+    stream: DataFrame, keys: list[Column | str], log: KeyedLog, checkpoint: str, with_units: bool
 ) -> None:
     """Keep revenue, count (and units) per key up to date: each micro-batch logs the keys it changed."""
     aggs = [
@@ -118,49 +152,43 @@ def run_keyed_aggregate(
     _run(
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_log_writer(target))
+        .foreachBatch(lambda batch, batch_id: log.write(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id))
     )
 
 
 def stream_monthly_sales(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Monthly revenue, count and units over the sales stream; late rows update their month."""
-    spark = SparkSession.getActiveSession()
     d = F.col("sale_date")
-    stream = source.read(spark, files_per_batch).where(d.isNotNull())
+    stream = source.read(files_per_batch).where(d.isNotNull())
     run_keyed_aggregate(
-        stream, [F.year(d).alias("year"), F.month(d).alias("month")], target, checkpoint, with_units=True
+        stream,
+        [F.year(d).alias("year"), F.month(d).alias("month")],
+        aggregate_log(target, MONTH_KEYS, with_units=True),
+        checkpoint,
+        with_units=True,
     )
 
 
 def read_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
-    log = _read_or_empty(spark, target, "year int, month int, amount_sum decimal(20,2), sales_count bigint, units bigint, batch int")
-    cur = latest_per_key(log, ["year", "month"])
-    return cur.select(
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
+    return aggregate_log(target, MONTH_KEYS, with_units=True).read(spark).select(
+        "year",
+        "month",
         F.col("amount_sum").cast("double").alias("total_revenue"),
-        F.col("sales_count").cast("long"),
-        F.col("units").cast("long").alias("total_units_sold"),
+        "sales_count",
+        F.col("units").alias("total_units_sold"),
     )
 
 
 def stream_daily_store_revenue(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Daily revenue and count per stored store email over the sales stream; late rows included."""
-    spark = SparkSession.getActiveSession()
-    stream = source.read(spark, files_per_batch).where(F.col("sale_date").isNotNull())
-    run_keyed_aggregate(stream, ["store_email", "sale_date"], target, checkpoint, with_units=False)
+    stream = source.read(files_per_batch).where(F.col("sale_date").isNotNull())
+    log = aggregate_log(target, STORE_DAY_KEYS, with_units=False)
+    run_keyed_aggregate(stream, list(STORE_DAY_KEYS), log, checkpoint, with_units=False)
 
 
 def read_daily_store_revenue(spark: SparkSession, target: str) -> DataFrame:
-    log = _read_or_empty(
-        spark, target, "store_email string, sale_date date, amount_sum decimal(20,2), sales_count bigint, batch int"
-    )
-    cur = latest_per_key(log, ["store_email", "sale_date"])
-    return cur.select(
-        "store_email",
-        "sale_date",
-        F.col("amount_sum").cast("double").alias("total_revenue"),
-        F.col("sales_count").cast("long"),
+    return aggregate_log(target, STORE_DAY_KEYS, with_units=False).read(spark).select(
+        "store_email", "sale_date", F.col("amount_sum").cast("double").alias("total_revenue"), "sales_count"
     )
 
 
@@ -170,9 +198,8 @@ def stream_late_sales_watermark(
     """Daily store revenue with an event-time watermark: a (store, day) is written once, when the
     watermark passes the day's end, and rows arriving later than ``delay`` behind the newest
     sale are dropped.  State is bounded by the delay instead of growing with history."""
-    spark = SparkSession.getActiveSession()
     stream = (
-        source.read(spark, files_per_batch)
+        source.read(files_per_batch)
         .where(F.col("sale_date").isNotNull())
         .withColumn("event_time", F.col("sale_date").cast("timestamp"))
         .withWatermark("event_time", delay)
@@ -194,8 +221,7 @@ def stream_top_products(
     source: StreamTable, target: str, checkpoint: str, k: int = 10, files_per_batch: int = 1
 ) -> None:
     """A live top-k of (product_name, product_brand) by units, rewritten after every micro-batch."""
-    spark = SparkSession.getActiveSession()
-    units = source.read(spark, files_per_batch).groupBy("product_name", "product_brand").agg(
+    units = source.read(files_per_batch).groupBy("product_name", "product_brand").agg(
         F.sum("sale_quantity").alias("total_units_sold")
     )
 
@@ -207,62 +233,41 @@ def stream_top_products(
         ]
         top = batch.orderBy(*order).limit(k)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        ranked.select("rank", "product_name", "product_brand", F.col("total_units_sold").cast("long")).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/batch={batch_id}")
+        write_version(ranked.select("rank", "product_name", "product_brand", F.col("total_units_sold").cast("long")), target, batch_id)
 
     _run(units.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
 
 
 def read_top_products(spark: SparkSession, target: str) -> DataFrame:
     """The top-k snapshot of the newest micro-batch."""
-    log = _read_or_empty(spark, target, "rank int, product_name string, product_brand string, total_units_sold bigint, batch int")
-    newest = log.agg(F.max("batch")).scalar()
-    return log.where(F.col("batch") == newest).select("rank", "product_name", "product_brand", "total_units_sold")
+    return newest_version(spark, target)
 
 
 # ------------------------------------------------------------ dimension upsert
 
 
-def stream_dim_customer_upsert(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Maintain the customer dimension from the streaming feed.
-
-    Each micro-batch writes a complete new version ``version=<batch id>`` from
-    the previous version and the batch's candidates, keeping per email the row
-    that wins the survivor order (lowest id, then cleaned columns).  Taking a
-    minimum is idempotent, so a replayed batch rewrites the same version.
-    """
-    spark = SparkSession.getActiveSession()
-    cols = list(star_plans.CUSTOMER_COLUMNS)
+def customer_log(target: str) -> KeyedLog:
+    """The log of customers by cleaned email; per email the row stands that wins the survivor
+    order (lowest id, then cleaned columns)."""
+    order = ["_id", *star_plans.CUSTOMER_COLUMNS]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.DIM_CUSTOMER)
+    return KeyedLog(target, f"_id int, {columns}", lambda rows: keep_smallest(rows, ["email"], order, order))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        candidates = star_plans.cleaned_dimension_rows(batch, "dim_customer")
-        previous = _previous_version(spark, target, batch_id)
-        rows = candidates if previous is None else previous.unionByName(candidates)
-        merged = keep_smallest(rows, ["email"], ["_id", *cols], ["_id", *cols])
-        merged.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
 
-    stream = source.read(spark, files_per_batch)
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+def stream_dim_customer_upsert(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Maintain the customer dimension from the streaming feed: each micro-batch adds its own
+    winners, one row per email, and leaves the rest of the dimension untouched."""
+    log = customer_log(target)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        log.write(log.reduce(star_plans.cleaned_dimension_rows(batch, "dim_customer")), batch_id)
 
-def _previous_version(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    versions = _read_or_empty(spark, target, "version int")
-    if "email" not in versions.columns:
-        return None
-    value = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    if value is None:
-        return None
-    return versions.where(F.col("version") == value).drop("version")
+    _run(source.read(files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
 
 def read_dim_customer(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed version of the streamed customer dimension."""
-    versions = _read_or_empty(spark, target, "version int")
-    if "email" not in versions.columns:
-        return spark.createDataFrame([], schemas.DIM_CUSTOMER)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select(*star_plans.CUSTOMER_COLUMNS)
+    """The streamed customer dimension as of the newest micro-batch."""
+    return customer_log(target).read(spark).select(*star_plans.CUSTOMER_COLUMNS)
 
 
 # ------------------------------------------------------------ export files
@@ -279,11 +284,10 @@ def incremental_file_load(
     ``raw/batch=<id>``, rejected files to ``quarantine/batch=<id>``, and every
     processed name to ``ledger/batch=<id>`` with its status and rows loaded.
     """
-    spark = SparkSession.getActiveSession()
     raw, ledger, quarantine = (table_path(root, n) for n in ("raw", "ledger", "quarantine"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        seen = _read_or_empty(spark, ledger, "file_name string, batch int")
+        seen = _read_or_empty(batch.sparkSession, ledger, "file_name string, batch int")
         if "batch" in seen.columns:
             seen = seen.where(F.col("batch") < batch_id).select("file_name")
         else:
@@ -304,7 +308,7 @@ def incremental_file_load(
             F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0).cast("long").alias("rows_loaded"),
         ).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
 
-    stream = source.read(spark, files_per_batch).select("file_name", "body", "_metadata")
+    stream = source.read(files_per_batch).select("file_name", "body", "_metadata")
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
 
 

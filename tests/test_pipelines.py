@@ -79,13 +79,13 @@ def test_partitioned_write_replaces_only_touched_months(spark, star, scratch_dir
 
 def test_dim_customer_merge_idempotent(spark, feed, scratch_dir):
     target = os.path.join(scratch_dir, "dim_customer")
-    read_table(spark, tables("sf0.01"), "dim_customer").write.parquet(target)
+    write_version(read_table(spark, tables("sf0.01"), "dim_customer"), target, 0)
     once = {r.email: r for r in pipelines.dim_customer_merge(target, feed).collect()}
     twice = {r.email: r for r in pipelines.dim_customer_merge(target, feed).collect()}
     assert once == twice
     batch = {r.email: r for r in star_plans.customer_dimension(feed).collect() if r.email is not None}
     got = once
-    stored = spark.read.parquet(target)
+    stored = newest_version(spark, target)
     assert stored.count() == len(got) and stored.where("email IS NULL").count() == 0
     for email, row in batch.items():
         assert got[email] == row
