@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, products, reads, star as star_plans
 from starmart.session import fresh_path, staged
 from starmart.sources import csv_feed
-from starmart.streaming import feed as stream_jobs
 from starmart.sources.tables import Star, read_star, read_table
+from starmart.sources.versions import write_version
+from starmart.streaming import feed as stream_jobs
 
 
 def _star(spark: SparkSession, tables_dir: str) -> Star:
@@ -393,6 +394,13 @@ def stream_daily_store_revenue(spark: SparkSession, tables_dir: str) -> DataFram
     return stream_jobs.read_daily_store_revenue(spark, out)
 
 
+def stream_late_sales_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finalised daily store revenue under a 30-day event-time watermark."""
+    out, cp = _stream_dirs(spark, "watermark_stream")
+    stream_jobs.stream_late_sales_watermark(stream_jobs.table_stream(spark, tables_dir, "fact_sales"), out, cp)
+    return spark.read.parquet(out)
+
+
 def stream_dim_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension maintained from the streaming feed."""
     out, cp = _stream_dirs(spark, "dim_customer_stream")

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
 from starmart.plans import checks, marts, star as star_plans
-from starmart.session import fresh_path, path_exists, run_concurrently, staged, table_path
+from starmart.session import path_exists, run_concurrently, staged, table_path
 from starmart.sources.sinks import counted, stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
+from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
+
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)

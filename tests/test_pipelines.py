@@ -12,6 +12,7 @@ from starmart import schemas
 from starmart.plans import checks, marts, pipelines, star as star_plans
 from starmart.session import table_path
 from starmart.sources.tables import read_star, read_table
+from starmart.sources.versions import newest_version, write_version
 from tests.conftest import tables
 
 

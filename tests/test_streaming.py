@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from starmart.plans import marts, star as star_plans
 from starmart.sources import csv_feed
@@ -34,11 +35,11 @@ def arrive(staged: str, folder: str, name: str, i: int) -> None:
     os.rename(staged, os.path.join(folder, f"{name}-{i:03d}.parquet"))
 
 
-def run_in_two_sessions(scratch, name, parts, start):
+def run_in_two_sessions(spark, scratch, name, parts, start):
     """Deliver the first half of the files, run, deliver the rest, run again from the checkpoint."""
     folder = os.path.join(scratch, "incoming")
     staged = split_table(os.path.join(tables("sf0.01"), f"{name}.parquet"), folder, name, parts)
-    source = streams.table_stream(folder, name)
+    source = streams.table_stream(spark, folder, name)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     half = parts // 2
     for i in range(half):
@@ -57,14 +58,14 @@ def star(spark):
 
 
 def test_monthly_sales_stream_equals_batch(spark, scratch_dir, star):
-    out = run_in_two_sessions(scratch_dir, "fact_sales", 4, streams.stream_monthly_sales)
+    out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 4, streams.stream_monthly_sales)
     got = streams.read_monthly_sales(spark, out).collect()
     want = marts.monthly_sales(star).select("year", "month", "total_revenue", "sales_count", "total_units_sold")
     assert_same_rows(got, want.collect())
 
 
 def test_daily_store_stream_equals_batch(spark, scratch_dir):
-    out = run_in_two_sessions(scratch_dir, "fact_sales", 3, streams.stream_daily_store_revenue)
+    out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 3, streams.stream_daily_store_revenue)
     got = streams.read_daily_store_revenue(spark, out).collect()
     fact = read_table(spark, tables("sf0.01"), "fact_sales").where("sale_date IS NOT NULL")
     want = fact.groupBy("store_email", "sale_date").agg(
@@ -74,7 +75,7 @@ def test_daily_store_stream_equals_batch(spark, scratch_dir):
 
 
 def test_raw_ingest_exactly_once(spark, scratch_dir):
-    out = run_in_two_sessions(scratch_dir, "sales_feed", 4, streams.ingest_feed)
+    out = run_in_two_sessions(spark, scratch_dir, "sales_feed", 4, streams.ingest_feed)
     got = streams.read_raw(spark, out)
     want = read_table(spark, tables("sf0.01"), "sales_feed")
     assert got.count() == want.count()
@@ -82,14 +83,14 @@ def test_raw_ingest_exactly_once(spark, scratch_dir):
 
 
 def test_dim_customer_upsert_equals_batch(spark, scratch_dir):
-    out = run_in_two_sessions(scratch_dir, "sales_feed", 4, streams.stream_dim_customer_upsert)
+    out = run_in_two_sessions(spark, scratch_dir, "sales_feed", 4, streams.stream_dim_customer_upsert)
     got = streams.read_dim_customer(spark, out).collect()
     want = star_plans.customer_dimension(read_table(spark, tables("sf0.01"), "sales_feed")).collect()
     assert_same_rows(got, want)
 
 
 def test_top_products_stream_equals_batch(spark, scratch_dir):
-    out = run_in_two_sessions(scratch_dir, "fact_sales", 4, streams.stream_top_products)
+    out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 4, streams.stream_top_products)
     got = streams.read_top_products(spark, out).orderBy("rank").collect()
     fact = read_table(spark, tables("sf0.01"), "fact_sales")
     want = (
@@ -105,20 +106,18 @@ def test_top_products_stream_equals_batch(spark, scratch_dir):
 
 
 def test_watermark_drops_only_late_days(spark, scratch_dir):
-    out = run_in_two_sessions(
-        scratch_dir, "fact_sales", 4, lambda s, o, c: streams.stream_late_sales_watermark(s, o, c, delay="30 days")
-    )
-    got = spark.read.parquet(out)
-    fact = read_table(spark, tables("sf0.01"), "fact_sales").where("sale_date IS NOT NULL")
-    exact = {
-        (r.store_email, r.sale_date): (r.n)
-        for r in fact.groupBy("store_email", "sale_date").count().withColumnRenamed("count", "n").collect()
-    }
-    rows = got.collect()
-    assert rows, "some days are final"
-    assert len({(r.store_email, r.sale_date) for r in rows}) == len(rows), "each day is written once"
-    for r in rows:
-        assert r.sales_count <= exact[(r.store_email, r.sale_date)]
+    days = [["2021-01-01"] * 3, ["2021-03-01"], ["2021-01-01", "2021-03-01"], ["2021-06-01"]]
+    schema = "store_email string, sale_date date, sale_total_price decimal(12,2)"
+    folder = os.path.join(scratch_dir, "incoming")
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    for batch in days:
+        rows = spark.createDataFrame([("s", d) for d in batch], "store_email string, d string")
+        rows.selectExpr("store_email", "date(d) AS sale_date", "2.5BD AS sale_total_price").coalesce(1).write.mode("append").parquet(folder)
+        source = streams.StreamTable(spark, folder, "*.parquet", T.StructType.fromDDL(schema))
+        streams.stream_late_sales_watermark(source, out, cp, delay="30 days")
+    got = {str(r.sale_date): (r.sales_count, r.total_revenue) for r in spark.read.parquet(out).collect()}
+    # The second sale of 1 March is in time; the fourth of 1 January is not, and 1 June is still open.
+    assert got == {"2021-01-01": (3, 7.5), "2021-03-01": (2, 5.0)}
 
 
 def test_incremental_file_load_skips_known_names(spark, scratch_dir):
@@ -132,7 +131,7 @@ def test_incremental_file_load_skips_known_names(spark, scratch_dir):
     again = pa.table({"file_name": [names[0]], "body": [t.column("body")[1].as_py()]})
     for i, part in enumerate([first, again, t.slice(1, 1)]):
         pq.write_table(part, os.path.join(folder, f"feed_files-{i:03d}.parquet"))
-        streams.incremental_file_load(streams.table_stream(folder, "feed_files"), f"{scratch_dir}/root", f"{scratch_dir}/cp")
+        streams.incremental_file_load(streams.table_stream(spark, folder, "feed_files"), f"{scratch_dir}/root", f"{scratch_dir}/cp")
     ledger = {r.file_name: (r.status, r.rows_loaded) for r in streams.read_file_ledger(spark, f"{scratch_dir}/root").collect()}
     assert ledger == {names[0]: ("loaded", 300), names[1]: ("loaded", 300)}
     loaded = streams.read_loaded_rows(spark, f"{scratch_dir}/root")
