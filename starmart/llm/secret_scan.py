@@ -4,8 +4,9 @@ Known forms are assignments to a secret's name, access key ids and long hex
 strings.  Beyond them, every candidate string is read with a sliding window for
 each character class.  The window's Shannon entropy follows from counts that
 change by one character at a step, so a string of any length takes one pass.
-Windows above the class's bound join into spans.  Strings of the allow-list (plain
-words, identifiers made of words, UUIDs, repeats) are suppressed.
+One window above the class's bound makes the whole run of that class a secret, so
+that none of it stays behind.  Strings of the allow-list (words, numbers and UUIDs,
+also joined by signs) are suppressed.
 """
 
 from __future__ import annotations
@@ -32,15 +33,22 @@ ASSIGNED_CHARS = 8
 
 WINDOW = 20  # characters over which entropy is measured
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-# Character classes with the bits per character from which a window counts; 20 random characters
-# have about 3.5 bits as hex and 4.1 as base64, prose written together has under 3.6.
-CLASSES = ((re.compile(r"[0-9a-f]{20,}"), 3.0), (re.compile(r"[A-Z2-7]{20,}"), 3.7), (re.compile(r"[A-Za-z0-9+/]{20,}"), 3.9))
-# Strings that are no secrets whatever their entropy.
-ALLOWED = re.compile(
-    r"[A-Za-z]?[a-z]+"  # a word
-    r"|[A-Za-z]+([_/=-]+[A-Za-z]+)*[_/=-]*"  # words joined by signs
-    r"|[0-9+/_=-]+"  # numbers, dates, rules
-    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # a UUID
+# Character classes with the bits per character from which a window counts.  Of windows of random
+# characters of the class, 1 in 200 or fewer have less.
+CLASSES = (
+    (re.compile(r"[0-9a-f]{20,}"), 2.8),
+    (re.compile(r"[0-9A-F]{20,}"), 2.8),
+    (re.compile(r"[A-Z2-7]{20,}"), 3.2),
+    (re.compile(r"[a-z0-9]{20,}"), 3.2),
+    (re.compile(r"[A-Za-z0-9+/]{20,}"), 3.5),
+    (re.compile(r"[A-Za-z0-9_-]{20,}"), 3.5),
+)
+# Strings that are no secrets whatever their entropy are made of these, joined by signs.
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
+SIGNS = re.compile(r"[+/_=-]+")
+PLAIN = re.compile(
+    r"[0-9]*"  # a number
+    r"|[a-z]*([A-Z]{1,15}[a-z]{2,})*[A-Z]{0,15}[0-9]{0,4}"  # words written together, perhaps with a number
 )
 
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
@@ -70,6 +78,11 @@ def dense_spans(string: str, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def is_plain(string: str) -> bool:
+    """Whether the string is made of words, numbers and UUIDs only."""
+    return all(PLAIN.fullmatch(part) for part in SIGNS.split(UUID.sub("", string)))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters, exclusive) of each secret, by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
@@ -77,19 +90,21 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(candidate[0]):
+        if is_plain(candidate[0]):
             continue
-        spans = set()
-        for chars, bits in CLASSES:
-            for run in chars.finditer(candidate[0]):
-                offset = candidate.start() + run.start()
-                if not ALLOWED.fullmatch(run[0]):
-                    spans.update((offset + a, offset + b) for a, b in dense_spans(run[0], bits))
-        end = -1
-        for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
-            if b > end and not any(start <= a and b <= stop for _, start, stop in known):
-                found.append(("entropy", a, b))
-            end = max(end, b)
+        runs = [
+            (candidate.start() + run.start(), candidate.start() + run.end())
+            for chars, bits in CLASSES
+            for run in chars.finditer(candidate[0])
+            if not is_plain(run[0]) and dense_spans(run[0], bits)
+        ]
+        joined: list[tuple[int, int]] = []
+        for a, b in sorted(runs):
+            if joined and a < joined[-1][1]:
+                joined[-1] = (joined[-1][0], max(b, joined[-1][1]))
+            else:
+                joined.append((a, b))
+        found += [("entropy", a, b) for a, b in joined if not any(start <= a and b <= stop for _, start, stop in known)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
