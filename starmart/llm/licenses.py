@@ -5,10 +5,16 @@ Phrases are looked up as consecutive words.  Notices are searched with up to
 a notice with that many edits still holds one piece unchanged (the pigeonhole
 principle), so exact occurrences of the pieces give every candidate place, and
 only there does the ``regex`` library's bounded-error matching run.
+
+Notices often stand in code comments, wrapped over several lines.  They are searched
+in a copy of the text in which a line break, with the indent and comment marks
+around it, is one space; their places are then traced back to the text itself.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +45,14 @@ NOTICES = {
 }
 EDITS = 2
 
+# What parts two words of a notice besides one space: line breaks with the marks that close a line and
+# those that open the next ones, and other white space.
+_CLOSING = r"\t\x20\xa0*#|/\\;%!-"
+GAP = re.compile(
+    rf"(?<![{_CLOSING}])[{_CLOSING}]*[\r\n](?:[\W_]|(?<=[\r\n])(?:dnl|rem)(?=\s))*"
+    r"|\s{2,}|[^\S\x20]"
+)
+
 _NOTICE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("similarity", pa.float64())])
 
 
@@ -54,8 +68,9 @@ _SEARCHES = [
 ]
 
 
-def find_notices(text: str) -> list[tuple[int, int, str, float]]:
+def find_notices(wrapped: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and similarity (0 to 1) of every notice in a text with A-Z lower-cased."""
+    text = GAP.sub(" ", wrapped)
     found = []
     for notice, label, pieces, pattern in _SEARCHES:
         places = set()
@@ -76,7 +91,19 @@ def find_notices(text: str) -> list[tuple[int, int, str, float]]:
     for notice in sorted(found, key=lambda n: (-n[3], n[0] - n[1], n)):
         if all(notice[1] <= other[0] or other[1] <= notice[0] for other in kept):
             kept.append(notice)
-    return sorted(kept)
+    if not kept:
+        return []
+    # Where the text goes on after each gap, in the copy and in the text itself.
+    copied, original = [0], [0]
+    for gap in GAP.finditer(wrapped):
+        copied.append(copied[-1] + gap.start() - original[-1] + 1)
+        original.append(gap.end())
+
+    def traced(at: int) -> int:
+        k = bisect_right(copied, at) - 1
+        return original[k] + at - copied[k]
+
+    return sorted((traced(start), traced(end - 1) + 1, label, alike) for start, end, label, alike in kept)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
