@@ -3,11 +3,13 @@
 Each paragraph earns points for its length and its commas and passes them to the
 elements around it: all to its parent, half to the next, a third to the one after.
 A container's score is discounted by its link density, the share of its text that
-lies in links.  The best container holds the article, together with those of its
-siblings that score nearly as well or read like paragraphs.
+lies in links.  The best container holds the article; if it lies in an article or
+main element, all of that element does.  Siblings that score nearly as well or read
+like paragraphs are taken too.
 
-Elements that are never part of an article (menus, forms, scripts and the like, by
-element name, role, class or id) are left out before scoring.
+Elements that are never part of an article (menus, forms, scripts and the like) are
+left out before scoring: by element name, or by role, class or id unless they hold
+most of the page's paragraph text.
 """
 
 from __future__ import annotations
@@ -48,29 +50,58 @@ CLOSED_BY = {
     "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option", "optgroup"]),
 }
-# Words in a class, id or role that mark what surrounds an article.
+# Names in a class, id or role that mark what surrounds an article, perhaps with its place before and its
+# kind of box after it.  Only whole names count: "has-sidebar" and "widget-text-editor" say something else.
+_PLACE = r"(?:site|page|main|post|article|entry|blog|left|right|top|bottom|primary|secondary|global)[_-]+"
+_BOX = (
+    r"[_-]+(?:area|articles|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|"
+    r"posts?|primary|right|secondary|section|slot|thread|top|unit|widget|wrap|wrapper|\d+)"
+)
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
-    r"footer|masthead|menu|modal|nav\w*|newsletter|notices?|outbrain|popup|promo\w*|related|repl(?:y|ies)|respond|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
+    rf"(?<!\S)(?:{_PLACE})?(?:ads?|advert[a-z]*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|"
+    r"footer|masthead|menu|modal|nav[a-z]*|newsletter|notices?|outbrain|popup|promo[a-z]*|related|"
+    rf"search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|taboola|toolbar|widget)\d*(?:{_BOX})*(?!\S)",
     re.IGNORECASE,
 )
+# The same for what readers wrote, which may well be longer than the article.
+DISCUSSION = re.compile(
+    rf"(?<!\S)(?:{_PLACE})?(?:comments?|disqus|repl(?:y|ies)|respond)\d*(?:{_BOX})*(?!\S)", re.IGNORECASE
+)
 ARTICLE_POINTS = 25  # what an article or main element earns by its name
 SIBLING_SHARE = 0.2  # of the best score, from which a sibling belongs to the article
 
 
 class _Element:
-    __slots__ = ("name", "parent", "out", "link", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "out", "link", "points", "chars", "link_chars", "around", "read_chars")
 
     def __init__(self, name: str, parent: _Element | None, out: bool, link: bool):
         self.name, self.parent, self.out, self.link = name, parent, out, link
         self.points = float(ARTICLE_POINTS if name in ("article", "main") else 0)
         self.chars = self.link_chars = 0
+        self.around: re.Pattern | None = None  # which names mark it as no part of an article
+        self.read_chars = 0  # characters of paragraph text
 
     @property
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
+    def with_parents(self) -> Iterator[_Element]:
+        up: _Element | None = self
+        while up:
+            yield up
+            up = up.parent
+
+    def earn(self, text: str, linked: int) -> None:
+        """Pass the points of a block that this element holds to the elements around it."""
+        for up in self.with_parents():
+            up.chars += len(text)
+            up.link_chars += linked
+        points = min(len(text) / 100, 3) + text.count(",") + text.count("，") + (len(text) >= 25)
+        # A paragraph scores for what is around it, other text for the element that holds it.
+        first = self.parent if self.name in ("p", "pre", "li", "td", "h1", "h2", "h3") and self.parent else self
+        for share, up in zip((1, 2, 3), first.with_parents()):
+            up.points += points / share
+
 
 class _Page(HTMLParser):
     """Reads a page into blocks of text, each with the element that holds it."""
@@ -79,7 +110,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, False, False)
         self.depth = {"": 1}  # open elements by name
-        self.blocks: list[tuple[_Element, str]] = []
+        self.blocks: list[tuple[_Element, str, int]] = []  # with the characters in links
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -89,19 +120,11 @@ class _Page(HTMLParser):
             holder = self.at
             while holder.name in INLINE:
                 holder = holder.parent
-            self.blocks.append((holder, text))
-            up, linked = holder, min(self.linked, len(text))
-            while up:
-                up.chars += len(text)
-                up.link_chars += linked
-                up = up.parent
-            points = min(len(text) / 100, 3) + text.count(",") + text.count("，") + (len(text) >= 25)
-            # A paragraph scores for what is around it, other text for the element that holds it.
-            up = holder.parent if holder.name in ("p", "pre", "li", "td", "h1", "h2", "h3") and holder.parent else holder
-            for share in (1, 2, 3):
-                if up:
-                    up.points += points / share
-                    up = up.parent
+            linked = min(self.linked, len(text))
+            self.blocks.append((holder, text, linked))
+            if len(text) >= 25:
+                for up in holder.with_parents():
+                    up.read_chars += len(text) - linked
         self.pieces, self.linked = [], 0
 
     def leave(self, element: str) -> None:
@@ -129,11 +152,14 @@ class _Page(HTMLParser):
                     self.leave(open_name)
         if name in VOID:
             return
-        out = self.at.out or name in SKIPPED or (
-            name not in ("html", "body", "article", "main")
-            and any(key in ("class", "id", "role") and value and AROUND.search(value) for key, value in attrs)
-        ) or any(key == "hidden" for key, _ in attrs)
-        self.at = _Element(name, self.at, out, self.at.link or name == "a")
+        around = None
+        if name not in ("html", "body", "article", "main"):
+            named = [value for key, value in attrs if key in ("class", "id", "role") and value]
+            around = next((names for names in (DISCUSSION, AROUND) if any(map(names.search, named))), None)
+        out = self.at.out or name in SKIPPED or any(key == "hidden" for key, _ in attrs)
+        # What flows within a block cannot be judged by the text it holds.
+        self.at = _Element(name, self.at, out or bool(around and name in INLINE), self.at.link or name == "a")
+        self.at.around = around
         self.depth[name] = self.depth.get(name, 0) + 1
 
     def handle_startendtag(self, name: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,32 +178,42 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _surrounds(element: _Element, page_chars: int) -> bool:
+    """Whether the element's names mark it as no part of an article, and its share of the paragraph text agrees."""
+    if element.around is DISCUSSION:
+        return element.read_chars < page_chars or not page_chars
+    return element.around is AROUND and 2 * element.read_chars <= page_chars
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, white space collapsed, joined by one space."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    read = page.root.read_chars
+    blocks = [b for b in page.blocks if not any(_surrounds(e, read) for e in b[0].with_parents())]
+    if not blocks:
         return ""
     scored: dict[int, _Element] = {}
-    for holder, _ in page.blocks:
-        while holder and id(holder) not in scored:
-            scored[id(holder)] = holder
-            holder = holder.parent
+    for holder, text, linked in blocks:
+        holder.earn(text, linked)
+        scored.update((id(e), e) for e in holder.with_parents())
     best = max(scored.values(), key=lambda e: e.score)
+    least = max(10, SIBLING_SHARE * best.score)
+    # The outermost article around the best container, or else the main element.
+    outwards = [*best.with_parents()]
+    best = next((e for name in ("article", "main") for e in reversed(outwards) if e.name == name), best)
     kept = {id(best)}
     for element in scored.values():
         if element is not best and element.parent is best.parent and best.parent:
             density = element.link_chars / element.chars
             reads = element.name == "p" and density < 0.25 and element.chars >= 80
-            if reads or element.score >= max(10, SIBLING_SHARE * best.score):
+            if reads or element.score >= least:
                 kept.add(id(element))
     out = []
-    for holder, text in page.blocks:
-        while holder and id(holder) not in kept:
-            holder = holder.parent
-        if holder:
+    for holder, text, _ in blocks:
+        if any(id(e) in kept for e in holder.with_parents()):
             out.append(text)
     return " ".join(out)
 
