@@ -1,30 +1,35 @@
 """Toxicity by a chain of linear models.
 
 The categories are predicted one after the other.  Each model is a logistic
-regression over the beginnings of words and over the probabilities of the
+regression over the words of a text, their beginnings, and the probabilities of the
 categories before it.  While fitting, those probabilities come from models that
 have not seen the document (out-of-fold predictions), so that a later model learns
 to trust an earlier one only as far as it is right on new texts.
 
-Beginnings of words stand for words, because inflected and compound forms of an
-insult share them.  The models are fitted on the driver to at most ``SAMPLE``
+Beginnings of words count besides whole words, because inflected and compound forms
+of an insult share them.  Scripts that put no spaces between words, such as Chinese or
+Thai, give overlapping pairs and triples of characters instead.  The models are fitted on the driver to at most ``SAMPLE``
 labelled documents and are then applied to every text where it lies.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import LETTERS_DIGITS, hash_words, keep_texts, text_slices
+from starmart.llm.words import keep_texts, mix, text_slices
 
 SAMPLE = 8_000  # labelled documents that the models are fitted to, at most
-BEGINNINGS = (4, 6)  # bytes of a word that make a feature
+BEGINNINGS = (4, 6)  # characters of a word that make a feature
+PIECE_CHARS = 1 << 19  # characters worked on at once
 FEATURES = 256  # features of a model: those that tell its category best
 LEAST_TEXTS = 5  # sampled documents that must hold a feature
 FOLDS = 5
@@ -32,13 +37,67 @@ RIDGE = 0.3
 CLEAN_COST = 2  # losing a clean text counts as much as missing this many
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text indexes and features of all words, in order of the texts for each length of beginning."""
-    rows, features = [], []
+# Thai to Tibetan, Myanmar, Khmer, kana, and Chinese characters: no spaces between words.
+UNSPACED = (
+    *((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF)),
+    *((0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)),
+)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Character -> 0 between words, 1 in a word, 2 in a script without spaces."""
+    kinds = np.zeros(0x110000, np.uint8)
+    kinds[:0x323B0] = [unicodedata.category(chr(c))[0] in "LMN" for c in range(0x323B0)]
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+def _piece_features(chars: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of the features of some characters."""
+    starts = np.flatnonzero((kinds != 0) & (kinds != np.append(0, kinds[:-1])))
+    ends = np.flatnonzero((kinds != 0) & (kinds != np.append(kinds[1:], 0))) + 1
+    place = np.zeros(len(chars), np.uint64)  # of each character in its word
+    inside = kinds != 0
+    place[inside] = np.flatnonzero(inside) - np.repeat(starts, ends - starts)
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(mix(chars | place << np.uint64(21)), out=sums[1:])
+    yield starts, mix(~(sums[ends] - sums[starts]))
+    spaced = kinds[starts] == 1
+    starts, ends = starts[spaced], ends[spaced]
     for size in BEGINNINGS:
-        words = hash_words(texts, LETTERS_DIGITS, size)
-        rows.append(np.repeat(np.arange(len(texts)), words.counts))
-        features.append((words.hashes >> np.uint64(32)).astype(np.uint32))
+        yield starts, mix(sums[np.minimum(starts + size, ends)] - sums[starts])
+    unspaced = kinds == 2
+    for size in (2, 3):
+        at = np.flatnonzero(unspaced)
+        at = at[at + size <= len(chars)]
+        for k in range(1, size):
+            at = at[unspaced[at + k]]
+        joined = np.zeros(len(at), np.uint64)
+        for k in range(size):
+            joined = joined << np.uint64(21) | chars[at + k]
+        yield at, mix(joined)
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text indexes and features: words, their beginnings, and groups of characters of scripts without spaces."""
+    lower = pc.utf8_lower(texts.fill_null("")).to_pylist()
+    chars = np.frombuffer("".join(f"{t}\n" for t in lower).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum([len(t) + 1 for t in lower])
+    rows, features = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    at = 0
+    while at < len(chars):
+        # A piece ends between two words; one that holds no such place grows until it does.
+        size = PIECE_CHARS
+        while not len(gaps := np.flatnonzero(_kinds()[chars[at : at + size]] == 0)):
+            size *= 2
+        stop = at + int(gaps[-1]) + 1
+        piece = chars[at:stop]
+        for places, hashes in _piece_features(piece.astype(np.uint64), _kinds()[piece]):
+            rows.append(np.searchsorted(ends, places + at, "right"))
+            features.append((hashes >> np.uint64(32)).astype(np.uint32))
+        at = stop
     return np.concatenate(rows), np.concatenate(features)
 
 
