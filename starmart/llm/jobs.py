@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, licenses, main_text, mixing, near_duplicates, secret_scan, toxicity, vector_links, warc
+from starmart.llm import decontamination, licenses, main_text, mixing, near_duplicates, quality_rules, secret_scan, toxicity, vector_links, warc, whitening
 from starmart.session import fresh_path
 from starmart.sources.tables import read_table
 
@@ -91,3 +91,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each category, and whether the text counts as toxic, for every document."""
     docs = read_table(spark, tables_dir, "documents")
     return toxicity.toxicity_scores(docs, toxicity_chain(spark, docs, tables_dir), CATEGORIES)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetitions, and the quality verdict, for every document."""
+    judged = quality_rules.quality_rules(read_table(spark, tables_dir, "documents"))
+    return judged.withColumnRenamed("few_or_repeated", "base_failed").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_bytes"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading principal components of every embedding, without correlation and of variance one."""
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
