@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, products, reads, star as star_plans
+from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, products, reads, recommendations, star as star_plans
 from starmart.session import fresh_path, staged
 from starmart.sources import csv_feed
 from starmart.sources.tables import Star, read_star, read_table
@@ -478,3 +478,8 @@ def product_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days each product's stock lasts at its recent rate of sale."""
     return products.product_stock_cover(_feed(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products whose buyers overlap most with each product's own."""
+    return recommendations.product_recommendations(read_table(spark, tables_dir, "fact_sales"))

@@ -36,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """Names of the files and folders that a glob pattern finds, and whether each is a folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return [(f.getPath().getName(), f.isDirectory()) for f in found or []]
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the scratch folder for one run of a job step."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

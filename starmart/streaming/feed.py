@@ -26,8 +26,9 @@ from starmart import schemas
 from starmart.functions.money import SUM_TYPE
 from starmart.operators.dedup import keep_smallest
 from starmart.plans import star as star_plans
-from starmart.session import staged, table_path
+from starmart.session import matching_paths, staged, table_path
 from starmart.sources import csv_feed
+from starmart.sources.tables import DECLARED, table_location
 from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
 
 
@@ -41,6 +42,9 @@ class StreamTable:
     schema: T.StructType
 
     def read(self, files_per_batch: int = 1) -> DataFrame:
+        """The stream; an error if no file has arrived yet, since a misspelt folder would look the same."""
+        if not matching_paths(self.spark, f"{self.folder.rstrip('/')}/{self.pattern}"):
+            raise FileNotFoundError(f"no {self.pattern} in {self.folder}")
         return (
             self.spark.readStream.schema(self.schema)
             .option("pathGlobFilter", self.pattern)
@@ -50,10 +54,14 @@ class StreamTable:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> StreamTable:
-    """The stream of a named table in a folder of tables: ``<folder>/<name>.parquet`` and,
-    as more data arrives, ``<folder>/<name>*.parquet``."""
-    declared = {"sales_feed": schemas.RAW_SALES, "feed_files": schemas.FEED_FILES, **schemas.STAR_SCHEMAS}
-    return StreamTable(spark, folder, f"{name}*.parquet", declared[name])
+    """The stream of a named table in a folder of tables.
+
+    If ``<folder>/<name>.parquet`` is a folder, as Spark writes it, its part files are the
+    stream.  Otherwise it is that file and, as more data arrives, ``<folder>/<name>*.parquet``."""
+    location = table_location(folder, name)
+    if (f"{name}.parquet", True) in matching_paths(spark, location):
+        return StreamTable(spark, location, "*.parquet", DECLARED[name])
+    return StreamTable(spark, folder, f"{name}*.parquet", DECLARED[name])
 
 
 def _run(writer, until_idle: bool = True) -> None:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
+from starmart import jobs
 from starmart.plans import marts, star as star_plans
 from starmart.sources import csv_feed
 from starmart.sources.tables import read_star, read_table
@@ -57,6 +58,31 @@ def star(spark):
     return read_star(spark, tables("sf0.01"))
 
 
+STREAMS = {
+    "feed_stream_ingest": "sales_feed",
+    "stream_monthly_sales": "fact_sales",
+    "stream_daily_store_revenue": "fact_sales",
+    "stream_late_sales_watermark": "fact_sales",
+    "stream_dim_customer_upsert": "sales_feed",
+    "stream_top_products": "fact_sales",
+    "feed_incremental_load": "feed_files",
+}
+
+
+@pytest.mark.parametrize("job", sorted(STREAMS))
+def test_table_folders_stream_like_files(spark, scratch_dir, job):
+    table = STREAMS[job]
+    spark.read.parquet(f"{tables('sf0.001')}/{table}.parquet").coalesce(1).write.parquet(f"{scratch_dir}/{table}.parquet")
+    from_folder, from_file = getattr(jobs, job)(spark, scratch_dir), getattr(jobs, job)(spark, tables("sf0.001"))
+    assert from_folder.count() > 0
+    assert_same_rows(from_folder.collect(), from_file.collect())
+
+
+def test_missing_table_is_an_error(spark, scratch_dir):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_monthly_sales(spark, scratch_dir)
+
+
 def test_monthly_sales_stream_equals_batch(spark, scratch_dir, star):
     out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 4, streams.stream_monthly_sales)
     got = streams.read_monthly_sales(spark, out).collect()
