@@ -35,12 +35,14 @@ def keep_smallest(
     keys: Sequence[str],
     order: Sequence[str],
     output: Sequence[str] | None = None,
+    rows_as: str | None = None,
 ) -> DataFrame:
     """Keep, per key, the row that is smallest by ``order`` (ascending, NULLs last).
 
     ``output`` lists the columns to return, in order (default: the frame's
     columns).  Columns that are neither keys nor in ``order`` are carried
-    along from the surviving row.
+    along from the surviving row.  ``rows_as`` names a column for the number of rows
+    that each survivor stands for.
     """
     output = list(output or df.columns)
     order = list(order)
@@ -48,7 +50,8 @@ def keep_smallest(
     fields = [order_struct(order).alias("o")]
     if carried:
         fields.append(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]).alias("r"))
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    counts = [F.count(F.lit(1)).alias(rows_as)] if rows_as else []
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"), *counts)
     cols = []
     for c in output:
         if c in keys:
@@ -57,7 +60,7 @@ def keep_smallest(
             cols.append(F.col(f"_best.o.k{order.index(c)}.v").alias(c))
         else:
             cols.append(F.col(f"_best.r.c{carried.index(c)}").alias(c))
-    return best.select(*cols)
+    return best.select(*cols, *([rows_as] if rows_as else []))
 
 
 def cut_to_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
 from starmart.plans import checks, marts, star as star_plans
 from starmart.session import path_exists, run_concurrently, staged, table_path
-from starmart.sources.sinks import counted, stored_in_key_order, write_counted, write_partitioned, write_sorted
+from starmart.sources.sinks import stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
 from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
 
@@ -30,18 +30,21 @@ def write_star(raw: DataFrame, target: str, mode: str = "overwrite") -> list[tup
     """Build the star from a raw feed frame and write its six tables under ``target``.
 
     The tables use nearly separate columns of the feed, so each is built from its own
-    pruned scan.  Returns (table_name, rows_read, rows_written) per table, both
-    counted by observations during the writes.
+    pruned scan.  Returns (table_name, rows_read, rows_written) per table, both counted
+    during the writes.  A dimension's rows carry the number of feed rows they stand for
+    through the shuffle, so map tasks that run again after a lost executor count once.
     """
 
     def publish(name: str):
         def run() -> tuple[str, int, int]:
-            fact = name == "fact_sales"
-            # Both give one row per feed row, so counting them counts the rows read.
-            rows = star_plans.sales_fact(raw) if fact else star_plans.cleaned_dimension_rows(raw, name)
-            rows, seen = counted(rows, f"read:{name}")
-            table = rows if fact else star_plans.survivors(rows, name)
-            written = write_counted(table, table_path(target, name), mode)
+            path = table_path(target, name)
+            if name == "fact_sales":  # one row per feed row
+                written = write_counted(star_plans.sales_fact(raw), path, mode)
+                return name, written, written
+            table = star_plans.survivors(star_plans.cleaned_dimension_rows(raw, name), name, rows_as="_rows")
+            seen = Observation(f"read:{name}")
+            table = table.observe(seen, F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).drop("_rows")
+            written = write_counted(table, path, mode)
             return name, int(seen.get["rows"]), written
 
         return run

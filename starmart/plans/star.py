@@ -106,10 +106,11 @@ def build_dimension(raw: DataFrame, name: str) -> DataFrame:
     return survivors(cleaned_dimension_rows(raw, name), name)
 
 
-def survivors(rows: DataFrame, name: str) -> DataFrame:
-    """The surviving row of each natural key among a dimension's cleaned rows."""
+def survivors(rows: DataFrame, name: str, rows_as: str | None = None) -> DataFrame:
+    """The surviving row of each natural key among a dimension's cleaned rows; ``rows_as`` names a
+    column for the number of rows it stands for."""
     cols = list(DIMENSIONS[name])
-    return keep_smallest(rows, schemas.DIM_KEYS[name], ["_id", *cols], cols)
+    return keep_smallest(rows, schemas.DIM_KEYS[name], ["_id", *cols], cols, rows_as)
 
 
 def customer_dimension(raw: DataFrame) -> DataFrame:

@@ -36,14 +36,18 @@ QUOTED_CHUNK = r'"[^"]*+"'
 
 # Every field read as text first; types are checked before they are applied.
 TEXT_SCHEMA = ", ".join(f"`{n}` string" for n in schemas.RAW_NAMES)
-CSV_OPTIONS = {"escape": '"', "nullValue": "\u0001", "mode": "PERMISSIVE"}
+# Marks an unquoted empty field.  The parser sees every one in the data doubled, so that no field can equal it.
+NULL_MARK = "\u0001"
+CSV_OPTIONS = {"escape": '"', "nullValue": NULL_MARK, "mode": "PERMISSIVE"}
 
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def decimal_pattern(precision: int, scale: int) -> str:
-    """Valid text of a decimal(precision, scale): sign, up to p-s digits, optional point and up to s digits."""
-    return rf"^[+-]?[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}})?\z"
+    """Valid text of a decimal(precision, scale): sign, up to p-s digits, optional point and up to s digits.
+
+    One side of the point may be empty (``.50``, ``5.``), not both."""
+    return rf"^[+-]?(?=\.?[0-9])[0-9]{{0,{precision - scale}}}(\.[0-9]{{0,{scale}}})?\z"
 
 
 def _field_ok(value: Column, dtype: T.DataType) -> Column:
@@ -96,7 +100,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.transform(
             data,
             lambda r: F.struct(
-                r.alias("text"), field_count(r).alias("n"), F.from_csv(r, TEXT_SCHEMA, CSV_OPTIONS).alias("f")
+                r.alias("text"), field_count(r).alias("n"), F.from_csv(F.replace(r, F.lit(NULL_MARK), F.lit(2 * NULL_MARK)), TEXT_SCHEMA, CSV_OPTIONS).alias("f")
             ),
         ),
     ).withColumn("records", F.transform("records", lambda rec: rec.withField("problem", record_problem(rec))))
@@ -117,7 +121,11 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def typed_fields(rec: Column) -> list[Column]:
     """The 50 raw columns of a record struct, cast to their declared types."""
-    return [rec["f"][n].cast(t).alias(n) for n, t in schemas.RAW_COLUMNS]
+    def value(name: str, kind: T.DataType) -> Column:
+        text = rec["f"][name]
+        return F.replace(text, F.lit(2 * NULL_MARK), F.lit(NULL_MARK)) if isinstance(kind, T.StringType) else text.cast(kind)
+
+    return [value(n, t).alias(n) for n, t in schemas.RAW_COLUMNS]
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -96,6 +96,7 @@ def crafted(spark):
                    product_description='"two\nlines, \\ backslash"', customer_last_name='""',
                    sale_total_price="12.50", product_rating="4.5"),
             record(id="2", sale_quantity="-1", product_price="+3", sale_total_price="0.5"),
+            record(id="3", customer_first_name="\u0001", customer_last_name='"\u0001\u0001"', product_price=".50", sale_total_price="-5."),
         ]
     ) + "\r\n"
     bad_amount = "\n".join([header(), record(id="1"), record(id="2", sale_total_price="12.5O")])
@@ -109,6 +110,7 @@ def crafted(spark):
         ("bad_width.csv", bad_width),
         ("quoted_empty.csv", quoted_empty_number),
         ("digits.csv", too_many_digits),
+        ("lone_point.csv", "\n".join([header(), record(id="1", sale_total_price="-.")])),
         ("newline.csv", "\n".join([header(), record(id='"12\n"')])),
         ("twice.csv", "\n".join([header(), record(id="1")])),
         ("twice.csv", "\n".join([header(), record(id="2")])),
@@ -119,7 +121,8 @@ def crafted(spark):
 def test_crafted_files_status(crafted):
     parsed = csv_feed.parse_files(crafted)
     status = {r.file_name: (r.records, r.bad_records, r.status) for r in csv_feed.file_validation(parsed).collect()}
-    assert status["good.csv"] == (2, 0, "loaded")
+    assert status["good.csv"] == (3, 0, "loaded")
+    assert status["lone_point.csv"] == (1, 1, "rejected")
     assert status["bad_amount.csv"] == (2, 1, "rejected")
     assert status["bad_width.csv"] == (2, 1, "rejected")
     assert status["quoted_empty.csv"] == (1, 1, "rejected")
@@ -131,8 +134,7 @@ def test_crafted_files_status(crafted):
 def test_crafted_values(crafted):
     rows = csv_feed.csv_ingest(crafted).orderBy("record_number").collect()
     assert {r.file_name for r in rows} == {"good.csv"}
-    assert len(rows) == 2
-    first, second = rows
+    first, second, third = rows
     assert first.customer_first_name == ' Ann, "A"'
     assert first.customer_last_name == ""
     assert first.customer_email is None
@@ -142,6 +144,8 @@ def test_crafted_values(crafted):
     assert first.product_rating == Decimal("4.5")
     assert second.sale_quantity == -1
     assert second.product_price == Decimal("3.00")
+    assert (third.customer_first_name, third.customer_last_name) == ("\u0001", "\u0001\u0001")
+    assert (third.product_price, third.sale_total_price) == (Decimal("0.50"), Decimal("-5.00"))
     good_body = crafted.where("file_name = 'good.csv'").first().body
     assert [typed(f) for f in reference_parse(good_body)] == [list(r)[2:] for r in rows]
 
@@ -151,7 +155,7 @@ def test_quarantine_holds_rejected_files(spark, crafted, scratch_dir):
     target = f"{scratch_dir}/quarantine"
     csv_feed.write_quarantine(parsed, target)
     stored = {r.file_name: r.reason for r in spark.read.parquet(target).collect()}
-    assert set(stored) == {"bad_amount.csv", "bad_width.csv", "quoted_empty.csv", "digits.csv", "newline.csv", "twice.csv"}
+    assert set(stored) == {"bad_amount.csv", "bad_width.csv", "quoted_empty.csv", "digits.csv", "lone_point.csv", "newline.csv", "twice.csv"}
     assert stored["twice.csv"] == "name delivered with different bodies"
 
 
