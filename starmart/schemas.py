@@ -80,6 +80,17 @@ def _struct(cols: list[tuple[str, T.DataType]]) -> T.StructType:
 
 S = T.StringType()
 
+# Sales with the day on which they arrived.
+SALE_ARRIVALS = _struct(
+    [
+        ("arrival_date", T.DateType()),
+        ("sale_date", T.DateType()),
+        ("store_email", S),
+        ("sale_quantity", T.IntegerType()),
+        ("sale_total_price", T.DecimalType(10, 2)),
+    ]
+)
+
 FACT_SALES = _struct(
     [
         ("sale_date", T.DateType()),

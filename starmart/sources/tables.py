@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.operators.dedup import cut_to_key
 
-DECLARED = {"sales_feed": schemas.RAW_SALES, "feed_files": schemas.FEED_FILES, **schemas.STAR_SCHEMAS}
+DECLARED = {"sales_feed": schemas.RAW_SALES, "feed_files": schemas.FEED_FILES, "sale_arrivals": schemas.SALE_ARRIVALS, **schemas.STAR_SCHEMAS}
 
 
 def table_location(tables_dir: str, name: str) -> str:

@@ -41,16 +41,14 @@ class StreamTable:
     pattern: str
     schema: T.StructType
 
-    def read(self, files_per_batch: int = 1) -> DataFrame:
-        """The stream; an error if no file has arrived yet, since a misspelt folder would look the same."""
+    def read(self, files_per_batch: int | None = 1) -> DataFrame:
+        """The stream, all new files in one batch if no number is given; an error if no file has arrived yet, since a misspelt folder would look the same."""
         if not matching_paths(self.spark, f"{self.folder.rstrip('/')}/{self.pattern}"):
             raise FileNotFoundError(f"no {self.pattern} in {self.folder}")
-        return (
-            self.spark.readStream.schema(self.schema)
-            .option("pathGlobFilter", self.pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(self.folder)
-        )
+        stream = self.spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
+        if files_per_batch:
+            stream = stream.option("maxFilesPerTrigger", files_per_batch)
+        return stream.parquet(self.folder)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> StreamTable:
