@@ -75,6 +75,11 @@ def all_fact_states(fact: DataFrame) -> DataFrame:
     )
 
 
+def added_states(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The states of two sets of facts together, from the states of each."""
+    return one.unionByName(other).groupBy(*_STATE_COLUMNS, "_gid").agg(F.sum("units").alias("units"), *rollup_state())
+
+
 def share_fact_states(star: Star) -> DataFrame:
     """Compute all fact states once, staged in the scratch folder, for the reports built from ``star``."""
     star.memo["fact_states"] = staged(all_fact_states(star.fact_sales), "fact-states")
@@ -234,8 +239,8 @@ def _rank_from_lowest(ranked: DataFrame) -> DataFrame:
 
 def report_quality(star: Star) -> DataFrame:
     """The quality mart: sales, rating, the global correlation and three ranks."""
-    rated = rated_product_sales(star)
-    corr = rating_sales_correlation(star).scalar()
+    rated = staged(rated_product_sales(star), "rated-products")
+    corr = rated.agg(pearson("total_units_sold", "avg_rating")).scalar()
     detail = rated.withColumn("rating_sales_correlation", corr)
     tie = [asc("product_name"), asc("brand"), asc("category")]
     detail = global_rank(detail, [desc("avg_rating"), *tie], "rating_rank_desc")

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.dedup import cut_to_key
 from starmart.plans import checks, marts, star as star_plans
 from starmart.session import path_exists, run_concurrently, staged, table_path
+from starmart.sources.parts import ROWS_PER_PART, merge_into_parts, read_parts
 from starmart.sources.sinks import stored_in_key_order, write_counted, write_partitioned, write_sorted
 from starmart.sources.tables import Star
-from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
+from starmart.sources.versions import complete_versions, version_path
+
+BATCHES = "batch_id string, number int"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -35,6 +37,9 @@ def write_star(raw: DataFrame, target: str, mode: str = "overwrite") -> list[tup
     through the shuffle, so map tasks that run again after a lost executor count once.
     """
 
+    if mode == "overwrite":
+        _forget_batches(raw.sparkSession, target)
+
     def publish(name: str):
         def run() -> tuple[str, int, int]:
             path = table_path(target, name)
@@ -67,12 +72,13 @@ def load_audit(raw: DataFrame, target: str) -> DataFrame:
 
 def read_star_from(spark: SparkSession, root: str, cut: bool = True) -> Star:
     """Read a star written by ``write_star``, with the feed batches applied to it since."""
-    batches = applied_batches(spark, root)
-    newest = _batch_path(root, batches[-1]) if batches else root
+    layers = [root, *(_batch_path(root, b) for b in applied_batches(spark, root))]
 
     def read(name: str) -> DataFrame:
-        paths = [root, *(_batch_path(root, b) for b in batches)] if name == "fact_sales" else [newest]
-        return spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(*(table_path(p, name) for p in paths))
+        paths = [table_path(layer, name) for layer in layers]
+        if name == "fact_sales":
+            return spark.read.schema(schemas.FACT_SALES).parquet(*paths)
+        return read_parts(spark, paths, schemas.STAR_SCHEMAS[name])
 
     star = Star(**{n: read(n) for n in schemas.STAR_TABLES})
     return star.cut() if cut else star
@@ -95,9 +101,10 @@ def write_marts(star: Star, target: str) -> list[tuple[str, int]]:
 
 def share_scans(star: Star) -> Star:
     """The star with its cut dimensions and fact states staged, for several reports at once."""
-    memo: dict = {}
+    memo = dict(star.memo)
     writes = {n: (lambda n=n: staged(star.table(n), n)) for n in schemas.DIM_KEYS}
-    writes["states"] = lambda: marts.share_fact_states(replace(star, memo=memo))
+    if "fact_states" not in memo:
+        writes["states"] = lambda: marts.share_fact_states(replace(star, memo=memo))
     done = run_concurrently(writes)
     return replace(star, memo=memo, **{n: done[n] for n in schemas.DIM_KEYS})
 
@@ -170,34 +177,17 @@ def fact_partitioned_write(fact: DataFrame, target: str) -> DataFrame:
     )
 
 
-def merge_dimension(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: rows of ``batch`` replace ``existing`` rows of the same key; other existing rows stay.
-
-    Both sides are cut to one row per key first and NULL keys are left out.
-    """
-    def usable(df: DataFrame) -> DataFrame:
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & F.col(k).isNotNull()
-        return cut_to_key(df.where(cond), keys)
-
-    old, new = usable(existing), usable(batch)
-    kept = old.join(new.select(*keys), keys, "left_anti")
-    return kept.unionByName(new).select(*existing.columns)
-
-
-def dim_customer_merge(target: str, feed: DataFrame) -> DataFrame:
+def dim_customer_merge(target: str, feed: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Merge the customer dimension built from a feed batch into the versioned table at
     ``target``; merging the same batch again changes nothing.
 
-    The merged table becomes the next version once it is complete, so a stopped run
-    leaves the dimension as it was."""
+    A version holds only the parts that its batch touched, and counts once it is complete,
+    so a stopped run leaves the dimension as it was."""
     spark = feed.sparkSession
-    current = complete_versions(spark, target)[-1]
-    existing = spark.read.schema(schemas.DIM_CUSTOMER).parquet(version_path(target, current))
-    merged = merge_dimension(existing, star_plans.customer_dimension(feed), ["email"])
-    write_version(merged, target, current + 1)
-    return newest_version(spark, target)
+    numbers = complete_versions(spark, target)
+    layers, new = [version_path(target, n) for n in numbers], version_path(target, numbers[-1] + 1)
+    merge_into_parts(layers, new, star_plans.customer_dimension(feed), ["email"], schemas.DIM_CUSTOMER, rows_per_part)
+    return read_parts(spark, [*layers, new], schemas.DIM_CUSTOMER)
 
 
 def batch_fingerprint(feed: DataFrame) -> str:
@@ -212,6 +202,7 @@ def batch_fingerprint(feed: DataFrame) -> str:
 
 def copy_star(star: Star, target: str) -> None:
     """Store a star's tables under ``target`` (the starting point of incremental refreshes)."""
+    _forget_batches(star.fact_sales.sparkSession, target)
     for name, df in star.tables().items():
         df.write.mode("overwrite").parquet(table_path(target, name))
 
@@ -225,17 +216,26 @@ def applied_batches(spark: SparkSession, root: str) -> list[str]:
     ledger = table_path(root, "_batches")
     if not path_exists(spark, ledger):
         return []
-    rows = spark.read.schema("batch_id string, number int").parquet(ledger).collect()
+    rows = spark.read.schema(BATCHES).parquet(ledger).collect()
     return [r.batch_id for r in sorted(rows, key=lambda r: r.number)]
 
 
-def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None) -> bool:
+def _forget_batches(spark: SparkSession, root: str) -> None:
+    """A new star under ``root`` starts without the batches that were applied to the old one."""
+    if applied_batches(spark, root):
+        spark.createDataFrame([], BATCHES).write.mode("overwrite").parquet(table_path(root, "_batches"))
+
+
+def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None, rows_per_part: int = ROWS_PER_PART) -> bool:
     """Apply a raw feed batch to the star stored under ``root``: add its facts, upsert the
     five dimensions by key.  Returns whether the batch was applied.
 
-    The batch's facts and the merged dimensions go to a folder of their own.  The star
-    takes them up when the batch is recorded under ``root/_batches``, in one small
-    write at the end: a run that stops before it leaves the star as it was, and its
+    The batch has a folder of its own for its facts, the parts of the dimensions that it
+    touches, and the fact states: sums of all facts by the keys of the marts.  New states are
+    those of the batch before plus the batch's own, so only the first batch reads old facts.
+
+    The star takes the folder up when the batch is recorded under ``root/_batches``, in one
+    small write at the end: a run that stops before it leaves the star as it was, and its
     rerun replaces the folder.  A recorded batch is not applied again.
     """
     spark = feed.sparkSession
@@ -243,38 +243,51 @@ def apply_feed_batch(root: str, feed: DataFrame, batch_id: str | None = None) ->
     applied = applied_batches(spark, root)
     if batch_id in applied:
         return False
-    star, target = read_star_from(spark, root, cut=False), _batch_path(root, batch_id)
+    layers, target = [root, *(_batch_path(root, b) for b in applied)], _batch_path(root, batch_id)
 
     def upsert(name: str) -> None:
-        merged = merge_dimension(star.table(name), star_plans.build_dimension(feed, name), schemas.DIM_KEYS[name])
-        merged.write.mode("overwrite").parquet(table_path(target, name))
+        before = [table_path(layer, name) for layer in layers]
+        rows = star_plans.build_dimension(feed, name)
+        merge_into_parts(before, table_path(target, name), rows, schemas.DIM_KEYS[name], schemas.STAR_SCHEMAS[name], rows_per_part)
+
+    def add_facts() -> None:
+        path = table_path(target, "fact_sales")
+        star_plans.sales_fact(feed).write.mode("overwrite").parquet(path)
+        own = marts.all_fact_states(spark.read.schema(schemas.FACT_SALES).parquet(path))
+        marts.added_states(_states_before(spark, root, applied), own).write.mode("overwrite").parquet(table_path(target, "fact_states"))
 
     writes = {name: (lambda name=name: upsert(name)) for name in schemas.DIM_KEYS}
-    facts = table_path(target, "fact_sales")
-    writes["fact_sales"] = lambda: star_plans.sales_fact(feed).write.mode("overwrite").parquet(facts)
-    run_concurrently(writes)
-    record = spark.createDataFrame([(batch_id, len(applied))], "batch_id string, number int")
+    run_concurrently({**writes, "fact_sales": add_facts})
+    record = spark.createDataFrame([(batch_id, len(applied))], BATCHES)
     record.coalesce(1).write.mode("append").parquet(table_path(root, "_batches"))
     return True
 
 
-def mart_incremental_refresh(root: str, feed: DataFrame, batch_id: str | None = None) -> DataFrame:
+def _states_before(spark: SparkSession, root: str, applied: list[str]) -> DataFrame:
+    """The fact states after the given batches: stored with the last of them, or summed up if there is none."""
+    if applied:
+        return spark.read.parquet(table_path(_batch_path(root, applied[-1]), "fact_states"))
+    return marts.all_fact_states(spark.read.schema(schemas.FACT_SALES).parquet(table_path(root, "fact_sales")))
+
+
+def mart_incremental_refresh(root: str, feed: DataFrame, batch_id: str | None = None, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Apply a feed batch to the star under ``root`` and republish the marts under
-    ``root/marts``; one row per star table and mart with its stored row count."""
+    ``root/marts``; one row per star table and mart with its stored row count.
+
+    The marts come from the stored fact states, so the work follows the size of the batch
+    and the number of customers, products and stores, not the number of sales."""
     spark = feed.sparkSession
-    apply_feed_batch(root, feed, batch_id)
+    apply_feed_batch(root, feed, batch_id, rows_per_part)
     star = read_star_from(spark, root, cut=True)
-    marts_root = table_path(root, "marts")
-    written = write_marts(star, marts_root)
+    star.memo["fact_states"] = _states_before(spark, root, applied_batches(spark, root))
+    written = write_marts(star, table_path(root, "marts"))
     stored = read_star_from(spark, root, cut=False)
-    parts = [
-        stored.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n in schemas.STAR_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.unionByName(_summary(spark, written, "table_name string, row_count bigint"))
+    counts = {n: stored.table(n).agg(F.count(F.lit(1)).alias("row_count")) for n in schemas.DIM_KEYS}
+    counts["fact_sales"] = marts.fact_state(star, "store").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
+    out = _summary(spark, written, "table_name string, row_count bigint")
+    for name, count in counts.items():
+        out = out.unionByName(count.select(F.lit(name).alias("table_name"), "row_count"))
+    return out
 
 
 FLOW_STAGES = ("raw", "star", "marts")

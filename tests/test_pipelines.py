@@ -3,6 +3,7 @@ partitioned layouts hold, merges are idempotent and resumes match a clean run.""
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 import pytest
@@ -12,7 +13,9 @@ from starmart import schemas
 from starmart.plans import checks, marts, pipelines, star as star_plans
 from starmart.session import table_path
 from starmart.sources.tables import read_star, read_table
-from starmart.sources.versions import newest_version, write_version
+from starmart.sources.parts import newest_parts
+from starmart.sources.versions import write_version
+from tests.compare import assert_same_rows
 from tests.conftest import tables
 
 
@@ -86,22 +89,54 @@ def test_dim_customer_merge_idempotent(spark, feed, scratch_dir):
     assert once == twice
     batch = {r.email: r for r in star_plans.customer_dimension(feed).collect() if r.email is not None}
     got = once
-    stored = newest_version(spark, target)
-    assert stored.count() == len(got) and stored.where("email IS NULL").count() == 0
+    assert None not in got
     for email, row in batch.items():
         assert got[email] == row
 
 
+def stored_files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
+
+
+def test_merge_of_one_customer_leaves_other_parts_alone(spark, feed, scratch_dir):
+    target = os.path.join(scratch_dir, "dim_customer")
+    write_version(read_table(spark, tables("sf0.01"), "dim_customer"), target, 0)
+    before = {r.email: r for r in pipelines.dim_customer_merge(target, feed, rows_per_part=100).collect()}
+    files = stored_files(target)
+    one = feed.where("customer_email is not null").limit(1).withColumn("customer_first_name", F.lit("Renamed"))
+    after = {r.email: r for r in pipelines.dim_customer_merge(target, one).collect()}
+    assert files.items() <= stored_files(target).items()
+    assert len(newest_parts(spark, [f"{target}/version=1"])) > 10
+    assert len(newest_parts(spark, [f"{target}/version=2"])) == 1
+    changed = [e for e in after if after[e] != before.get(e)]
+    assert len(after) == len(before) and [after[e].first_name for e in changed] == ["Renamed"]
+
+
 def test_incremental_refresh_equals_rebuild_and_reapply_is_noop(spark, feed, scratch_dir):
     stored_star = read_star(spark, tables("sf0.01"), cut=False)
     pipelines.copy_star(stored_star, scratch_dir)
-    first = {r.table_name: r.row_count for r in pipelines.mart_incremental_refresh(scratch_dir, feed).collect()}
-    again = {r.table_name: r.row_count for r in pipelines.mart_incremental_refresh(scratch_dir, feed).collect()}
+    halves = feed.where("id % 2 = 0"), feed.where("id % 2 = 1 or id is null")
+    pipelines.mart_incremental_refresh(scratch_dir, halves[0], rows_per_part=500)
+    merged = star_plans.sales_fact(feed).unionByName(stored_star.fact_sales)
+    # The second batch must do without the facts stored before it.
+    stored_star.fact_sales.limit(0).write.mode("overwrite").parquet(os.path.join(scratch_dir, "fact_sales"))
+    first = {r.table_name: r.row_count for r in pipelines.mart_incremental_refresh(scratch_dir, halves[1]).collect()}
+    again = {r.table_name: r.row_count for r in pipelines.mart_incremental_refresh(scratch_dir, halves[1]).collect()}
     assert first == again
-    assert first["fact_sales"] == stored_star.fact_sales.count() + feed.count()
-    merged = pipelines.read_star_from(spark, scratch_dir, cut=True)
-    rebuilt = marts.report_customers(merged).count()
-    assert first["report_customers"] == rebuilt
+    assert first["fact_sales"] == merged.count()
+    rebuilt = dataclasses.replace(pipelines.read_star_from(spark, scratch_dir), fact_sales=merged, memo={})
+    for name, build in marts.MART_BUILDERS.items():
+        stored = pipelines.read_mart(spark, os.path.join(scratch_dir, "marts"), name).collect()
+        assert_same_rows(stored, [tuple(r) for r in build(rebuilt).collect()])
+        assert len(stored) == first[name]
+
+
+def test_new_star_starts_without_old_batches(spark, scratch_dir):
+    feed = read_table(spark, tables("sf0.001"), "sales_feed")
+    pipelines.star_build(feed, scratch_dir)
+    assert pipelines.apply_feed_batch(scratch_dir, feed, "b1")
+    pipelines.star_build(feed, scratch_dir)
+    assert pipelines.read_star_from(spark, scratch_dir, cut=False).fact_sales.count() == feed.count()
 
 
 def test_feed_to_marts_resume_matches_clean_run(spark, scratch_dir):
