@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, approx, checks, enrich, identity, marts, models, pipelines, products, reads, recommendations, star as star_plans
+from starmart.plans import analytics, approx, buyers, checks, enrich, identity, marts, models, pipelines, products, reads, recommendations, star as star_plans
 from starmart.session import fresh_path, staged
-from starmart.sources import csv_feed
+from starmart.sources import clustered, csv_feed
 from starmart.sources.tables import Star, read_star, read_table
 from starmart.sources.versions import write_version
 from starmart.streaming import feed as stream_jobs
@@ -483,3 +483,36 @@ def product_stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five products whose buyers overlap most with each product's own."""
     return recommendations.product_recommendations(read_table(spark, tables_dir, "fact_sales"))
+
+
+def sales_with_product_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale of the feed with its product's attributes as they were on the day of sale."""
+    feed = _feed(spark, tables_dir)
+    return products.sales_with_product_version(star_plans.sales_fact(feed), products.product_dimension_history(feed))
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed by their part in revenue."""
+    return products.product_abc_classes(read_table(spark, tables_dir, "fact_sales"))
+
+
+def product_sales_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How product attributes go with units sold, by rank correlation."""
+    return products.product_sales_drivers(_star(spark, tables_dir))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of buyers per country and day, and report the last 30 days for each day from them."""
+    return buyers.rolling_active_customers(staged(buyers.daily_buyers(_star(spark, tables_dir)), "daily-buyers"))
+
+
+def fact_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact for filters by date, store and product; how many files each filter reads."""
+    target, filters = fresh_path(spark, "fact_clustered"), ["sale_date", "store_email", "product_name"]
+    clustered.write_clustered(read_table(spark, tables_dir, "fact_sales"), target, filters)
+    return clustered.files_read(spark, target, filters)
+
+
+def dimension_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension members that the feed would add or change."""
+    return pipelines.dimension_batch_preview(_star(spark, tables_dir), _feed(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Rankings: global 1..n numbering, top-k reads and top-k within groups.
+"""Rankings: global 1..n numbering, running totals, top-k reads and top-k within groups.
 
 A global ``row_number`` over an unpartitioned window moves every row into one
 task.  ``global_rank`` instead numbers rows in two phases: the rows are
@@ -76,3 +76,23 @@ def top_k_within(
     """
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, total_col: str) -> DataFrame:
+    """Add ``total_col``: the sum of ``value`` up to and including the row in ``order``, over the whole frame.
+
+    Like ``global_rank``, it sums within range partitions and shifts each by the sum of those
+    before it, so no task sees the whole frame.  ``order`` must be a total order.  NULLs count
+    as zero; whole numbers and decimals are summed exactly.
+    """
+    spark, path = df.sparkSession, fresh_path(df.sparkSession, "running")
+    placed = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    placed.write.parquet(path)
+    back = spark.read.parquet(path)
+    zero = F.lit(0)
+    sums = back.groupBy("_pid").agg(F.coalesce(F.sum(value), zero).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), zero).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = back.withColumn("_within", F.coalesce(F.sum(value).over(within), zero))
+    return summed.join(F.broadcast(offsets), "_pid").select(*df.columns, (F.col("_off") + F.col("_within")).alias(total_col))

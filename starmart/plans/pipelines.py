@@ -8,6 +8,7 @@ the writes.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -190,6 +191,31 @@ def dim_customer_merge(target: str, feed: DataFrame, rows_per_part: int = ROWS_P
     return read_parts(spark, [*layers, new], schemas.DIM_CUSTOMER)
 
 
+def dimension_batch_preview(star: Star, feed: DataFrame) -> DataFrame:
+    """What a feed batch would add to or change in the dimensions of a star cut to its keys.
+
+    One row per member that the star lacks or holds with other values: ``table_name``,
+    ``member_key``, ``member_brand`` (products only), ``change`` and ``changed_columns``.
+    Members with a NULL in the key are left out.  Nothing is written."""
+    parts = []
+    for name, keys in schemas.DIM_KEYS.items():
+        columns = star.table(name).columns
+        new = star_plans.build_dimension(feed, name).dropna(subset=keys)
+        old = star.table(name).select(F.struct(*columns).alias("old"), *keys)
+        both = new.join(old, keys, "left")
+        differs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns])
+        changed = F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(differs))
+        seen = both.select(
+            F.lit(name).alias("table_name"),
+            F.col(keys[0]).alias("member_key"),
+            (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("member_brand"),
+            F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+            changed.alias("changed_columns"),
+        )
+        parts.append(seen.where("change = 'added' or size(changed_columns) > 0"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def batch_fingerprint(feed: DataFrame) -> str:
     """An order-independent identity of a batch's rows: their count and the sum of their hashes.
 
