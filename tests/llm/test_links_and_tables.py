@@ -60,7 +60,8 @@ def test_vector_links_match_all_pairs(spark):
     points = rng.normal(size=(300, 16))
     points = np.vstack([points, points[:60] + rng.normal(size=(60, 16)) * 0.15, np.repeat(points[:1], 40, 0) * 3])
     rows = [(i, v.tolist(), 0) for i, v in enumerate(points)]
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0] * 3]
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0] * 3, [1.0] * 17]
+    rows += [(2000 + i, [3.0, 4.0], 0) for i in range(3)]  # equal vectors of a rare width
     rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(None, points[0].tolist(), 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, n_links int")
     got = {r.vec_id: r for r in vector_links.vector_links(table).collect()}
@@ -71,9 +72,26 @@ def test_vector_links_match_all_pairs(spark):
     assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
     assert all((got[1000 + i].n_links, got[1000 + i].component_id) == (0, 1000 + i) for i in range(len(odd)))
     assert {got[i].component_id for i in range(360, 400)} == {0}
+    assert [(got[2000 + i].n_links, got[2000 + i].component_id) for i in range(3)] == [(2, 2000)] * 3
     assert vector_links.vector_links(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [64, 384, 768])
+def test_links_of_vectors_with_uneven_spread_are_found(spark, monkeypatch, width):
+    monkeypatch.setattr(vector_links, "CELL_VECTORS", 200)  # several cells, as in a large table
+    rng = np.random.default_rng(width)
+    spread = np.arange(1, width + 1) ** -0.7
+    points = rng.normal(size=(2000, width)) * spread
+    apart = rng.normal(size=(1000, width)) * spread
+    apart *= (np.linalg.norm(points[:1000], axis=1) / np.linalg.norm(apart, axis=1))[:, None]
+    points = np.vstack([points, points[:1000] + apart * 0.3])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = np.array([r.n_links for r in vector_links.vector_links(table).orderBy("vec_id").collect()])
+    assert (found <= links).all() and found.sum() >= 0.95 * links.sum() > 500
+
+
 @pytest.mark.parametrize("least", [0, 10])
 def test_archive_round_trip(spark, least):
     long = "WARC/1.1\r\n\r\n é" * 50
