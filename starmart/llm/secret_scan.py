@@ -46,10 +46,21 @@ CLASSES = (
 # Strings that are no secrets whatever their entropy are made of these, joined by signs.
 UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
 SIGNS = re.compile(r"[+/_=-]+")
+CAPITAL, LETTER, NUMBER = re.compile("[A-Z]"), re.compile("[A-Za-z]"), re.compile("[0-9]+")
+_WORDS = r"[a-z]*([A-Z]{1,15}[a-z]{2,})*"  # words written together
 PLAIN = re.compile(
     r"[0-9]*"  # a number
-    r"|[a-z]*([A-Z]{1,15}[a-z]{2,})*[A-Z]{0,15}[0-9]{0,4}"  # words written together, perhaps with a number
+    r"|([A-Z]?[a-z]{1,5}|[A-Z]{1,5})[0-9]{0,4}"  # a short word, perhaps with a number, such as H264
+    r"|[0-9]{1,4}[a-z]{1,5}"  # the same the other way round, such as 1st
+    r"|(?=.{6})("
+    rf"{_WORDS}[A-Z]{{0,15}}[0-9]{{0,4}}"  # words, perhaps with a number
+    rf"|(?=.{{1,16}}\Z)[0-9]{{0,4}}{_WORDS}[0-9]{{0,4}}{_WORDS}"  # a few words around a number, such as http2client
+    r")"
+    r"|[a-z][0-9][a-z]"  # such as b2b
 )
+# Characters in other parts from which a long string may be a secret; short ones need fewer.  A short odd
+# part, such as the id at the end of a page's address, makes none.
+ODD_CHARS = 12
 
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -78,9 +89,18 @@ def dense_spans(string: str, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _reads_as_words(part: str) -> bool:
+    """Whether a part is a number or words.  Of words written together, few letters are capitals; of random ones, half are."""
+    if PLAIN.fullmatch(part):
+        return True
+    capitals, letters = len(CAPITAL.findall(part)), len(LETTER.findall(part))
+    return len(part) >= 8 and 0 < 10 * capitals <= 3 * letters and len(NUMBER.findall(part)) <= 1
+
+
 def is_plain(string: str) -> bool:
-    """Whether the string is made of words, numbers and UUIDs only."""
-    return all(PLAIN.fullmatch(part) for part in SIGNS.split(UUID.sub("", string)))
+    """Whether the string is made of words, numbers and UUIDs, each part between signs judged by itself."""
+    parts = SIGNS.split(UUID.sub("", string))
+    return sum(len(part) for part in parts if not _reads_as_words(part)) < min(ODD_CHARS, 0.6 * (len(string) - 12))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
