@@ -29,20 +29,43 @@ from starmart.llm.words import LETTERS_DIGITS, hash_words, text_slices
 # Phrase of consecutive words, and the label that it gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+RESERVED = "proprietary"  # counts only in texts that name no license, because most licenses reserve rights too
+
 # Short notices in lower case, with the labels of the licenses that they name.
 NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted, free of charge, to any person": "mit",
+    "permission to use, copy, modify, and/or distribute this software": "isc",
     "licensed under the apache license": "apache",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
     "redistribution and use in source and binary forms": "bsd",
-    "licensed under cc by-nc": "cc-by-nc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under cc by": "cc-by",
     "licensed under cc by-sa": "cc-by-sa",
+    "licensed under cc by-nc": "cc-by-nc",
+    "licensed under cc by-nd": "cc-by-nd",
+    "licensed under cc by-nc-sa": "cc-by-nc-sa",
+    "licensed under cc by-nc-nd": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
-    "all rights reserved": "proprietary",
+    "creative commons attribution-sharealike": "cc-by-sa",
+    "creative commons attribution-noncommercial": "cc-by-nc",
+    "creative commons attribution-noderivatives": "cc-by-nd",
+    "creative commons attribution-noncommercial-sharealike": "cc-by-nc-sa",
+    "creative commons attribution-noncommercial-noderivatives": "cc-by-nc-nd",
+    "released under cc0": "cc0",
+    "creative commons zero": "cc0",
+    "all rights reserved": RESERVED,
 }
+# Words that an edit or two turn into another license's.  A notice with one of them must hold it unchanged.
+TELLING = re.compile(r"\b(?:mit|cc0|by(?:-nc|-nd|-sa)*)\b")
+
+# Machine-readable lines name licenses by their identifiers, perhaps several of them.
+SPDX = re.compile(r"spdx-license-identifier:[\t\x20]*([^\r\n]*)")
+SPDX_LICENSE = re.compile(r"(?<![\w.-])(mit|isc|apache|bsd|0bsd|epl|mpl|unlicense|cc0|[al]?gpl|cc(?:-(?:by|nc|nd|sa))+)(?:-[\w.+-]+)?(?![\w.-])")
 EDITS = 2
 
 # What parts two words of a notice besides one space: line breaks with the marks that close a line and
@@ -63,7 +86,7 @@ def _pieces(notice: str) -> list[tuple[str, int]]:
 
 
 _SEARCHES = [
-    (notice, label, _pieces(notice), regex.compile(rf"(?b)(?:{regex.escape(notice)}){{e<={EDITS}}}"))
+    (notice, label, _pieces(notice), TELLING.findall(notice), regex.compile(rf"(?b)(?:{regex.escape(notice)}){{e<={EDITS}}}"))
     for notice, label in NOTICES.items()
 ]
 
@@ -72,7 +95,7 @@ def find_notices(wrapped: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and similarity (0 to 1) of every notice in a text with A-Z lower-cased."""
     text = GAP.sub(" ", wrapped)
     found = []
-    for notice, label, pieces, pattern in _SEARCHES:
+    for notice, label, pieces, telling, pattern in _SEARCHES:
         places = set()
         for piece, offset in pieces:
             at = text.find(piece)
@@ -83,7 +106,7 @@ def find_notices(wrapped: str) -> list[tuple[int, int, str, float]]:
         for place in sorted(places):
             low = max(place - EDITS, done)
             match = pattern.search(text, low, max(low, place + len(notice) + EDITS))
-            if match:
+            if match and TELLING.findall(match[0]) == telling:
                 found.append((*match.span(), label, 1 - sum(match.fuzzy_counts) / len(notice)))
                 done = match.end()
     # Of notices that overlap, the one with the fewest edits stands.
@@ -91,8 +114,13 @@ def find_notices(wrapped: str) -> list[tuple[int, int, str, float]]:
     for notice in sorted(found, key=lambda n: (-n[3], n[0] - n[1], n)):
         if all(notice[1] <= other[0] or other[1] <= notice[0] for other in kept):
             kept.append(notice)
+    named = [
+        (line.start(1) + name.start(), line.start(1) + name.end(), name[1], 1.0)
+        for line in SPDX.finditer(wrapped)
+        for name in SPDX_LICENSE.finditer(line[1])
+    ]
     if not kept:
-        return []
+        return named
     # Where the text goes on after each gap, in the copy and in the text itself.
     copied, original = [0], [0]
     for gap in GAP.finditer(wrapped):
@@ -103,7 +131,12 @@ def find_notices(wrapped: str) -> list[tuple[int, int, str, float]]:
         k = bisect_right(copied, at) - 1
         return original[k] + at - copied[k]
 
-    return sorted((traced(start), traced(end - 1) + 1, label, alike) for start, end, label, alike in kept)
+    return sorted(named + [(traced(start), traced(end - 1) + 1, label, alike) for start, end, label, alike in kept])
+
+
+def license_labels(labels: set[str]) -> list[str]:
+    """The labels of a text in order; reserved rights count only where no license is named."""
+    return sorted(labels - {RESERVED} or labels)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +176,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(first, pa.int64()),
                 pa.array(last, pa.int64()),
                 pa.array([sorted(x) for x in labels], strings),
-                pa.array([sorted(x) for x in every], strings),
+                pa.array([license_labels(x) for x in every], strings),
                 pa.array(best, pa.float64()),
                 pa.array(spans, pa.list_(_NOTICE)),
             ],
@@ -158,7 +191,8 @@ def license_mentions(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_phrases`` (places
     where a phrase stands), ``first_word`` and ``last_word`` (smallest and largest
     word position, from 0, at which a phrase starts; else null), ``phrase_labels``,
-    ``labels`` (of phrases and notices, both distinct and sorted), ``score``
+    ``labels`` (of phrases and notices, both distinct and sorted; ``proprietary`` only
+    where no license is named), ``score``
     (1 with a phrase, else the best similarity of a notice, else 0) and
     ``notices`` (start, end, label and similarity of each, in characters).
 

@@ -144,25 +144,56 @@ def _best_cut(p: np.ndarray, y: np.ndarray) -> float:
     return float(_sigmoid((odds[widest] + odds[widest + 1]) / 2))
 
 
-def _telling(rows: np.ndarray, columns: np.ndarray, width: int, y: np.ndarray) -> np.ndarray:
-    """The columns whose presence depends most on ``y`` (chi-squared)."""
+def _telling(rows: np.ndarray, columns: np.ndarray, width: int, y: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The columns whose presence depends most on ``y`` (chi-squared), judged by the texts marked in ``seen`` only."""
+    rows, columns = rows[seen[rows]], columns[seen[rows]]
     texts = np.bincount(columns, minlength=width).astype(float)
     toxic = np.bincount(columns, y[rows], minlength=width)
-    n, share = len(y), y.mean()
+    n, share = seen.sum(), y[seen].mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         chi = (toxic - texts * share) ** 2 * n / (texts * (n - texts) * share * (1 - share))
-    chi[(texts < LEAST_TEXTS) | (texts == n)] = 0
+    chi[(texts < LEAST_TEXTS) | (texts == n) | ~np.isfinite(chi)] = 0
     best = np.argsort(-chi, kind="stable")[:FEATURES]
     return np.sort(best[chi[best] > 0])
 
 
+def _folds(texts_features: Sequence[np.ndarray]) -> np.ndarray:
+    """A fold for each text.  Equal texts share one, and near copies mostly do, because they share their smallest feature."""
+    smallest = np.array([f.min() if len(f) else 0 for f in texts_features], np.uint64)
+    return (mix(smallest) % np.uint64(FOLDS)).astype(int)
+
+
+def fit_category(rows: np.ndarray, columns: np.ndarray, width: int, y: np.ndarray, earlier: np.ndarray, fold: np.ndarray):
+    """Fit one model: its columns, its weights, and the probabilities that models which have not seen a text give it.
+
+    Those models choose their columns anew, so that no label of the fold reaches them."""
+
+    def fit(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        chosen = _telling(rows, columns, width, y, seen)
+        place = np.full(width, -1)
+        place[chosen] = np.arange(len(chosen))
+        held = place[columns] >= 0
+        x = np.zeros((len(y), len(chosen)))
+        x[rows[held], place[columns[held]]] = 1
+        x = np.hstack([x, earlier])
+        w = _regression(x[seen], y[seen])
+        return chosen, w, _sigmoid(x @ w[:-1] + w[-1])
+
+    unseen = np.full(len(y), y.mean())
+    for k in np.unique(fold):
+        if (fold != k).any():
+            unseen[fold == k] = fit(fold != k)[2][fold == k]
+    chosen, w, _ = fit(np.ones(len(y), bool))
+    return chosen, w, unseen
+
+
 def fit_chain(texts_features: Sequence[np.ndarray], labels: np.ndarray) -> list[Link]:
     """Fit one model per column of ``labels`` (0 or 1), in order.
 
     A category without examples of both kinds gets a constant model of its share."""
     rows = np.repeat(np.arange(len(texts_features)), [len(f) for f in texts_features])
     known, columns = np.unique(np.concatenate([*texts_features, np.zeros(0, np.uint32)]), return_inverse=True)
-    fold = np.arange(len(labels)) % FOLDS
+    fold = _folds(texts_features)
     earlier = np.zeros((len(labels), 0))
     chain = []
     for y in labels.T.astype(float):
@@ -171,18 +202,7 @@ def fit_chain(texts_features: Sequence[np.ndarray], labels: np.ndarray) -> list[
             chain.append(Link(known[:0], np.zeros(0), np.zeros(earlier.shape[1]), 30.0 if share else -30.0))
             earlier = np.hstack([earlier, np.full((len(y), 1), share)])
             continue
-        chosen = _telling(rows, columns, len(known), y)
-        place = np.full(len(known), -1)
-        place[chosen] = np.arange(len(chosen))
-        held = place[columns] >= 0
-        x = np.zeros((len(y), len(chosen)))
-        x[rows[held], place[columns[held]]] = 1
-        x = np.hstack([x, earlier])
-        unseen = np.zeros(len(y))
-        for k in range(FOLDS):
-            w = _regression(x[fold != k], y[fold != k])
-            unseen[fold == k] = _sigmoid(x[fold == k] @ w[:-1] + w[-1])
-        w = _regression(x, y)
+        chosen, w, unseen = fit_category(rows, columns, len(known), y, earlier, fold)
         chain.append(Link(known[chosen], w[: len(chosen)], w[len(chosen) : -1], float(w[-1]), _best_cut(unseen, y)))
         earlier = np.hstack([earlier, unseen[:, None]])
     return chain
