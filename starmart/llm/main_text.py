@@ -7,9 +7,13 @@ lies in links.  The best container holds the article; if it lies in an article o
 main element, all of that element does.  Siblings that score nearly as well or read
 like paragraphs are taken too.
 
-Elements that are never part of an article (menus, forms, scripts and the like) are
-left out before scoring: by element name, or by role, class or id unless they hold
-most of the page's paragraph text.
+Elements that are never part of an article (menus, scripts and the like) are left out
+before scoring: by element name, or by role, class or id unless they hold most of the
+page's paragraph text.  Forms are judged like the latter, as some pages are one form.  Of
+an article's own header, the headings stay.
+
+Sums over the tree are kept by element and passed up once, so a page takes time in
+proportion to its size, however deep its elements lie.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from starmart.llm.words import text_slices
 
 # Elements whose content is never shown as text of the article.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer header aside form button select option textarea "
+    "script style noscript template head title nav footer header aside button select option textarea "
     "input label fieldset dialog menu iframe object svg canvas math audio video map".split()
 )
 # Elements that have no end tag.
@@ -50,36 +54,68 @@ CLOSED_BY = {
     "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option", "optgroup"]),
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Names in a class, id or role that mark what surrounds an article, perhaps with its place before and its
-# kind of box after it.  Only whole names count: "has-sidebar" and "widget-text-editor" say something else.
+# kind of box after it.  Only whole names count: "no-menu" and "widget-text-editor" say something else.
 _PLACE = r"(?:site|page|main|post|article|entry|blog|left|right|top|bottom|primary|secondary|global)[_-]+"
 _BOX = (
     r"[_-]+(?:area|articles|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|"
     r"posts?|primary|right|secondary|section|slot|thread|top|unit|widget|wrap|wrapper|\d+)"
 )
 AROUND = re.compile(
-    rf"(?<!\S)(?:{_PLACE})?(?:ads?|advert[a-z]*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|"
-    r"footer|masthead|menu|modal|nav[a-z]*|newsletter|notices?|outbrain|popup|promo[a-z]*|related|"
-    rf"search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|taboola|toolbar|widget)\d*(?:{_BOX})*(?!\S)",
+    rf"(?<!\S)(?:{_PLACE})?(?:banner|complementary|contentinfo|footer|masthead|menu|modal|nav[a-z]*|notices?|popup|"
+    rf"search|share|toolbar|widget)\d*(?:{_BOX})*(?!\S)|(?<!\S)(?:site|global|blog)[_-]+header(?!\S)",
     re.IGNORECASE,
 )
-# The same for what readers wrote, which may well be longer than the article.
-DISCUSSION = re.compile(
-    rf"(?<!\S)(?:{_PLACE})?(?:comments?|disqus|repl(?:y|ies)|respond)\d*(?:{_BOX})*(?!\S)", re.IGNORECASE
+# Words that mark it wherever they stand in a name, such as "google-ads", "relatedStories" or "cookie-notice".
+AROUND_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising breadcrumb breadcrumbs consent cookie cookies "
+    "newsletter outbrain promo promotion related sharing sidebar signup social sponsor sponsored subscribe taboola".split()
 )
+# The same for what readers wrote, which may well be longer than the article.
+DISCUSSION_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
+# Names with one of these words speak of the page's settings or topics, not of what the element holds.
+SETTINGS = frozenset("category closed disabled enabled has hide no open tag topic with without".split())
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+DISCUSSION, SURROUNDING = 1, 2
+
+
+def surroundings(names: str) -> int:
+    """What the names in a class, id or role say: DISCUSSION, SURROUNDING, or 0 for neither."""
+    found = SURROUNDING if AROUND.search(names) else 0
+    for name in names.split():
+        words = {w.lower() for w in WORD.findall(name)}
+        if not words & SETTINGS:
+            if words & DISCUSSION_WORDS:
+                return DISCUSSION
+            if words & AROUND_WORDS:
+                found = SURROUNDING
+    return found
+
+
 ARTICLE_POINTS = 25  # what an article or main element earns by its name
 SIBLING_SHARE = 0.2  # of the best score, from which a sibling belongs to the article
 
 
 class _Element:
-    __slots__ = ("name", "parent", "out", "link", "points", "chars", "link_chars", "around", "read_chars")
+    __slots__ = (
+        "name", "parent", "block", "depth", "out", "headings", "article", "link",
+        "points", "chars", "link_chars", "around", "read_chars", "left_out", "kept",
+    )
 
-    def __init__(self, name: str, parent: _Element | None, out: bool, link: bool):
-        self.name, self.parent, self.out, self.link = name, parent, out, link
+    def __init__(self, name: str, parent: _Element | None):
+        self.name, self.parent = name, parent
+        self.block: _Element = parent.block if parent and name in INLINE else self  # the nearest one that is a block
+        self.depth = parent.depth + 1 if parent else 0
+        self.out = parent is not None and parent.out  # whether its text is skipped
+        self.headings = parent is not None and parent.headings  # whether headings are not
+        self.article = name in ("article", "main") or (parent is not None and parent.article)  # whether it lies in one
+        self.link = name == "a" or (parent is not None and parent.link)
         self.points = float(ARTICLE_POINTS if name in ("article", "main") else 0)
         self.chars = self.link_chars = 0
-        self.around: re.Pattern | None = None  # which names mark it as no part of an article
+        self.around = 0  # whether its names mark it as no part of an article
         self.read_chars = 0  # characters of paragraph text
+        self.left_out = self.kept = False
 
     @property
     def score(self) -> float:
@@ -91,11 +127,8 @@ class _Element:
             yield up
             up = up.parent
 
-    def earn(self, text: str, linked: int) -> None:
+    def earn(self, text: str) -> None:
         """Pass the points of a block that this element holds to the elements around it."""
-        for up in self.with_parents():
-            up.chars += len(text)
-            up.link_chars += linked
         points = min(len(text) / 100, 3) + text.count(",") + text.count("，") + (len(text) >= 25)
         # A paragraph scores for what is around it, other text for the element that holds it.
         first = self.parent if self.name in ("p", "pre", "li", "td", "h1", "h2", "h3") and self.parent else self
@@ -108,7 +141,8 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Element("", None, False, False)
+        self.root = self.at = _Element("", None)
+        self.elements = [self.root]  # parents before their children
         self.depth = {"": 1}  # open elements by name
         self.blocks: list[tuple[_Element, str, int]] = []  # with the characters in links
         self.pieces: list[str] = []
@@ -117,14 +151,10 @@ class _Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            holder = self.at
-            while holder.name in INLINE:
-                holder = holder.parent
             linked = min(self.linked, len(text))
-            self.blocks.append((holder, text, linked))
+            self.blocks.append((self.at.block, text, linked))
             if len(text) >= 25:
-                for up in holder.with_parents():
-                    up.read_chars += len(text) - linked
+                self.at.block.read_chars += len(text) - linked
         self.pieces, self.linked = [], 0
 
     def leave(self, element: str) -> None:
@@ -145,21 +175,26 @@ class _Page(HTMLParser):
             self.end_block()
         for open_name, closers in CLOSED_BY.items():
             if name in closers and self.depth.get(open_name):
-                up = self.at
-                while up.name in INLINE or up.name in ("thead", "tbody") or (open_name == "tr" and up.name in ("td", "th")):
-                    up = up.parent
+                up = self.at.block
+                while up.name in ("thead", "tbody") or (open_name == "tr" and up.name in ("td", "th")):
+                    up = up.parent.block
                 if up.name == open_name:
                     self.leave(open_name)
         if name in VOID:
             return
-        around = None
+        element = _Element(name, self.at)
         if name not in ("html", "body", "article", "main"):
-            named = [value for key, value in attrs if key in ("class", "id", "role") and value]
-            around = next((names for names in (DISCUSSION, AROUND) if any(map(names.search, named))), None)
-        out = self.at.out or name in SKIPPED or any(key == "hidden" for key, _ in attrs)
+            said = {surroundings(value) for key, value in attrs if key in ("class", "id", "role") and value}
+            element.around = DISCUSSION if DISCUSSION in said else max(said, default=0)
+        if name == "form":
+            element.around = element.around or SURROUNDING
+        skipped = name in SKIPPED or any(key == "hidden" for key, _ in attrs)
+        if skipped:
+            element.headings = name == "header" and self.at.article and not self.at.out
         # What flows within a block cannot be judged by the text it holds.
-        self.at = _Element(name, self.at, out or bool(around and name in INLINE), self.at.link or name == "a")
-        self.at.around = around
+        element.out = element.out and not (name in HEADINGS and element.headings) or skipped or bool(element.around and name in INLINE)
+        self.at = element
+        self.elements.append(element)
         self.depth[name] = self.depth.get(name, 0) + 1
 
     def handle_startendtag(self, name: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -180,9 +215,9 @@ class _Page(HTMLParser):
 
 def _surrounds(element: _Element, page_chars: int) -> bool:
     """Whether the element's names mark it as no part of an article, and its share of the paragraph text agrees."""
-    if element.around is DISCUSSION:
+    if element.around == DISCUSSION:
         return element.read_chars < page_chars or not page_chars
-    return element.around is AROUND and 2 * element.read_chars <= page_chars
+    return element.around == SURROUNDING and 2 * element.read_chars <= page_chars
 
 
 def main_text(html: str | None) -> str:
@@ -191,31 +226,36 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    read = page.root.read_chars
-    blocks = [b for b in page.blocks if not any(_surrounds(e, read) for e in b[0].with_parents())]
+    inner = page.elements[1:]
+    for e in reversed(inner):
+        e.parent.read_chars += e.read_chars
+    for e in inner:
+        e.left_out = e.parent.left_out or _surrounds(e, page.root.read_chars)
+    blocks = [b for b in page.blocks if not b[0].left_out]
     if not blocks:
         return ""
-    scored: dict[int, _Element] = {}
     for holder, text, linked in blocks:
-        holder.earn(text, linked)
-        scored.update((id(e), e) for e in holder.with_parents())
-    best = max(scored.values(), key=lambda e: e.score)
+        holder.chars += len(text)
+        holder.link_chars += linked
+        holder.earn(text)
+    for e in reversed(inner):
+        e.parent.chars += e.chars
+        e.parent.link_chars += e.link_chars
+    scored = [e for e in page.elements if e.chars]
+    best = max(scored, key=lambda e: (e.score, e.depth))
     least = max(10, SIBLING_SHARE * best.score)
     # The outermost article around the best container, or else the main element.
     outwards = [*best.with_parents()]
     best = next((e for name in ("article", "main") for e in reversed(outwards) if e.name == name), best)
-    kept = {id(best)}
-    for element in scored.values():
+    best.kept = True
+    for element in scored:
         if element is not best and element.parent is best.parent and best.parent:
             density = element.link_chars / element.chars
             reads = element.name == "p" and density < 0.25 and element.chars >= 80
-            if reads or element.score >= least:
-                kept.add(id(element))
-    out = []
-    for holder, text, _ in blocks:
-        if any(id(e) in kept for e in holder.with_parents()):
-            out.append(text)
-    return " ".join(out)
+            element.kept = reads or element.score >= least
+    for e in inner:
+        e.kept = e.kept or e.parent.kept
+    return " ".join(text for holder, text, _ in blocks if holder.kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
