@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import LETTERS_DIGITS, Words, hash_words, run_starts, runs_of, text_slices
+from starmart.session import staged
 
 GRAM = 5  # words in a fingerprint; a passage of fewer words is looked up whole
 INDEX_CHARS = 64 << 20  # characters of benchmark text searched at once
@@ -162,6 +163,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         texts = pc.cast(table.column("text"), pa.large_string()).combine_chunks()
         passages = spark.sparkContext.broadcast(index_items(table.column("item_id").to_pylist(), texts, window))
         out = out.mapInArrow(_search(passages), out.schema)
+        if blocks > 1:
+            # Executors hold the index of one block at a time.
+            out = staged(out, "benchmark-hits")
+            passages.unpersist()
     return out
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, licenses, main_text, mixing, near_duplicates, quality_rules, secret_scan, toxicity, vector_links, warc, whitening
-from starmart.session import fresh_path
+from starmart.session import fresh_path, staged
 from starmart.sources.tables import read_table
 
 # The order of the chain: texts of low quality are rarely toxic, which the second model can use.
@@ -76,7 +76,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to a web archive that stores equal payloads once, and list the records read back."""
     path = fresh_path(spark, "archive")
     warc.write_archive(read_table(spark, tables_dir, "pages"), path)
-    return warc.full_records(warc.read_archive(spark, path)).select(
+    return warc.full_records(staged(warc.read_archive(spark, path), "records")).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
 

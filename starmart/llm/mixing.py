@@ -10,6 +10,10 @@ Shares are whole numbers, so the schedule repeats after as many places as they s
 to.  Only that cycle is worked out, once; every document then finds its place
 from its number within its source, in parallel.  When a source runs out, the
 others go on with their shares of what is left, as a new phase of the schedule.
+
+Sources too small for a share of their own take turns in the places of one component: each
+document is due when its source's weight has earned it, and the sources start evenly spread
+over the first turn.  So each of them, too, keeps to its weight throughout.
 """
 
 from __future__ import annotations
@@ -22,12 +26,15 @@ from math import gcd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import global_rank
+
 SHARES = 1000  # what the shares of all sources add up to, about
 BUCKETS = 1024  # parts in which the documents of one source are numbered
+POWER = 0.7  # to which the size of a source is raised
 OTHER = -1  # component of the sources without a share of their own
 
 
-def tempered_shares(docs: DataFrame, power: float = 0.7) -> tuple[dict[str | None, int], int]:
+def tempered_shares(docs: DataFrame, power: float = POWER) -> tuple[dict[str | None, int], int]:
     """Shares in proportion to ``count ** power``, so that large sources don't drown small ones.
 
     Returns the share of each source that deserves at least one of ``SHARES``, which
@@ -84,19 +91,31 @@ def phases(sizes: Mapping[int, int], shares: Mapping[int, int]) -> list[dict]:
     return rows
 
 
+def _taking_turns(rows: DataFrame, power: float) -> DataFrame:
+    """Number the documents of small sources in the order in which their sources' weights earn them a place."""
+    sources = rows.groupBy("name").agg(F.count(F.lit(1)).alias("size"))
+    listed = global_rank(sources, [F.xxhash64("name"), F.col("name")], "turn")
+    known = listed.select(F.col("name").alias("of"), F.pow("size", F.lit(power)).alias("weight"), "turn")
+    total = listed.count()
+    in_source = Window.partitionBy("name").orderBy("order", "doc.doc_id")
+    due = (F.col("place") - 1 + (F.col("turn") - 0.5) / F.lit(total)) / F.col("weight")
+    placed = rows.withColumn("place", F.row_number().over(in_source)).join(known, F.col("name").eqNullSafe(F.col("of")))
+    ranked = global_rank(placed.select("doc", "component", due.alias("due"), "turn"), [F.col("due"), F.col("turn")], "number")
+    return ranked.select("doc", "component", (F.col("number") - 1).alias("number"))
+
+
 def _table(docs: DataFrame, rows: list[dict], schema: str) -> DataFrame:
     """A few rows as a DataFrame."""
     text = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return docs.sparkSession.range(1).select(F.inline(text))
 
 
-
-def mix_sources(docs: DataFrame, shares: Mapping[str | None, int], other: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, shares: Mapping[str | None, int], other: int = 1, power: float = POWER) -> DataFrame:
     """Give every document its place in the mix.
 
     ``docs`` has ``doc_id`` and ``source``.  ``shares`` has a whole number for each
     source with a weight of its own; null is a source like any other.  All
-    remaining sources share ``other``.
+    remaining sources share ``other``, in proportion to their sizes to the ``power``.
 
     Returns a struct column ``doc`` with all columns of ``docs`` (so that no name can
     clash), ``position`` (from 0, each place once) and the document's window,
@@ -115,7 +134,7 @@ def mix_sources(docs: DataFrame, shares: Mapping[str | None, int], other: int =
         rows.join(F.broadcast(known), rows["name"].eqNullSafe(known["name"]), "left")
         .withColumn("component", F.coalesce("known", F.lit(OTHER)))
         .withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
-        .select("doc", "component", "bucket", "order")
+        .select("doc", rows["name"], "component", "bucket", "order")
     )
     buckets = placed.groupBy("component", "bucket").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy("component").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,8 +149,11 @@ def mix_sources(docs: DataFrame, shares: Mapping[str | None, int], other: int =
     numbered = (
         placed.withColumn("number", F.row_number().over(in_bucket))
         .join(offsets, ["component", "bucket"])
-        .withColumn("number", F.col("offset") + F.col("number") - 1)
+        .select("doc", "component", (F.col("offset") + F.col("number") - 1).alias("number"))
     )
+    if OTHER in sizes:
+        small = _taking_turns(placed.where(F.col("component") == OTHER), power)
+        numbered = numbered.where(F.col("component") != OTHER).unionByName(small)
     # One row per component and phase: bounded by the number of shares, whatever the input.
     table = F.broadcast(timetable.withColumnRenamed("component", "of"))
     scheduled = numbered.join(

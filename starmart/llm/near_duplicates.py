@@ -11,8 +11,8 @@ provisional groups.  Inside a provisional group every pair is compared on the
 full shingle sets, in blocks of bounded size, so a group with any number of
 copies neither meets in one task nor leaves out a link.
 
-Signatures are random: a pair just at the wanted similarity is missed by all
-orders with a chance below one in a million.
+Signatures are random: of pairs just at the wanted similarity, about 2 in 10,000 agree too
+rarely in their signatures and are missed, unless other copies link them.
 
 Copies with equal shingle sets are folded to one before the search.
 """

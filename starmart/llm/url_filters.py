@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import staged
+
 
 def _host(url: Column) -> Column:
     """The host in lower case, without user, port or a final dot."""
@@ -52,15 +54,21 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     holds).  A capture without a url or a date, or with a url that has no host, is
     not blocked.  Repeated rows are all kept.
     """
-    rules = validity_intervals(entries)
-    depth = rules.agg(F.max(F.size(F.split("rule", "/")))).head()[0] or 1
+    # Staged, so that adaptive execution can split the captures of a busy host.
+    rules = staged(validity_intervals(entries), "url-rules")
+    shape = rules.agg(
+        F.max(F.size(F.split("rule", "/"))).alias("depth"), F.min(F.size(F.split(F.split("rule", "/")[0], r"\."))).alias("labels")
+    ).head()
+    depth, fewest = shape["depth"] or 1, shape["labels"] or 1
     results = ["blocked", "rule", "listed_on"]
     kept = captures.drop(*results)
     # Captures of one url on one day are judged once, however many there are.
     distinct = kept.select("url", F.col("fetched_on").cast("date").alias("day")).where("url is not null and day is not null").distinct()
     labels, segments = F.split(_host(F.col("url")), r"\."), F.split(F.lower(_path(F.col("url"))), "/")
     parts = distinct.select("url", "day", labels.alias("labels"), F.slice(segments, 1, max(depth - 1, 1)).alias("segments"))
-    hosts = F.expr("transform(sequence(1, size(labels)), i -> array_join(slice(labels, i, size(labels)), '.'))")
+    # No top-level domain of all captures is looked up, unless there is a rule for one.
+    last = f"size(labels) - {fewest - 1}"
+    hosts = F.expr(f"transform(if({last} < 1, array(), sequence(1, {last})), i -> array_join(slice(labels, i, size(labels)), '.'))")
     paths = F.expr(
         "transform(sequence(1, size(segments)), i -> concat(array_join(labels, '.'), '/', array_join(slice(segments, 1, i), '/')))"
     )

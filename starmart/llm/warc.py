@@ -178,13 +178,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def full_records(records: DataFrame) -> DataFrame:
     """Give each revisit the payload of the record it refers to, and ``refers_to``, that record's page_id."""
-    responses = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), F.col("payload").alias("stored")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    responses = records.where("record_type = 'response'")
+    wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
+    referred = responses.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
+    # Staged, so that adaptive execution can split the revisits of a very common payload.
+    payloads = staged(
+        referred.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload"), "revisited-payloads"
     )
-    revisits = (
-        records.where("record_type = 'revisit'")
-        .join(responses.dropDuplicates(["refers_to_record"]), "refers_to_record")
-        .withColumn("payload", F.col("stored"))
-        .drop("stored")
-    )
-    return records.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
+    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.join(payloads, "refers_to_record"))

@@ -125,6 +125,23 @@ def test_mix_places_every_row_within_its_window(spark):
     assert mixing.in_mixed_order(docs.limit(0), *mixing.tempered_shares(docs.limit(0))).count() == 0
 
 
+def test_many_small_sources_keep_to_their_weights(spark):
+    sources, each = 3000, 3
+    docs = spark.range(sources * each).select(F.col("id").alias("doc_id"), F.concat(F.lit("site"), F.col("id") % sources).alias("source"))
+    got = mixing.mix_sources(docs, *mixing.tempered_shares(docs)).select("doc.source", "position").orderBy("position").collect()
+    assert [r.position for r in got] == list(range(sources * each))
+    for turn in range(each):
+        assert len({r.source for r in got[turn * sources : (turn + 1) * sources]}) == sources
+    # Sources of different sizes: each stays near its share of the places while all last.
+    sized = docs.withColumn("source", F.when(F.col("doc_id") < 6000, F.col("doc_id") % 1500).otherwise(1500 + F.col("doc_id") % 1500).cast("string"))
+    got = mixing.mix_sources(sized, {}).select("doc.source", "position").orderBy("position").collect()
+    weights = {str(s): (4 if s < 1500 else 2) ** mixing.POWER for s in range(3000)}
+    total, seen = sum(weights.values()), dict.fromkeys(weights, 0)
+    for place, r in enumerate(got[:5000], 1):
+        seen[r.source] += 1
+        assert abs(seen[r.source] - place * weights[r.source] / total) < 1.01
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     entries = [
         ("bad.org", "block", date(2024, 1, 10)),
