@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, jobs, mixing, near_duplicates, secret_scan, toxicity
-from starmart.session import fresh_path
+from starmart.session import fresh_path, staged
 from starmart.sources.tables import read_table
 
 
@@ -22,11 +22,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Of rows that share an id, all stay or all go."""
-    dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """Keep one document of each group of near copies: the smallest id among those without a
+    benchmark passage, or among all if every copy holds one.
+
+    So a clean copy does not go with a contaminated one.  Of rows that share an id, all
+    stay or all go; rows without an id, and texts without words, stay."""
+    groups = staged(near_duplicates.near_duplicates(docs), "copy-groups").where("doc_id is not null")
+    several = groups.where(~F.col("kept")).select("component_id").distinct()
+    members = groups.join(several, "component_id", "left_semi").select("doc_id", "component_id").distinct()
+    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text")
+    found = decontamination.benchmark_passages(texts, read_table(spark, tables_dir, "benchmark")).where(F.size("hit_words") > 0)
+    contaminated = found.select("doc.doc_id", F.lit(True).alias("hit")).distinct()
+    judged = staged(members.join(contaminated, "doc_id", "left").withColumn("hit", F.coalesce("hit", F.lit(False))), "copies")
+    stays = judged.groupBy("component_id").agg(F.min(F.struct("hit", "doc_id"))["doc_id"].alias("doc_id"))
+    dropped = judged.join(stays, "doc_id", "left_anti").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
