@@ -29,13 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     stay or all go; rows without an id, and texts without words, stay."""
     groups = staged(near_duplicates.near_duplicates(docs), "copy-groups").where("doc_id is not null")
     several = groups.where(~F.col("kept")).select("component_id").distinct()
-    members = groups.join(several, "component_id", "left_semi").select("doc_id", "component_id").distinct()
+    # Lists of ids are staged: their stored size tells whether a join with the texts needs a shuffle of them.
+    members = staged(groups.join(several, "component_id", "left_semi").select("doc_id", "component_id").distinct(), "members")
     texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text")
     found = decontamination.benchmark_passages(texts, read_table(spark, tables_dir, "benchmark")).where(F.size("hit_words") > 0)
     contaminated = found.select("doc.doc_id", F.lit(True).alias("hit")).distinct()
     judged = staged(members.join(contaminated, "doc_id", "left").withColumn("hit", F.coalesce("hit", F.lit(False))), "copies")
     stays = judged.groupBy("component_id").agg(F.min(F.struct("hit", "doc_id"))["doc_id"].alias("doc_id"))
-    dropped = judged.join(stays, "doc_id", "left_anti").select("doc_id")
+    dropped = staged(judged.join(stays, "doc_id", "left_anti").select("doc_id"), "dropped-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
