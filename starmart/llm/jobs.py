@@ -73,10 +73,11 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every page to a web archive that stores equal payloads once, and list the records read back."""
-    path = fresh_path(spark, "archive")
+    """Write every page to a web archive, store its payloads once each, and list the records put together again."""
+    path, store = fresh_path(spark, "archive"), fresh_path(spark, "archive-store")
     warc.write_archive(read_table(spark, tables_dir, "pages"), path)
-    return warc.full_records(staged(warc.read_archive(spark, path), "records")).select(
+    warc.store_archive(spark, path, store)
+    return warc.full_records(spark, store).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
 

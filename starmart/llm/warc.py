@@ -1,10 +1,11 @@
-"""Web archives that store each payload once, and the way back to full records.
+"""Web archives and a content-addressed store that holds each of their payloads once.
 
-Records are written as WARC 1.1 text, gzip-compressed, by Spark's text writer.
-Among captures with equal payloads (by SHA-256) one becomes the ``response`` that
-holds the bytes; the others become ``revisit`` records: their own headers, the
-payload's digest and a reference.  Reading checks every payload against its
-digest, and a join brings the bytes back to the revisits.
+``write_archive`` writes WARC 1.1 files, in which every record is a gzip member of its
+own.  Among captures with equal payloads (by SHA-256) one becomes the ``response`` that
+holds the bytes; the others become ``revisit`` records.  ``store_archive`` reads such
+files, checks every payload against its digests and stores two tables: the exact headers
+of all records, and the payloads, once each, under their SHA-256.  ``full_records`` joins
+the two back to whole records.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import staged
 
-FILE_RECORDS = 20_000  # records in one archive file, at most
+FILE_BYTES = 64 << 20  # compressed bytes after which an archive file ends
 BATCH_BYTES = 8 << 20  # payload bytes handed on at once while reading
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -48,15 +49,42 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def _archive_files(file_bytes: int):
+    """Compress each record by itself and hand on the bytes of one file at a time.
+
+    The text writer ends each file with a zero byte.  That is the last byte of a gzip member of
+    less than 16 MB, so it is left out here; after a larger record, an empty member follows."""
+
+    def file(members: list[bytes]) -> pa.RecordBatch:
+        if members[-1][-1]:
+            members.append(gzip.compress(b"", mtime=0))
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(members)[:-1]], pa.binary())], ["value"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+        for batch in batches:
+            for record in batch.column("record"):
+                members.append(gzip.compress(record.as_buffer(), 6, mtime=0))
+                size += len(members[-1])
+                if size >= file_bytes:
+                    yield file(members)
+                    members, size = [], 0
+        if members:
+            yield file(members)
+
+    return run
+
+
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write one WARC record per row of ``pages`` (``page_id``, ``url``, ``html``) under ``path``.
 
     The payload is the html in UTF-8; a null html is an empty payload.  Of pages
     with equal payloads of at least ``least_bytes`` bytes, the one with the largest
     page_id is the response, the others revisit it; smaller payloads are always
-    stored.  White space and control characters in a url are percent-encoded.
+    written.  White space and control characters in a url are percent-encoded.
     Repeated rows each get a record.  A page without an id is a response unless a
-    page with an id has the same payload.
+    page with an id has the same payload.  An empty table gives an archive without
+    records.  A file ends after ``file_bytes`` compressed bytes.
     """
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -90,6 +118,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
+        _header("Payload-SHA256", F.col("key")),
         _header("WARC-Profile", F.when(F.col("revisit"), F.lit(REVISIT_PROFILE))),
         _header("WARC-Refers-To", revisited),
         _header("Page-ID", F.col("page_id").cast("string")),
@@ -98,92 +127,131 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit("\r\n\r\n"),
         http,
         payload,
-        F.lit("\r\n\r"),  # the writer's line end completes the record
+        F.lit("\r\n\r\n"),
     )
-    records.select(record.alias("value")).write.option("compression", "gzip").option("lineSep", "\n").option(
-        "maxRecordsPerFile", FILE_RECORDS
-    ).text(path)
+    files = records.select(record.cast("binary").alias("record")).mapInArrow(_archive_files(file_bytes), "value binary")
+    files.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
-def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[str, dict[str, str], bytes]]:
-    """Header text, header fields (lower-case names) and content of each record in a WARC stream."""
+def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
+    """Exact header, header fields (lower-case names) and content of each record in a WARC stream."""
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
         lines = [version]
         while (line := stream.readline()) not in (b"\r\n", b""):
             lines.append(line)
-        header = b"".join(lines).decode("utf-8")
-        fields = dict(re.findall(r"^([^:\r\n]+): *(.*?)\r?$", header, re.M))
-        fields = {name.lower(): value for name, value in fields.items()}
+        header = b"".join(lines)
+        found = re.findall(r"^([^:\r\n]+): *(.*?)\r?$", header.decode("utf-8", "replace"), re.M)
+        fields = {name.lower(): value for name, value in found}
         length = int(fields["content-length"])
         content = stream.read(length)
         if len(content) != length or stream.read(4) != b"\r\n\r\n":
             raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
-        yield header, fields, content
+        yield header + line, fields, content
 
 
 _RECORD = pa.schema(
     [
-        ("record_id", pa.string()),
-        ("header", pa.string()),
+        ("place", pa.string()),
+        ("header", pa.binary()),
         ("page_id", pa.int64()),
         ("url", pa.string()),
         ("record_type", pa.string()),
-        ("refers_to_record", pa.string()),
         ("payload_digest", pa.string()),
+        ("payload_key", pa.string()),
         ("payload", pa.binary()),
     ]
 )
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for batch in batches:
-        for file in batch.column("content"):
-            for header, fields, content in parse_records(gzip.GzipFile(fileobj=io.BytesIO(file.as_buffer()))):
-                payload = content.partition(b"\r\n\r\n")[2]
-                digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                stored = fields["warc-type"] != "revisit"
-                if stored and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                    raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
-                page_id = fields.get("page-id")
-                rows.append(
-                    (
-                        fields["warc-record-id"], header, int(page_id) if page_id else None, fields.get("warc-target-uri"),
-                        fields["warc-type"], fields.get("warc-refers-to"), digest, payload if stored else None,
+def _checked_key(fields: dict[str, str], payload: bytes) -> str:
+    """The SHA-256 of a payload, which must match both digests in its header."""
+    key = hashlib.sha256(payload).hexdigest()
+    weak = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if fields["warc-payload-digest"] != f"sha1:{weak}" or fields["payload-sha256"] != key:
+        raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
+    return key
+
+
+def _reader(with_payloads: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for batch in batches:
+            for path, file in zip(batch.column("path").to_pylist(), batch.column("content")):
+                for number, (header, fields, content) in enumerate(parse_records(gzip.GzipFile(fileobj=io.BytesIO(file.as_buffer())))):
+                    http, blank, payload = content.partition(b"\r\n\r\n")
+                    stored = fields["warc-type"] != "revisit"
+                    key = _checked_key(fields, payload) if stored else fields["payload-sha256"]
+                    page_id = fields.get("page-id")
+                    rows.append(
+                        (
+                            f"{path}#{number}", header + http + blank, int(page_id) if page_id else None, fields.get("warc-target-uri"),
+                            fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:"), key,
+                            payload if stored and with_payloads else None,
+                        )
                     )
-                )
-                held += len(content)
-                if held >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
-                    rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records stored under ``path``, each payload checked against its digest.
-
-    Returns ``record_id``, ``header`` (exact text), ``page_id``, ``url``,
-    ``record_type``, ``refers_to_record``, ``payload_digest`` and ``payload`` (null
-    for a revisit)."""
-    files = spark.read.format("binaryFile").load(path).select("content")
+                    held += len(header) + len(http) + with_payloads * len(payload)
+                    if held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
+                        rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
+
+    return run
+
+
+def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+    """The records that ``write_archive`` wrote under ``path``, each payload checked against its digests.
+
+    Returns ``place`` (file and number within it), ``header`` (exact bytes, up to the
+    payload), ``page_id``, ``url``, ``record_type``, ``payload_digest`` (SHA-1 in base32),
+    ``payload_key`` (SHA-256 in hex) and ``payload``, which is null for a revisit and
+    without ``with_payloads``.  A page without an id or a url has null there."""
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(
-        _read,
-        "record_id string, header string, page_id long, url string, record_type string, refers_to_record string, "
-        "payload_digest string, payload binary",
+        _reader(with_payloads),
+        "place string, header binary, page_id long, url string, record_type string, payload_digest string, "
+        "payload_key string, payload binary",
+    )
+
+
+def store_archive(spark: SparkSession, path: str, store: str) -> None:
+    """Store the records under ``path`` as two tables in the new folder ``store``.
+
+    ``headers`` has a row per record, without its payload.  ``payloads`` has each distinct
+    payload once: ``payload_key``, ``held_by`` (page_id of the record it was taken from) and
+    ``payload``.  An archive without records gives two empty tables."""
+    read_archive(spark, path, with_payloads=False).drop("payload").write.option("compression", "zstd").parquet(f"{store}/headers")
+    responses = spark.read.parquet(f"{store}/headers").where("record_type <> 'revisit'")
+    # Payloads that lie in the archive several times: one place of each is taken.
+    repeated = staged(
+        responses.groupBy("payload_key").agg(F.min("place").alias("taken"), F.count(F.lit(1)).alias("places")).where("places > 1"),
+        "repeated-payloads",
+    )
+    payloads = (
+        read_archive(spark, path)
+        .where("payload is not null")
+        .join(repeated, "payload_key", "left")
+        .where("taken is null or taken = place")
+        .select("payload_key", F.col("page_id").alias("held_by"), "payload")
     )
+    payloads.write.option("compression", "zstd").parquet(f"{store}/payloads")
 
 
-def full_records(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload of the record it refers to, and ``refers_to``, that record's page_id."""
-    revisits = records.where("record_type = 'revisit'").drop("payload")
-    responses = records.where("record_type = 'response'")
-    wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
-    referred = responses.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
-    # Staged, so that adaptive execution can split the revisits of a very common payload.
-    payloads = staged(
-        referred.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload"), "revisited-payloads"
+def full_records(spark: SparkSession, store: str) -> DataFrame:
+    """Every record of a store with its payload, revisits too, and ``refers_to``: the page_id of
+    the record that a revisit refers to (null for others)."""
+    # Both sides are plain scans, so adaptive execution can split the records of a very common payload.
+    headers, payloads = spark.read.parquet(f"{store}/headers"), spark.read.parquet(f"{store}/payloads")
+    return (
+        headers.join(payloads, "payload_key", "left")
+        .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("held_by")))
+        .drop("held_by")
     )
-    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.join(payloads, "refers_to_record"))
+
+
+def archived_bytes() -> Column:
+    """The exact bytes of a full record as they stood in its archive file, before compression."""
+    own = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+    return F.concat("header", own, F.lit(b"\r\n\r\n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 
 import numpy as np
@@ -97,13 +98,38 @@ def test_archive_round_trip(spark, least):
     long = "WARC/1.1\r\n\r\n é" * 50
     rows = [(1, "http://a/ b", long), (5, "http://c/", long), (3, None, long), (2, "u", None), (4, "u", ""), (6, "u", "x\n"), (None, "u", long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    path = fresh_path(spark, "archive")
-    warc.write_archive(pages, path, least)
-    got = {r.page_id: r for r in warc.full_records(warc.read_archive(spark, path)).collect()}
+    path, store = fresh_path(spark, "archive"), fresh_path(spark, "store")
+    warc.write_archive(pages, path, least, file_bytes=500)
+    warc.store_archive(spark, path, store)
+    got = {r.page_id: r for r in warc.full_records(spark, store).withColumn("bytes", warc.archived_bytes()).collect()}
     assert len(got) == len(rows)
     assert all(bytes(got[i].payload) == (html or "").encode() for i, _, html in rows)
     assert {i: r.refers_to for i, r in got.items()} == {1: 5, 3: 5, None: 5, 5: None, 2: None if least else 4, 4: None, 6: None}
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in got.values())
+    payloads = [bytes(r.payload) for r in spark.read.parquet(f"{store}/payloads").collect()]
+    assert sorted(payloads) == sorted({(html or "").encode() for _, _, html in rows})
+    files = spark.read.format("binaryFile").load(path).orderBy("path").collect()
+    assert len(files) > 1
+    # Each record is a gzip member of its own, and the store gives back its exact bytes.
+    members = b"".join(bytes(f.content) for f in files).split(b"\x1f\x8b\x08")[1:]
+    assert sorted(gzip.decompress(b"\x1f\x8b\x08" + m) for m in members) == sorted(bytes(r.bytes) for r in got.values())
+
+
+def test_archives_of_odd_tables(spark):
+    big = "".join(map(str, range(3_000_000)))  # over 16 MB
+    twice = [(7, "u", big), (7, "u", big), (None, None, "z"), (None, None, "z")]
+    for rows in (twice, []):
+        path, store = fresh_path(spark, "archive"), fresh_path(spark, "store")
+        warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+        warc.store_archive(spark, path, store)
+        got = warc.full_records(spark, store).select("page_id", "record_type", F.octet_length("payload").alias("size")).collect()
+        assert sorted(got, key=str) == sorted([(i, "response", len(html)) for i, _, html in rows], key=str)
+
+
+def test_a_changed_payload_is_noticed():
+    fields = {"warc-record-id": "r", "warc-payload-digest": "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ", "payload-sha256": "0" * 64}
+    with pytest.raises(ValueError, match="does not match"):
+        warc._checked_key(fields, b"")
 
 
 def test_mix_places_every_row_within_its_window(spark):
