@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, approx, buyers, checks, enrich, identity, marts, models, pipelines, products, reads, recommendations, star as star_plans
+from starmart.plans import analytics, approx, buyers, checks, enrich, identity, marts, models, pipelines, products, reads, recommendations, repurchase, retention, star as star_plans
 from starmart.session import fresh_path, staged
 from starmart.sources import clustered, csv_feed
 from starmart.sources.tables import Star, read_star, read_table
@@ -516,3 +516,14 @@ def fact_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension members that the feed would add or change."""
     return pipelines.dimension_batch_preview(_star(spark, tables_dir), _feed(spark, tables_dir))
+
+
+def customer_data_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact and the customers without the personal data of customers inactive for three years."""
+    fact, customers = (read_table(spark, tables_dir, name) for name in ("fact_sales", "dim_customer"))
+    return retention.apply_retention(fact, customers, fresh_path(spark, "retained"))
+
+
+def customer_repurchase_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer was to buy in the last 90 days, and whether they did."""
+    return repurchase.repurchase_scores(read_table(spark, tables_dir, "fact_sales"))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_staged_paths: list[str] = []  # what ``staged`` wrote since the last ``remove_staged``
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -26,10 +27,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the scratch folder and read it back, so that later steps neither
     recompute it nor depend on the executors that made it."""
     path = fresh_path(df.sparkSession, name)
+    _staged_paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the tables that ``staged`` wrote in this process, and return how many there were.
+
+    Call it when the results of the jobs run so far are written: a DataFrame that still reads a
+    staged table fails afterwards."""
+    removed = 0
+    while _staged_paths:
+        location = spark._jvm.org.apache.hadoop.fs.Path(_staged_paths.pop())
+        removed += location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    return removed
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can open."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

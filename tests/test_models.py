@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import approx, identity, marts, models
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import Star, read_star, read_table
 from tests.conftest import tables
 
 
@@ -60,6 +60,23 @@ def test_heavy_hitters(star):
         assert abs(est - per[key]) <= 0.001 * total
 
 
+def test_heavy_hitters_in_any_order(spark):
+    # Each task meets thousands of rare products before, between and after the frequent ones.
+    rare = [(f"p{k}", None, 1) for k in range(9000)]
+    often = [("top", "b", 3), (None, None, 2), ("top", None, 1)] * 100
+    returned = [("returned", "b", 500), ("returned", "b", -490), ("rare", "b", None)]
+    for rows in (often + rare + returned, rare + often + returned, rare[:4500] + returned + often + rare[4500:]):
+        fact = spark.createDataFrame(rows, "product_name string, product_brand string, sale_quantity int").coalesce(1)
+        star = Star(fact, *[None] * 5)
+        got = {(r.product_name, r.product_brand): r.est_units for r in approx.approx_top_products(star).collect()}
+        assert got == {("top", "b"): 300, (None, None): 200, ("top", None): 100}
+    frequent = fact.selectExpr("product_name", "product_brand", "cast(sale_quantity as long) as units").where("units > 0")
+    assert frequent.mapInArrow(approx._frequent_products(50), frequent.schema).count() <= 50
+    cancelled = fact.union(fact.selectExpr("product_name", "product_brand", "-sale_quantity").where("product_name like 'p%'"))
+    assert approx.approx_top_products(Star(cancelled, *[None] * 5)).count() == 4
+    assert approx.approx_top_products(Star(fact.limit(0), *[None] * 5)).count() == 0
+
+
 def union_find_clusters(rows):
     parent = {}
 

@@ -7,6 +7,7 @@ import random
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from starmart import session
 from starmart.operators.dedup import keep_smallest
 from starmart.operators.period import pct_change, with_previous
 from starmart.operators.ranking import global_rank, top_k, top_k_within
@@ -136,3 +137,16 @@ def test_components_match_union_find_on_random_graphs(spark):
     edges = spark.createDataFrame(links, "node string, key string")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == want
+
+
+def test_only_staged_tables_are_removed(spark):
+    session.remove_staged(spark)
+    other = session.fresh_path(spark, "other")
+    spark.range(3).write.parquet(other)
+    held = session.staged(spark.range(5), "held")
+    assert held.count() == 5
+    (file,) = {f.rsplit("/", 1)[0] for f in held.inputFiles()}
+    assert session.path_exists(spark, file)
+    assert session.remove_staged(spark) == 1
+    assert not session.path_exists(spark, file) and spark.read.parquet(other).count() == 3
+    assert session.remove_staged(spark) == 0
