@@ -3,7 +3,7 @@
 Intermediate tables that cut lineage (for example the staged sort of a global
 ranking) are written under the folder the cluster names in
 ``spark.checkpoint.dir``, or under the session's warehouse folder where that is
-not set.  Both are shared by the driver and all executors.
+not set.  It must be shared by the driver and all executors.
 """
 
 from __future__ import annotations
@@ -18,8 +18,17 @@ _staged_paths: list[str] = []  # what ``staged`` wrote since the last ``remove_s
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared scratch folder of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    """The shared scratch folder of this session.
+
+    On a cluster, a folder on the local disk of one machine is no place to share tables, so
+    there the setting is needed unless the warehouse lies on shared storage."""
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = spark.conf.get("spark.master", "local").startswith("local")
+        if not on_one_machine and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        root = f"{warehouse}/_scratch"
     return root.rstrip("/")
 
 

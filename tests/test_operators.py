@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -150,3 +152,15 @@ def test_only_staged_tables_are_removed(spark):
     assert session.remove_staged(spark) == 1
     assert not session.path_exists(spark, file) and spark.read.parquet(other).count() == 3
     assert session.remove_staged(spark) == 0
+
+
+def test_a_cluster_needs_a_shared_scratch_folder():
+    def root(**settings):
+        return session.scratch_root(SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key.split(".")[-2], default))))
+
+    assert root(checkpoint="hdfs://n/scratch/", master="yarn") == "hdfs://n/scratch"
+    assert root(warehouse="s3a://b/w") == "s3a://b/w/_scratch"
+    assert root(warehouse="file:/w") == "file:/w/_scratch"
+    for local in ("file:/w", "file:///w", "/w"):
+        with pytest.raises(ValueError, match="share"):
+            root(warehouse=local, spark="yarn")
