@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,5 +53,8 @@ def repurchase_scores(fact_sales: DataFrame, days: int = 90) -> DataFrame:
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     learner = LogisticRegression(labelCol="label", maxIter=100)
     model = learner.fit(vectors.transform(earlier.withColumn("label", F.col("bought_again").cast("double"))))
-    scored = model.transform(vectors.transform(now))
-    return scored.select("customer_email", vector_to_array("probability")[1].alias("score"), "bought_again")
+    # The fitted model refers to its session, which cannot be sent to tasks once a write was observed; its coefficients can.
+    margin = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients, strict=True):
+        margin += F.col(name) * float(weight)
+    return now.select("customer_email", (1 / (1 + F.exp(-margin))).alias("score"), "bought_again")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.plans import repurchase, retention
 from starmart.session import fresh_path
+from starmart.sources.sinks import write_counted
 from starmart.sources.tables import read_table
 from tests.conftest import tables
 
@@ -76,3 +77,11 @@ def test_repurchase_scores_ignore_what_comes_later(spark):
     few = repurchase.repurchase_scores(sales(spark, [("a@t", start), ("b@t", start + timedelta(95)), (None, start), ("a@t", None)])).collect()
     assert [tuple(r) for r in few] == [("a@t", 0.5, False)]
     assert repurchase.repurchase_scores(sales(spark, [])).count() == 0
+
+
+def test_repurchase_scores_after_an_observed_write(spark):
+    write_counted(spark.range(3), fresh_path(spark, "counted"))
+    start = date(2023, 1, 1)
+    rows = [(f"c{c}@t", start + timedelta(days)) for c in range(8) for days in range(0, 300, 20 + 40 * (c % 4))]
+    scores = repurchase.repurchase_scores(sales(spark, rows)).collect()
+    assert len(scores) == 8 and len({r.score for r in scores}) > 1
