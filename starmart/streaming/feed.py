@@ -1,8 +1,9 @@
 """Structured Streaming jobs over arriving feed, fact and export-file tables.
 
-A table is read as a stream of Parquet files in arrival order; each trigger
-takes up to ``files_per_batch`` new files, and the job can stop and restart at
-any point from its checkpoint.  Exactly-once results come from two patterns:
+A table is read as a stream of Parquet files in arrival order; a micro-batch
+takes new files up to ``batch_bytes`` together, so that their number follows the
+amount of data and not how it is cut into files.  The job can stop and restart
+at any point from its checkpoint.  Exactly-once results come from two patterns:
 
 * Spark's file sink, whose commit log makes appended rows visible once;
 * ``foreachBatch`` writers that store each micro-batch under its batch id with
@@ -26,12 +27,15 @@ from starmart import schemas
 from starmart.functions.money import SUM_TYPE
 from starmart.operators.dedup import keep_smallest
 from starmart.plans import star as star_plans
-from starmart.session import matching_paths, staged, table_path
+from starmart.session import matching_paths, path_exists, staged, table_path
 from starmart.sources import csv_feed
 from starmart.sources.tables import DECLARED, table_location
 from starmart.sources.versions import complete_versions, newest_version, version_path, write_version
 
 
+BATCH_BYTES = 256 * 1024**2  # compressed: enough to keep a cluster busier with rows than with starting batches
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A folder whose Parquet files matching ``pattern`` arrive over time, with their schema."""
@@ -41,13 +45,15 @@ class StreamTable:
     pattern: str
     schema: T.StructType
 
-    def read(self, files_per_batch: int | None = 1) -> DataFrame:
-        """The stream, all new files in one batch if no number is given; an error if no file has arrived yet, since a misspelt folder would look the same."""
+    def read(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The stream, in batches of at least one file and otherwise up to ``batch_bytes``, or of all new files if that is None.
+
+        An error if no file has arrived yet, since a misspelt folder would look the same."""
         if not matching_paths(self.spark, f"{self.folder.rstrip('/')}/{self.pattern}"):
             raise FileNotFoundError(f"no {self.pattern} in {self.folder}")
         stream = self.spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
-        if files_per_batch:
-            stream = stream.option("maxFilesPerTrigger", files_per_batch)
+        if batch_bytes:
+            stream = stream.option("maxBytesPerTrigger", batch_bytes)
         return stream.parquet(self.folder)
 
 
@@ -81,9 +87,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ------------------------------------------------------------ raw feed ingest
 
 
-def ingest_feed(source: StreamTable, raw_table: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def ingest_feed(source: StreamTable, raw_table: str, checkpoint: str, batch_bytes: int | None = BATCH_BYTES) -> None:
     """Append every arriving feed row, unchanged and typed, to ``raw_table`` exactly once."""
-    stream = source.read(files_per_batch)
+    stream = source.read(batch_bytes)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", raw_table))
 
 
@@ -95,18 +101,18 @@ def read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
 # ------------------------------------------------------------ running aggregates
 
 
-MERGE_EVERY = 20  # micro-batches after which a log is reduced to one row per key
+MERGE_EVERY = 20  # tables of one level of a log that are reduced to one of the next
 
 
 @dataclass(frozen=True)
 class KeyedLog:
     """Keyed rows that micro-batches change.
 
-    A batch stores only the rows that it changed, under ``target/changes``.  Every
-    ``MERGE_EVERY`` batches all rows so far are reduced to one per key and stored under
-    ``target/merged``.  Reading takes the newest merged table and the changes after it,
-    so neither a batch nor a read grows with the number of batches.  ``reduce`` picks a
-    key's row and must not depend on how often or in what order rows are reduced.
+    A batch stores only its own rows, under ``target/changes``.  Every ``MERGE_EVERY``
+    batches these are reduced to one row per key and stored as one table, every
+    ``MERGE_EVERY`` such tables likewise, and so on.  So a row is rewritten once a level,
+    and a read takes few tables however many batches there were.  ``reduce`` makes one row
+    per key and must not depend on how often or in what order rows are reduced.
     """
 
     target: str
@@ -115,68 +121,74 @@ class KeyedLog:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         write_version(batch, f"{self.target}/changes", batch_id)
-        if (batch_id + 1) % MERGE_EVERY == 0:
-            write_version(self.read(batch.sparkSession, batch_id), f"{self.target}/merged", batch_id)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """One row per key, from merged tables older than batch ``before`` if it is given."""
-        merged = [n for n in complete_versions(spark, f"{self.target}/merged") if before is None or n < before][-1:]
-        changes = complete_versions(spark, f"{self.target}/changes", *merged)
-        paths = [version_path(f"{self.target}/merged", n) for n in merged]
-        paths += [version_path(f"{self.target}/changes", n) for n in changes]
+        span = MERGE_EVERY
+        while (batch_id + 1) % span == 0:
+            parts = self._tables(batch.sparkSession, batch_id - span + 1, batch_id, span // MERGE_EVERY)
+            write_version(self._reduced(batch.sparkSession, parts), f"{self.target}/merged-{span}", batch_id)
+            span *= MERGE_EVERY
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key."""
+        newest = max(complete_versions(spark, f"{self.target}/changes"), default=-1)
+        return self._reduced(spark, self._tables(spark, 0, newest, MERGE_EVERY ** 8))
+
+    def _tables(self, spark: SparkSession, first: int, last: int, widest: int) -> list[str]:
+        """The fewest tables, of at most ``widest`` batches each, that hold the batches ``first`` to ``last``."""
+        found = []
+        while last >= first:
+            span = widest
+            while span > 1 and ((last + 1) % span or not path_exists(spark, f"{version_path(f'{self.target}/merged-{span}', last)}/_SUCCESS")):
+                span //= MERGE_EVERY
+            found.append(version_path(f"{self.target}/merged-{span}" if span > 1 else f"{self.target}/changes", last))
+            last -= span
+        return found
+
+    def _reduced(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return self.reduce(spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema))
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest version of each key in a log of aggregates (largest batch id wins)."""
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    return log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v")).select(*keys, *[f"_v.{c}" for c in values], "_v.batch")
-
-
-def aggregate_log(target: str, keys: dict[str, str], with_units: bool) -> KeyedLog:
-    """The log of running aggregates per key; ``keys`` maps key columns to their types."""
-    values = "amount_sum decimal(20,2), sales_count bigint" + (", units bigint" if with_units else "")
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in keys.items()), values, "batch bigint"])
-    return KeyedLog(target, schema, lambda log: latest_per_key(log, list(keys)))
+def sums_log(target: str, keys: dict[str, str], with_units: bool) -> KeyedLog:
+    """The log of revenue, count (and units) per key, to which each batch adds; ``keys`` maps key columns to their types."""
+    values = {"amount_sum": "decimal(20,2)", "sales_count": "bigint"} | ({"units": "bigint"} if with_units else {})
+    schema = ", ".join(f"{name} {kind}" for name, kind in (keys | values).items())
+    return KeyedLog(target, schema, lambda log: log.groupBy(*keys).agg(*[F.sum(v).cast(kind).alias(v) for v, kind in values.items()]))
 
 
 MONTH_KEYS = {"year": "int", "month": "int"}
 STORE_DAY_KEYS = {"store_email": "string", "sale_date": "date"}
 
 
-def run_keyed_aggregate(
-    stream: DataFrame, keys: list[Column | str], log: KeyedLog, checkpoint: str, with_units: bool
-) -> None:
-    """Keep revenue, count (and units) per key up to date: each micro-batch logs the keys it changed."""
+def run_keyed_sums(stream: DataFrame, keys: list[Column | str], log: KeyedLog, checkpoint: str, with_units: bool) -> None:
+    """Keep revenue, count (and units) per key up to date: each micro-batch logs what it adds to the keys it has.
+
+    The log holds all that is needed of earlier batches, so a batch costs what its own rows cost."""
     aggs = [
         F.sum("sale_total_price").cast(SUM_TYPE).alias("amount_sum"),
         F.count(F.lit(1)).alias("sales_count"),
     ]
     if with_units:
         aggs.append(F.sum("sale_quantity").alias("units"))
-    agg = stream.groupBy(*keys).agg(*aggs)
     _run(
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: log.write(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: log.write(batch.groupBy(*keys).agg(*aggs), batch_id))
     )
 
 
-def stream_monthly_sales(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_monthly_sales(source: StreamTable, target: str, checkpoint: str, batch_bytes: int | None = BATCH_BYTES) -> None:
     """Monthly revenue, count and units over the sales stream; late rows update their month."""
     d = F.col("sale_date")
-    stream = source.read(files_per_batch).where(d.isNotNull())
-    run_keyed_aggregate(
+    stream = source.read(batch_bytes).where(d.isNotNull())
+    run_keyed_sums(
         stream,
         [F.year(d).alias("year"), F.month(d).alias("month")],
-        aggregate_log(target, MONTH_KEYS, with_units=True),
+        sums_log(target, MONTH_KEYS, with_units=True),
         checkpoint,
         with_units=True,
     )
 
 
 def read_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
-    return aggregate_log(target, MONTH_KEYS, with_units=True).read(spark).select(
+    return sums_log(target, MONTH_KEYS, with_units=True).read(spark).select(
         "year",
         "month",
         F.col("amount_sum").cast("double").alias("total_revenue"),
@@ -185,27 +197,27 @@ def read_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def stream_daily_store_revenue(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_daily_store_revenue(source: StreamTable, target: str, checkpoint: str, batch_bytes: int | None = BATCH_BYTES) -> None:
     """Daily revenue and count per stored store email over the sales stream; late rows included."""
-    stream = source.read(files_per_batch).where(F.col("sale_date").isNotNull())
-    log = aggregate_log(target, STORE_DAY_KEYS, with_units=False)
-    run_keyed_aggregate(stream, list(STORE_DAY_KEYS), log, checkpoint, with_units=False)
+    stream = source.read(batch_bytes).where(F.col("sale_date").isNotNull())
+    log = sums_log(target, STORE_DAY_KEYS, with_units=False)
+    run_keyed_sums(stream, list(STORE_DAY_KEYS), log, checkpoint, with_units=False)
 
 
 def read_daily_store_revenue(spark: SparkSession, target: str) -> DataFrame:
-    return aggregate_log(target, STORE_DAY_KEYS, with_units=False).read(spark).select(
+    return sums_log(target, STORE_DAY_KEYS, with_units=False).read(spark).select(
         "store_email", "sale_date", F.col("amount_sum").cast("double").alias("total_revenue"), "sales_count"
     )
 
 
 def stream_late_sales_watermark(
-    source: StreamTable, target: str, checkpoint: str, delay: str = "30 days", files_per_batch: int = 1
+    source: StreamTable, target: str, checkpoint: str, delay: str = "30 days", batch_bytes: int | None = BATCH_BYTES
 ) -> None:
     """Daily store revenue with an event-time watermark: a (store, day) is written once, when the
     watermark passes the day's end, and rows arriving later than ``delay`` behind the newest
     sale are dropped.  State is bounded by the delay instead of growing with history."""
     stream = (
-        source.read(files_per_batch)
+        source.read(batch_bytes)
         .where(F.col("sale_date").isNotNull())
         .withColumn("event_time", F.col("sale_date").cast("timestamp"))
         .withWatermark("event_time", delay)
@@ -224,10 +236,10 @@ def stream_late_sales_watermark(
 
 
 def stream_top_products(
-    source: StreamTable, target: str, checkpoint: str, k: int = 10, files_per_batch: int = 1
+    source: StreamTable, target: str, checkpoint: str, k: int = 10, batch_bytes: int | None = BATCH_BYTES
 ) -> None:
     """A live top-k of (product_name, product_brand) by units, rewritten after every micro-batch."""
-    units = source.read(files_per_batch).groupBy("product_name", "product_brand").agg(
+    units = source.read(batch_bytes).groupBy("product_name", "product_brand").agg(
         F.sum("sale_quantity").alias("total_units_sold")
     )
 
@@ -260,7 +272,7 @@ def customer_log(target: str) -> KeyedLog:
     return KeyedLog(target, f"_id int, {columns}", lambda rows: keep_smallest(rows, ["email"], order, order))
 
 
-def stream_dim_customer_upsert(source: StreamTable, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_dim_customer_upsert(source: StreamTable, target: str, checkpoint: str, batch_bytes: int | None = BATCH_BYTES) -> None:
     """Maintain the customer dimension from the streaming feed: each micro-batch adds its own
     winners, one row per email, and leaves the rest of the dimension untouched."""
     log = customer_log(target)
@@ -268,7 +280,7 @@ def stream_dim_customer_upsert(source: StreamTable, target: str, checkpoint: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(log.reduce(star_plans.cleaned_dimension_rows(batch, "dim_customer")), batch_id)
 
-    _run(source.read(files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    _run(source.read(batch_bytes).writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
 
 def read_dim_customer(spark: SparkSession, target: str) -> DataFrame:
@@ -280,7 +292,7 @@ def read_dim_customer(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_file_load(
-    source: StreamTable, root: str, checkpoint: str, files_per_batch: int = 1
+    source: StreamTable, root: str, checkpoint: str, batch_bytes: int | None = BATCH_BYTES
 ) -> None:
     """Load arriving export files into ``root/raw`` once per file name.
 
@@ -314,7 +326,7 @@ def incremental_file_load(
             F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0).cast("long").alias("rows_loaded"),
         ).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
 
-    stream = source.read(files_per_batch).select("file_name", "body", "_metadata")
+    stream = source.read(batch_bytes).select("file_name", "body", "_metadata")
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
 
 

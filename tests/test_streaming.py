@@ -37,7 +37,7 @@ def arrive(staged: str, folder: str, name: str, i: int) -> None:
 
 
 def run_in_two_sessions(spark, scratch, name, parts, start):
-    """Deliver the first half of the files, run, deliver the rest, run again from the checkpoint."""
+    """Deliver the first half of the files, run, deliver the rest, run again from the checkpoint; each file is a batch."""
     folder = os.path.join(scratch, "incoming")
     staged = split_table(os.path.join(tables("sf0.01"), f"{name}.parquet"), folder, name, parts)
     source = streams.table_stream(spark, folder, name)
@@ -45,11 +45,11 @@ def run_in_two_sessions(spark, scratch, name, parts, start):
     half = parts // 2
     for i in range(half):
         arrive(staged[i], folder, name, i)
-    start(source, out, cp)
+    start(source, out, cp, batch_bytes=1)
     for i in range(half, parts):
         arrive(staged[i], folder, name, i)
-    start(source, out, cp)
-    start(source, out, cp)
+    start(source, out, cp, batch_bytes=1)
+    start(source, out, cp, batch_bytes=1)
     return out
 
 
@@ -83,6 +83,27 @@ def test_missing_table_is_an_error(spark, scratch_dir):
         jobs.stream_monthly_sales(spark, scratch_dir)
 
 
+@pytest.mark.parametrize("start, table", [
+    (streams.stream_daily_store_revenue, "fact_sales"),
+])
+def test_small_files_share_a_batch(spark, scratch_dir, start, table):
+    folder, cp = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "cp")
+    for i, staged in enumerate(split_table(os.path.join(tables("sf0.001"), f"{table}.parquet"), folder, table, 5)):
+        arrive(staged, folder, table, i)
+    start(streams.table_stream(spark, folder, table), os.path.join(scratch_dir, "out"), cp)
+    assert [n for n in os.listdir(os.path.join(cp, "sources", "0")) if not n.startswith(".")] == ["0"]
+
+
+def test_logs_are_merged_level_by_level(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    log = streams.sums_log(scratch_dir, {"store_email": "string"}, with_units=False)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:  # a stop may make a batch run again
+        log.write(spark.sql(f"SELECT 's' AS store_email, {batch_id}.5BD AS amount_sum, 1L AS sales_count"), batch_id)
+    assert [(r.store_email, float(r.amount_sum), r.sales_count) for r in log.read(spark).collect()] == [("s", 40.5, 9)]
+    read = {os.path.relpath(os.path.dirname(f.removeprefix("file://")), scratch_dir) for f in log.read(spark).inputFiles()}
+    assert read == {"merged-8/version=7", "changes/version=8"}
+
+
 def test_monthly_sales_stream_equals_batch(spark, scratch_dir, star):
     out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 4, streams.stream_monthly_sales)
     got = streams.read_monthly_sales(spark, out).collect()
