@@ -127,6 +127,10 @@ class KeyedLog:
             write_version(self._reduced(batch.sparkSession, parts), f"{self.target}/merged-{span}", batch_id)
             span *= MERGE_EVERY
 
+    def changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return spark.read.schema(self.schema).parquet(version_path(f"{self.target}/changes", batch_id))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key."""
         newest = max(complete_versions(spark, f"{self.target}/changes"), default=-1)
@@ -235,25 +239,55 @@ def stream_late_sales_watermark(
     _run(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", target))
 
 
+PRODUCT_KEYS = ["product_name", "product_brand"]
+
+
+def totals_log(target: str) -> KeyedLog:
+    """The log of units sold per product, of which the newest batch's total stands."""
+    schema = "product_name string, product_brand string, total_units_sold bigint, batch bigint"
+    newest = [F.max_by("total_units_sold", "batch").alias("total_units_sold"), F.max("batch").alias("batch")]
+    return KeyedLog(f"{target}/totals", schema, lambda log: log.groupBy(*PRODUCT_KEYS).agg(*newest))
+
+
 def stream_top_products(
     source: StreamTable, target: str, checkpoint: str, k: int = 10, batch_bytes: int | None = BATCH_BYTES
 ) -> None:
-    """A live top-k of (product_name, product_brand) by units, rewritten after every micro-batch."""
-    units = source.read(batch_bytes).groupBy("product_name", "product_brand").agg(
-        F.sum("sale_quantity").alias("total_units_sold")
-    )
+    """A live top-k of (product_name, product_brand) by units, rewritten after every micro-batch.
+
+    A batch ranks the products that it changed together with the last top-k.  No other product
+    can have come up unless one of the last top-k lost units, as by a return; then all are ranked."""
+    units = source.read(batch_bytes).groupBy(*PRODUCT_KEYS).agg(F.sum("sale_quantity").alias("total_units_sold"))
+    totals = totals_log(target)
+    order = [
+        F.col("total_units_sold").desc_nulls_last(),
+        F.col("product_name").asc_nulls_last(),
+        F.col("product_brand").asc_nulls_last(),
+    ]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        order = [
-            F.col("total_units_sold").desc_nulls_last(),
-            F.col("product_name").asc_nulls_last(),
-            F.col("product_brand").asc_nulls_last(),
-        ]
-        top = batch.orderBy(*order).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        write_version(ranked.select("rank", "product_name", "product_brand", F.col("total_units_sold").cast("long")), target, batch_id)
-
-    _run(units.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
+        spark = batch.sparkSession
+        totals.write(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        ranked = totals.changes(spark, batch_id)
+        if batch_id:
+            last = spark.read.parquet(version_path(target, batch_id - 1)).drop("rank").withColumn("batch", F.lit(-1).cast("long"))
+            ranked = ranked.unionByName(last).groupBy(*PRODUCT_KEYS).agg(
+                F.max_by("total_units_sold", "batch").alias("total_units_sold"),
+                F.max(F.when(F.col("batch") < 0, F.col("total_units_sold"))).alias("before"),
+            )
+            if not ranked.where("total_units_sold < before").isEmpty():
+                ranked = totals.read(spark)
+        top = ranked.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        write_version(top.select("rank", *PRODUCT_KEYS, "total_units_sold"), target, batch_id)
+
+    # Totals of all products may outgrow the executors' memory; this store keeps them on disk and saves only what changed.
+    conf, store = source.spark.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(store)
+    conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = units.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).trigger(availableNow=True).start()
+    finally:
+        conf.set(store, before)
+    query.awaitTermination()
 
 
 def read_top_products(spark: SparkSession, target: str) -> DataFrame:

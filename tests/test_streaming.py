@@ -85,6 +85,7 @@ def test_missing_table_is_an_error(spark, scratch_dir):
 
 @pytest.mark.parametrize("start, table", [
     (streams.stream_daily_store_revenue, "fact_sales"),
+    (streams.stream_top_products, "fact_sales"),
 ])
 def test_small_files_share_a_batch(spark, scratch_dir, start, table):
     folder, cp = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "cp")
@@ -104,6 +105,18 @@ def test_logs_are_merged_level_by_level(spark, scratch_dir, monkeypatch):
     assert read == {"merged-8/version=7", "changes/version=8"}
 
 
+def test_top_products_after_returns(spark, scratch_dir):
+    folder, out, cp = (os.path.join(scratch_dir, n) for n in ("incoming", "out", "cp"))
+    schema = "product_name string, product_brand string, sale_quantity int"
+    batches = [[("a", None, 10), ("b", "x", 9), ("c", "x", 8), ("d", "x", None)], [("d", "x", 9)], [("a", None, -5)], [("c", "x", 3), ("a", None, 1)]]
+    tops = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        streams.stream_top_products(streams.StreamTable(spark, folder, "*.parquet", T.StructType.fromDDL(schema)), out, cp, k=2)
+        tops.append([(r.product_name, r.total_units_sold) for r in streams.read_top_products(spark, out).orderBy("rank").collect()])
+    assert tops == [[("a", 10), ("b", 9)], [("a", 10), ("b", 9)], [("b", 9), ("d", 9)], [("c", 11), ("b", 9)]]
+
+
 def test_monthly_sales_stream_equals_batch(spark, scratch_dir, star):
     out = run_in_two_sessions(spark, scratch_dir, "fact_sales", 4, streams.stream_monthly_sales)
     got = streams.read_monthly_sales(spark, out).collect()
