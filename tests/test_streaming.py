@@ -89,6 +89,7 @@ def test_missing_table_is_an_error(spark, scratch_dir):
     (streams.stream_monthly_sales, "fact_sales"),
     (streams.stream_late_sales_watermark, "fact_sales"),
     (streams.ingest_feed, "sales_feed"),
+    (streams.stream_dim_customer_upsert, "sales_feed"),
 ])
 def test_small_files_share_a_batch(spark, scratch_dir, start, table):
     folder, cp = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "cp")
