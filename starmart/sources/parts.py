@@ -39,9 +39,12 @@ def merge_rows(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     """Upsert: rows of ``batch`` replace ``existing`` rows of the same key; other existing rows stay.
 
     Both sides are cut to one row per key first and rows with a NULL in the key are left out."""
-    old, new = (cut_to_key(df.dropna(subset=list(keys)), keys) for df in (existing, batch))
-    kept = old.join(new.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(new).select(*existing.columns)
+    row = F.struct(*existing.columns)
+    old, new = (
+        cut_to_key(df.dropna(subset=list(keys)), keys).select(*keys, row.alias(name)) for df, name in ((existing, "old"), (batch, "new"))
+    )
+    # One join, so that neither side is computed twice.
+    return old.join(new, list(keys), "full").select(F.coalesce("new", "old").alias("row")).select("row.*")
 
 
 def merge_into_parts(

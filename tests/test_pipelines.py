@@ -13,7 +13,7 @@ from starmart import schemas
 from starmart.plans import checks, marts, pipelines, star as star_plans
 from starmart.session import table_path
 from starmart.sources.tables import read_star, read_table
-from starmart.sources.parts import newest_parts
+from starmart.sources.parts import merge_rows, newest_parts
 from starmart.sources.versions import write_version
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -112,6 +112,15 @@ def test_merge_of_one_customer_leaves_other_parts_alone(spark, feed, scratch_dir
     assert len(after) == len(before) and [after[e].first_name for e in changed] == ["Renamed"]
 
 
+def test_merged_row_comes_whole_from_the_batch(spark):
+    schema = "k string, a string, b int"
+    existing = spark.createDataFrame([("old", "x", 1), ("both", "x", 1), ("twice", "y", 2), ("twice", "x", 3), (None, "x", 1)], schema)
+    batch = spark.createDataFrame([("both", None, None), ("new", "z", 5), ("new", "z", 4), (None, "y", 2)], schema)
+    got = {tuple(r) for r in merge_rows(existing, batch, ["k"]).collect()}
+    assert got == {("old", "x", 1), ("both", None, None), ("twice", "x", 3), ("new", "z", 4)}
+    assert merge_rows(existing, batch.limit(0), ["k"]).count() == 3 and merge_rows(existing.limit(0), batch, ["k"]).count() == 2
+
+
 def test_incremental_refresh_equals_rebuild_and_reapply_is_noop(spark, feed, scratch_dir):
     stored_star = read_star(spark, tables("sf0.01"), cut=False)
     pipelines.copy_star(stored_star, scratch_dir)

@@ -9,6 +9,9 @@ import io
 import pytest
 
 from starmart import jobs
+from starmart.plans import star as star_plans
+from starmart.sources.parts import merge_rows
+from starmart.sources.tables import read_table
 from tests.conftest import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -77,3 +80,9 @@ def test_csv_parse_runs_once_per_file(spark):
     assert text.count("Generate") >= 1
     node_lines = [line for line in text.splitlines() if line.startswith("Condition") and "regexp_extract_all" in line]
     assert node_lines == []
+
+
+def test_merge_scans_each_side_once(spark):
+    feed, customers = (read_table(spark, tables("sf0.001"), name) for name in ("sales_feed", "dim_customer"))
+    merged = merge_rows(customers, star_plans.customer_dimension(feed), ["email"])
+    assert plan(merged).count("ReadSchema") == 2
