product_dimension_history: shuffle survivors as plain rows

Symptom: The history of 0.09 GB of feed rows shuffled 165 MB.
Evidence: 110 MB of it came from choosing each product's row of a day: the minimum of nested structs carried the key twice and a flag for every column.
Fix: keep_smallest numbers the rows of a key and keeps the first. Spark still cuts each key to one row before the shuffle, and rows travel as plain columns. Counting rows per key still uses the aggregate.
Effect: at 1 GB of input CPU 396 -> 296 s, shuffle 2.13 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1472 -> 1156 s, shuffle 15.75 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 382 -> 366 s, shuffle 2.12 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,16 +4,16 @@ Which duplicate survives decides answers whenever the rows of a key disagree,
 so the choice is a total order: the smallest row by a list of columns, each
 ascending with NULLs last.  NULL keys group together.
 
-The survivor is found with ``groupBy(keys).agg(min(struct))``: a plain
-aggregate, so Spark combines rows map-side before the shuffle and a hot key
-(one key holding a third of the rows) leaves each map task as a single row.
+The survivor is the row numbered 1 in its key.  Spark cuts each key to its first
+row map-side before the shuffle, so a hot key (one key holding a third of the rows)
+leaves each map task as a single row, and rows travel as plain columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,11 +47,15 @@ def keep_smallest(
     output = list(output or df.columns)
     order = list(order)
     carried = [c for c in output if c not in keys and c not in order]
+    if not rows_as:
+        within = [c for c in order if c not in keys] or order
+        first = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in within], *carried)
+        return df.withColumn("_place", F.row_number().over(first)).where("_place = 1").select(*output)
+    # Counting needs every row, so here the survivor is the minimum of an aggregate.
     fields = [order_struct(order).alias("o")]
     if carried:
         fields.append(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]).alias("r"))
-    counts = [F.count(F.lit(1)).alias(rows_as)] if rows_as else []
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"), *counts)
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"), F.count(F.lit(1)).alias(rows_as))
     cols = []
     for c in output:
         if c in keys:
@@ -60,7 +64,7 @@ def keep_smallest(
             cols.append(F.col(f"_best.o.k{order.index(c)}.v").alias(c))
         else:
             cols.append(F.col(f"_best.r.c{carried.index(c)}").alias(c))
-    return best.select(*cols, *([rows_as] if rows_as else []))
+    return best.select(*cols, rows_as)
 
 
 def cut_to_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

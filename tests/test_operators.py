@@ -39,6 +39,16 @@ def test_keep_smallest_ignores_row_order(spark):
     assert sorted(a) == sorted(b) == sorted([("k", 1, "a"), ("j", 2, "z")])
 
 
+def test_keep_smallest_with_carried_columns_and_few_rows(spark):
+    df = spark.createDataFrame([("k", 1, "b"), ("k", 1, None), ("k", 1, None), (None, None, "z"), (None, 2, "y"), (None, 2, "x")], "k string, i int, s string")
+    # Rows tied in the order are told apart by the other columns, NULLs first.
+    assert set(keep_smallest(df, ["k"], ["i"]).collect()) == {("k", 1, None), (None, 2, "x")}
+    counted = keep_smallest(df, ["k"], ["i"], rows_as="n").collect()
+    assert set(counted) == {("k", 1, None, 3), (None, 2, "x", 3)}
+    assert keep_smallest(df.limit(0), ["k"], ["i"]).count() == 0
+    assert sorted(r.k or "" for r in keep_smallest(df.select("k"), ["k"], ["k"]).collect()) == ["", "k"]
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.text("ab", max_size=2)), min_size=0, max_size=60))
 def test_global_rank_equals_window(spark, rows):

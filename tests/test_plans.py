@@ -86,3 +86,10 @@ def test_merge_scans_each_side_once(spark):
     feed, customers = (read_table(spark, tables("sf0.001"), name) for name in ("sales_feed", "dim_customer"))
     merged = merge_rows(customers, star_plans.customer_dimension(feed), ["email"])
     assert plan(merged).count("ReadSchema") == 2
+
+
+def test_product_history_shuffles_plain_rows_cut_to_one_per_day(spark):
+    text = plan(jobs.product_dimension_history(spark, tables("sf0.001")))
+    # One cut before the shuffle and one after it; an aggregate would carry each row in nested structs.
+    tree = text.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2 and "Aggregate" not in tree
